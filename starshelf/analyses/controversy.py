@@ -25,7 +25,7 @@ from starshelf.sources.scratch import materialize_measured
 
 
 def controversy_periods(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
-    """The periods in which a product was controversial, judged each day on all its reviews so far.
+    """The periods in which a product was controversial, counting all its reviews up to each day.
 
     `end_day` is the first day on which it no longer was, and null while the period lasts.
     """

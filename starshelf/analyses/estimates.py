@@ -90,7 +90,8 @@ def heavy_products(reviews: DataFrame, share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("asin"), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("reviews"),
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark fails on merging the sketches of a partition that has none.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("reviews").alias("total_reviews"),
     )

@@ -45,11 +45,15 @@ def reviewer_profiles(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> Da
 def reviewer_cohort_retention(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
     """Of the reviewers who started in each year, how many reviewed in each later year."""
     dated = with_year(reviews.where(F.col("reviewer_id").isNotNull()), years)
-    careers = dated.groupBy("reviewer_id").agg(F.collect_set("year").alias("years"))
-    active = careers.select(
-        F.array_min("years").alias("cohort_year"), F.explode("years").alias("year")
+    careers = dated.groupBy("reviewer_id").agg(F.bit_or(years.as_bit(F.col("year"))).alias("mask"))
+    active_years = years.in_mask(F.col("mask"))
+    cohorts = (
+        careers.groupBy("mask")
+        .agg(F.count("*").alias("alike"))
+        .withColumns({"cohort_year": F.array_min(active_years), "year": F.explode(active_years)})
+        .groupBy("cohort_year", "year")
+        .agg(F.sum("alike").alias("reviewers"))
     )
-    cohorts = active.groupBy("cohort_year", "year").agg(F.count("*").alias("reviewers"))
     cohort_size = F.max("reviewers").over(Window.partitionBy("cohort_year"))
     return cohorts.withColumn("retention", F.col("reviewers") / cohort_size)
 

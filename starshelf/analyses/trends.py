@@ -7,8 +7,7 @@ from starshelf.analyses.leaderboards import POOL_PLACES, most_reviewed_products
 from starshelf.analyses.totals import product_totals
 from starshelf.functions.dates import REPORT_YEARS, YearRange, named_years, utc_day
 from starshelf.functions.ratings import WHOLE_STARS, has_stars
-from starshelf.functions.text import book_format
-from starshelf.operators.periods import every_month, every_year, with_day, with_month, with_year
+from starshelf.operators.periods import every_month, every_year, with_month, with_year
 from starshelf.operators.ranking import count_levels, shared_rank
 
 
@@ -62,25 +61,6 @@ def monthly_review_trend(reviews: DataFrame, years: YearRange = REPORT_YEARS) ->
     )
 
 
-def review_summary_cube(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
-    """Counts and ratings by year, format and verification, with all subtotals.
-
-    `subtotal` tells a dimension that is summed over from one that is null in the data: it adds 4
-    for the year, 2 for the format and 1 for verification.
-    """
-    cells = with_day(reviews, years).withColumns(
-        {"year": F.year("review_day"), "format": book_format()}
-    )
-    cube = cells.cube("year", "format", "verified").agg(
-        F.grouping_id().cast("int").alias("subtotal"),
-        F.count("*").alias("review_count"),
-        F.count_distinct("reviewer_id").alias("reviewers"),
-        F.count_distinct("asin").alias("products"),
-        (F.sum("overall") / F.count("*")).alias("ratings"),
-    )
-    return cube.select("subtotal", *(name for name in cube.columns if name != "subtotal"))
-
-
 def _yearly_product_counts(reviews: DataFrame, years: YearRange) -> DataFrame:
     dated = with_year(reviews.where(F.col("asin").isNotNull()), years)
     return dated.groupBy("year", "asin").agg(F.count("*").alias("review_count"))

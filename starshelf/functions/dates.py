@@ -10,6 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starshelf.functions.bits import MASK_BITS, single_bit
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -33,6 +35,17 @@ class YearRange:
         end = datetime(self.last, 12, 31, 23, 59, 59, tzinfo=UTC)
         return unix_seconds.between(int(start.timestamp()), int(end.timestamp()))
 
+    def as_bit(self, year: Column) -> Column:
+        """A year as one bit of a number, so that `bit_or` gathers a set of years in fixed space."""
+        if self.last - self.first >= MASK_BITS:
+            raise ValueError(f"{self.first} to {self.last} is over {MASK_BITS} years")
+        return single_bit(year - self.first)
+
+    def in_mask(self, mask: Column) -> Column:
+        """The years whose bits are set, in order."""
+        years = F.sequence(F.lit(self.first), F.lit(self.last))
+        return F.filter(years, lambda year: F.getbit(mask, year - self.first) == 1)
+
 
 # The years that reports cover unless told otherwise.
 REPORT_YEARS = YearRange(1996, 2018)

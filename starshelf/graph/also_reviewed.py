@@ -8,13 +8,15 @@ what they add to a pair is the number of bits that its two masks share.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions.bits import MASK_BITS, single_bit
 from starshelf.operators.joins import lookup_join, many_to_many_join
 from starshelf.operators.ranking import best_first, top_k
 from starshelf.sources.scratch import materialize, materialize_measured
 
 MIN_SHARED_REVIEWERS = 2
 PROLIFIC_PRODUCTS = 256
-MASK_BITS = 63
+# One for each bit of a mask but the sign.
+MAX_PROLIFIC = MASK_BITS - 1
 
 
 def also_reviewed_products(
@@ -24,11 +26,11 @@ def also_reviewed_products(
     degrees = edges.groupBy("reviewer_id").agg(F.count("*").alias("products"))
     busiest = top_k(
         degrees.where(F.col("products") >= prolific_products),
-        MASK_BITS,
+        MAX_PROLIFIC,
         best_first("products", "reviewer_id"),
     )
     bits, prolific = materialize_measured(
-        busiest.select("reviewer_id", _bit(F.col("rank") - 1).alias("bit")), count=F.count("*")
+        busiest.select("reviewer_id", single_bit(F.col("rank") - 1).alias("bit")), count=F.count("*")
     )
     if not prolific["count"]:
         return _best(_counted_pairs(edges.withColumn("mask", F.lit(0))), k)
@@ -44,10 +46,6 @@ def also_reviewed_products(
     return _best(per_pair.agg(F.max("shared_reviewers").alias("shared_reviewers")), k)
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
 def _common_bits() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
 
@@ -77,9 +75,9 @@ def _mask_pairs(masks: DataFrame, k: int) -> DataFrame:
     """
     pivot = F.col("pivot")
     members = (
-        masks.withColumn("pivot", F.explode(F.sequence(F.lit(1), F.lit(MASK_BITS - 1))))
+        masks.withColumn("pivot", F.explode(F.sequence(F.lit(1), F.lit(MAX_PROLIFIC - 1))))
         .where(F.getbit("mask", pivot) == 1)
-        .withColumn("mask", F.col("mask") % _bit(pivot) + _bit(pivot))
+        .withColumn("mask", F.col("mask") % single_bit(pivot) + single_bit(pivot))
         .where(F.bit_count("mask") >= MIN_SHARED_REVIEWERS)
     )
     # One more than k, since a product cannot be its own other.

@@ -78,7 +78,7 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _confirmed(candidates: DataFrame, shared: DataFrame, min_reviewers: int) -> DataFrame:
-    """The candidate pairs that are links, judged on all their postings."""
+    """The candidate pairs that are links, counting all their postings."""
     pairs = candidates.where(F.col("asin") != F.col("other_asin")).select("asin", "other_asin")
     of_first = lookup_join(shared, pairs.distinct(), ["asin"])
     of_both = of_first.join(_as_other(shared), ["posting", "other_asin"])

@@ -1,6 +1,6 @@
 """The shape of the review graph: its islands, its dense core and its central nodes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starshelf.graph.edges import as_nodes, messaging
@@ -34,29 +34,32 @@ def graph_components(edges: DataFrame) -> DataFrame:
 def dense_core(edges: DataFrame, min_degree: int = 5) -> DataFrame:
     """The largest set of nodes in which each has `min_degree` neighbours within the set.
 
-    Each side in turn keeps the nodes with enough neighbours among the other side's survivors,
-    until nothing changes any more.
+    Nodes with too few neighbours drop out, side by side in turn, until none is left. Only the
+    edges of those that just dropped out are sent, so each edge is shuffled at most twice in all.
     """
-    degree, core_degree = F.count("*").alias("degree"), F.count("*").alias("core_degree")
-    is_dense = F.col("core_degree") >= min_degree
+    is_weak = F.col("core_degree") < min_degree
+
+    def degrees(key: str) -> DataFrame:
+        counts = edges.groupBy(key).agg(F.count("*").alias("degree"))
+        return counts.withColumn("core_degree", F.col("degree"))
+
+    def weakened(side: DataFrame, key: str, cut_edges: GroupedData) -> DataFrame:
+        told = side.join(cut_edges.agg(F.count("*").alias("cut")), key, "left")
+        remaining = F.col("core_degree") - F.zeroifnull("cut")
+        return told.select(key, "degree", remaining.alias("core_degree"))
+
+    reviewers, products = materialize(degrees("reviewer_id")), degrees("asin")
     with messaging(edges) as messages:
-        reviewers = edges.groupBy("reviewer_id").agg(core_degree).where(is_dense)
         while True:
-            products, product_side = materialize_measured(
-                messages.to_products(reviewers).agg(core_degree).where(is_dense),
-                edges=F.sum("core_degree"),
+            cut = messages.to_products(reviewers.where(is_weak))
+            products = materialize(weakened(products, "asin", cut))
+            cut = messages.to_reviewers(products.where(is_weak))
+            reviewers, found = materialize_measured(
+                weakened(reviewers.where(~is_weak), "reviewer_id", cut), weak=F.count_if(is_weak)
             )
-            reviewers, reviewer_side = materialize_measured(
-                messages.to_reviewers(products).agg(core_degree).where(is_dense),
-                edges=F.sum("core_degree"),
-            )
-            # Both sides count the same edges only if no reviewer of these products dropped out.
-            if product_side == reviewer_side:
-                break
-    return as_nodes(
-        edges.groupBy("reviewer_id").agg(degree).join(reviewers, "reviewer_id"),
-        edges.groupBy("asin").agg(degree).join(products, "asin"),
-    )
+            products = products.where(~is_weak)
+            if not found["weak"]:
+                return as_nodes(reviewers, products)
 
 
 def influence(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

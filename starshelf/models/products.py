@@ -17,7 +17,7 @@ from starshelf.sources.scratch import materialize
 def predict_controversy(
     reviews: DataFrame, first_test_year: int = 2014, early_reviews: int = 5, min_reviews: int = 10
 ) -> DataFrame:
-    """The chance that a product turns out controversial, judged by its earliest reviews alone.
+    """The chance that a product turns out controversial, going by its earliest reviews alone.
 
     Learns from the products first reviewed before the test year, and scores the later ones.
     """

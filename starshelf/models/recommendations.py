@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions.bits import MASK_BITS, single_bit
 from starshelf.graph.also_reviewed import also_reviewed_products
 from starshelf.operators.joins import lookup_join
 from starshelf.operators.ranking import best_first, rank_all, top_k
@@ -10,10 +11,9 @@ from starshelf.sources.scratch import materialize, materialize_measured
 
 # A product's audience is padded by this many reviewers, so that small ones suggest less.
 AUDIENCE_PADDING = 50
-_BLOCK_PLACES = 64
 
 
-def recommend_products(edges: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(edges: DataFrame, k: int = 10, neighbours: int = 10) -> DataFrame:
     """Each reviewer's `k` best unread products; fewer only if they have read nearly everything.
 
     Every product a reviewer has read votes for its neighbours with the share of its audience that
@@ -44,21 +44,20 @@ def _first_unread_places(edges: DataFrame, chart: DataFrame, k: int) -> DataFram
     What a reviewer has read is one bit mask per block of places. The first block nearly always has
     enough gaps; a later one is needed only after a block that is almost fully read.
     """
-    if k > _BLOCK_PLACES:
-        raise ValueError(f"k must be at most {_BLOCK_PLACES}, not {k}")
+    if k > MASK_BITS:
+        raise ValueError(f"k must be at most {MASK_BITS}, not {k}")
     place = F.col("rank") - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % _BLOCK_PLACES).cast("int"))
     blocks = (
         lookup_join(edges, chart.select("asin", "rank"), ["asin"])
-        .groupBy("reviewer_id", F.floor(place / _BLOCK_PLACES).alias("block"))
-        .agg(F.bit_or(bit).alias("read"))
+        .groupBy("reviewer_id", F.floor(place / MASK_BITS).alias("block"))
+        .agg(F.bit_or(single_bit(place % MASK_BITS)).alias("read"))
     )
-    is_crowded = F.bit_count("read") > _BLOCK_PLACES - k
+    is_crowded = F.bit_count("read") > MASK_BITS - k
     needed = F.array(F.lit(0), F.when(is_crowded, F.col("block") + 1).otherwise(0))
     searched = blocks.select("reviewer_id", F.explode(needed).alias("block")).distinct()
     searched = searched.join(blocks, ["reviewer_id", "block"], "left").fillna(0, ["read"])
-    offsets = F.sequence(F.lit(0), F.lit(_BLOCK_PLACES - 1))
+    offsets = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
     gaps = F.slice(F.filter(offsets, lambda offset: F.getbit("read", offset) == 0), 1, k)
     unread = materialize(searched).withColumn("offset", F.explode(gaps))
-    rank = F.col("block") * _BLOCK_PLACES + F.col("offset") + 1
+    rank = F.col("block") * MASK_BITS + F.col("offset") + 1
     return unread.select("reviewer_id", rank.alias("rank"))

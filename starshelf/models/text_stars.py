@@ -9,6 +9,8 @@ from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import MIDDLE_STARS, clip_to_scale, is_on_scale
 from starshelf.functions.text import words
 from starshelf.models.fitting import fit_and_predict
+from starshelf.sources.scratch import materialize
+from starshelf.sources.tables import across_all_cores
 
 # Terms are hashed to this many weights, so the model's size is independent of the vocabulary.
 TERM_SLOTS = 2**18
@@ -26,13 +28,16 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 def predict_stars_from_text(reviews: DataFrame, test_year: int = REPORT_YEARS.last) -> DataFrame:
     """Predicted stars for the test year's reviews and all unrated ones, learned from earlier years."""
     seconds = F.col("unix_review_time")
-    texts = with_text_features(reviews.where(F.col("review_text").isNotNull()))
     is_earlier = YearRange(REPORT_YEARS.first, test_year - 1).covers(seconds)
     is_asked = YearRange(test_year, test_year).covers(seconds) | F.col("overall").isNull()
+    texts = reviews.where(F.col("review_text").isNotNull())
+    rated = texts.where(is_earlier & is_on_scale()).select("overall", "review_text")
+    # Fitting reads the examples several times, and turning texts into features is the costly part.
+    examples = materialize(with_text_features(across_all_cores(rated)).drop("review_text"))
     predicted = fit_and_predict(
-        LinearRegression(labelCol="overall", regParam=0.3, maxIter=20, solver="l-bfgs"),
-        examples=texts.where(is_earlier & is_on_scale()).select("overall", "features"),
-        cases=texts.where(is_asked),
+        LinearRegression(labelCol="overall", regParam=0.001, standardization=False, maxIter=15),
+        examples,
+        cases=with_text_features(texts.where(is_asked)),
         output=clip_to_scale(F.col("prediction")),
         fallback=F.lit(MIDDLE_STARS),
     )

@@ -1,16 +1,18 @@
-"""The themes of review texts, by latent Dirichlet allocation, and how they shift over the years.
+"""The themes of review texts, and how their weight and ratings shift over the years.
 
-A single review is too short to show which words belong together, so the model learns from the
-reviews of each product pooled into one document (as in Mehrotra and others, 2013). A pool is a set
-of words from a bounded vocabulary, however many reviews the product has.
+A single review is too short to show which words belong together, so the reviews of each product
+are pooled. Spark reduces all pools to one matrix of how often two words of a bounded vocabulary
+share a pool. The topics are a biterm model of that matrix (Yan and others, 2013), started from
+anchor words (Arora and others, 2013), which makes them the same on every run.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +24,18 @@ from starshelf.operators.periods import with_year
 from starshelf.operators.ranking import best_first
 from starshelf.sources.scratch import materialize, materialize_measured
 
-MAX_VOCABULARY = 5_000
+MAX_VOCABULARY = 2_000
 # A theme word occurs under several products, and reviews of one product echo it: given one that
 # uses it, another is this many times likelier to than reviews are at large. Filler words and
 # praise are not echoed, which spares a list of stop words for every language.
 MIN_PRODUCTS = 5
 MIN_ECHO = 3.5
-# Topics whose word weights have at least this cosine are one theme that was found twice.
-SAME_THEME = 0.5
 LABEL_WORDS = 8
 
 
 @dataclass(frozen=True)
 class Topics:
-    """A vocabulary, and per topic, largest first, how often it accounts for each of the words."""
+    """A vocabulary, and per topic, largest first, the weight that it gives each of the words."""
 
     vocabulary: list[str]
     weights: np.ndarray
@@ -46,7 +46,7 @@ class Topics:
         return [" ".join(self.vocabulary[word] for word in topic) for topic in leading]
 
     def word_shares(self) -> pa.Table:
-        """Per `word` and `topic`, numbered from 1: the `part` of the word's uses that it explains."""
+        """Per `word` and `topic`, numbered from 1: the `part` of the word's uses that is its."""
         parts = self.weights / self.weights.sum(axis=0)
         topics, word_numbers = np.indices(parts.shape).reshape(2, -1)
         return pa.table(
@@ -59,52 +59,67 @@ class Topics:
         )
 
 
-def learn_topics(reviews: DataFrame, topics: int = 12, iterations: int = 20) -> Topics:
-    """At most so many themes, fewer if the texts have fewer."""
+def learn_topics(reviews: DataFrame, topics: int = 12, iterations: int = 100) -> Topics:
+    """At most so many themes; none if no word is tied to particular products."""
     texts = reviews.dropna(subset=["asin", "review_text"])
-    used = F.explode(F.array_distinct(words(F.col("review_text"))))
-    uses = materialize(texts.select("asin", used.alias("word")).groupBy("asin", "word").count())
-    vocabulary = _theme_words(texts, uses)
-    if not vocabulary:
-        return Topics([], np.zeros((0, 0)))
-
-    pools = uses.where(F.col("word").isin(vocabulary)).groupBy("asin")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = vectorizer.transform(pools.agg(F.collect_list("word").alias("words")))
-    # With no topics to spare, the fit tends to lump two themes together and to split another.
-    model = LDA(
-        k=2 * topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=1
-    ).fit(documents.select("features"))
-    return Topics(vocabulary, _distinct_themes(model.topicsMatrix().toArray().T)[:topics])
-
-
-def _theme_words(texts: DataFrame, uses: DataFrame) -> list[str]:
     sizes, total = materialize_measured(
         texts.groupBy("asin").agg(F.count("*").alias("reviews")).where(F.col("reviews") > 1),
         reviews=F.sum("reviews"),
     )
-    count = F.col("count")
-    echoed_rate = F.sum(count * (count - 1) / (F.col("reviews") - 1)) / F.sum(count)
-    general_rate = F.sum(count) / F.lit(total["reviews"])
-    per_word = lookup_join(uses, sizes, ["asin"]).groupBy("word")
-    themed = per_word.agg(
-        F.count("*").alias("products"), (echoed_rate / general_rate).alias("echo")
-    ).where((F.col("products") >= MIN_PRODUCTS) & (F.col("echo") >= MIN_ECHO))
-    widest = themed.orderBy(*best_first("products", "word")).limit(MAX_VOCABULARY)
-    return [row["word"] for row in widest.collect()]
+    used = F.explode(F.array_distinct(words(F.col("review_text")))).alias("word")
+    uses = texts.select("asin", used).groupBy("asin", "word").agg(F.count("*").alias("uses"))
+    uses = lookup_join(materialize(uses), sizes, ["asin"])
 
+    theme_words = materialize(_theme_words(uses, total["reviews"]))
+    vocabulary = sorted(row["word"] for row in theme_words.collect())
+    if not vocabulary:
+        return Topics([], np.zeros((0, 0)))
+    # In time a bestseller's reviews use every word, so a pool has only those it uses unusually often.
+    pooled = uses.join(F.broadcast(theme_words), "word").where("uses / reviews > general_rate")
+    return Topics(vocabulary, _fit_topics(_cooccurrence(pooled, vocabulary), topics, iterations))
 
-def _distinct_themes(weights: np.ndarray) -> np.ndarray:
-    """Add each topic to a larger one that it resembles, and sort what remains by size."""
-
-    def by_size(rows: np.ndarray) -> np.ndarray:
-        return rows[np.argsort(-rows.sum(axis=1), kind="stable")]
 
-    weights = by_size(weights)
-    directions = weights / np.linalg.norm(weights, axis=1, keepdims=True)
-    first_alike = np.argmax(directions @ directions.T >= SAME_THEME, axis=1)
-    themes = [weights[first_alike == theme].sum(axis=0) for theme in np.unique(first_alike)]
-    return by_size(np.array(themes))
+def _theme_words(uses: DataFrame, all_reviews: int | None) -> DataFrame:
+    count = F.col("uses")
+    rates = uses.groupBy("word").agg(
+        F.count("*").alias("products"),
+        (F.sum(count) / F.lit(all_reviews)).alias("general_rate"),
+        (F.sum(count * (count - 1.0) / (F.col("reviews") - 1)) / F.sum(count)).alias("echo_rate"),
+    )
+    is_echoed = F.col("echo_rate") >= MIN_ECHO * F.col("general_rate")
+    themed = rates.where((F.col("products") >= MIN_PRODUCTS) & is_echoed)
+    return themed.orderBy(*best_first("products", "word")).limit(MAX_VOCABULARY)
+
+
+def _cooccurrence(pooled: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often each two words share a pool, with every pool scaled to the same length."""
+    pools = pooled.groupBy("asin").agg(F.collect_list("word").alias("words"))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(pools)
+    vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counts).select("vector")
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+
+
+def _fit_topics(together: np.ndarray, topics: int, iterations: int) -> np.ndarray:
+    """Word weights per topic, such that the topics' own pairs of words add up to the matrix."""
+    # A word shares every pool with itself, which says nothing; let it count as its best partner.
+    together = together - np.diag(together.diagonal()) + 1e-9
+    together += np.diag(together.max(axis=1))
+
+    # Each anchor is the word whose company the anchors so far explain the least.
+    unexplained, anchors = together / np.sqrt(together.sum(axis=0)), []
+    for _ in range(min(topics, len(together))):
+        lengths = np.linalg.norm(unexplained, axis=1)
+        if anchors and lengths.max() < 1e-6:
+            break
+        anchors.append(lengths.argmax())
+        direction = unexplained[anchors[-1]] / lengths.max()
+        unexplained -= np.outer(unexplained @ direction, direction)
+
+    weights = together[anchors]
+    for _ in range(iterations):
+        shares = weights / weights.sum(axis=1, keepdims=True)
+        weights = weights * (shares @ (together / (weights.T @ shares)))
+    return weights[np.argsort(-weights.sum(axis=1), kind="stable")]
 
 
 def yearly_topics(reviews: DataFrame, topics: Topics, years: YearRange = REPORT_YEARS) -> DataFrame:
@@ -112,9 +127,7 @@ def yearly_topics(reviews: DataFrame, topics: Topics, years: YearRange = REPORT_
 
     A review is divided evenly among its theme words, and each word among the topics that use it.
     """
-    used = F.array_distinct(
-        F.filter(words(F.col("review_text")), lambda word: word.isin(topics.vocabulary))
-    )
+    used = F.filter(words(F.col("review_text")), lambda word: word.isin(topics.vocabulary))
     # Behind a generator, the text is split into words once, and not again for a filter.
     worded = with_year(reviews, years).withColumn("words", F.explode(F.array(used)))
     weight = 1 / F.size("words")

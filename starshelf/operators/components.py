@@ -80,6 +80,6 @@ def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     # A node meets the neighbours that could be its root. A rebalance splits up a crowded node.
     gathered = hashed.withColumn("owner", F.greatest("hash_a", "hash_b")).hint("rebalance", "owner")
-    return gathered.sortWithinPartitions("owner").mapInArrow(
-        merge_partition, "node string, root string"
-    )
+    # In a total order, a task that is run again cuts the same chunks and gives the same roots.
+    ordered = gathered.sortWithinPartitions("owner", "hash_a", "hash_b")
+    return ordered.mapInArrow(merge_partition, "node string, root string")

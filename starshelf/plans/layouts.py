@@ -1,8 +1,5 @@
 """Copies of the reviews that are laid out for the way they will be read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
@@ -22,14 +19,9 @@ def stored_slim_reviews(reviews: DataFrame) -> DataFrame:
     return scratch_table(slim(reviews), "slim-reviews")
 
 
-@contextmanager
-def cached_slim_reviews(reviews: DataFrame) -> Iterator[DataFrame]:
-    """The slim reviews, kept on the executors for the length of a block of interactive work."""
-    cached = slim(reviews).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+def cached_slim_reviews(reviews: DataFrame) -> DataFrame:
+    """The slim reviews, kept on the executors for interactive work until `unpersist` is called."""
+    return slim(reviews).persist()
 
 
 def store_by_year(reviews: DataFrame, table_dir: str, years: YearRange = REPORT_YEARS) -> None:

@@ -8,6 +8,7 @@ from starshelf.analyses.totals import product_stats, product_totals, reviewer_to
 from starshelf.functions import ratings
 from starshelf.operators import ranking
 from starshelf.operators.periods import with_year
+from starshelf.plans.layouts import cached_slim_reviews
 from starshelf.plans.report import REPORT_COLUMNS
 from starshelf.queries.boards import TOP_REVIEWERS_REVIEWS_SQL
 from starshelf.queries.common_sql import PRODUCT_URL, STAR_COUNTS, yearly
@@ -16,6 +17,22 @@ from starshelf.sources.tables import read_reviews
 _REVIEWS = "SELECT reviewer_id, reviewer_name, asin, overall, review_time FROM reviews"
 
 
+def cached_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews without their bulky columns, cached until `unpersist` is called."""
+    return cached_slim_reviews(read_reviews(spark, data_dir))
+
+
+CACHED_REVIEWS_SQL = "SELECT * EXCLUDE (style, review_text, summary, verified) FROM reviews"
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of reviews, in all and in each star bucket."""
+    return read_reviews(spark, data_dir).agg(F.count("*").alias("reviews"), *ratings.star_counts())
+
+
+COUNT_ROWS_SQL = f"SELECT count(*) AS reviews, {STAR_COUNTS} FROM reviews"
+
+
 def select_reviewer_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name on each review."""
     return read_reviews(spark, data_dir).select("reviewer_name")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.analyses import trends
+from starshelf.analyses import cube, trends
 from starshelf.queries.common_sql import DATED, yearly
 from starshelf.sources.tables import read_reviews
 
@@ -75,7 +75,7 @@ MONTHLY_REVIEW_TREND_SQL = f"""
 
 def review_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and ratings by year, format and verification, with all subtotals."""
-    return trends.review_summary_cube(read_reviews(spark, data_dir))
+    return cube.review_summary_cube(read_reviews(spark, data_dir))
 
 
 REVIEW_SUMMARY_CUBE_SQL = f"""

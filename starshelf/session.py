@@ -5,15 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.app.name": "starshelf",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each expression was written costs several calls into the JVM per operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "starshelf") -> SparkSession:
-    """A session that leaves the master and all sizes to `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that leaves the master and all sizes to `spark-submit` or to `settings`."""
+    return SparkSession.builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

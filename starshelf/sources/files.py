@@ -1,4 +1,4 @@
-"""Small marker files, on whichever file system Spark reads the path from."""
+"""Marker files and working folders, on whichever file system Spark reads the path from."""
 
 import uuid
 
@@ -40,6 +40,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name under a parent; it is removed when the application ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 class OwnFolders:
     """Hands out new folders under a parent and can remove those again, and no others."""
 

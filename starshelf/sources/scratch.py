@@ -1,10 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from starshelf.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,8 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/starshelf/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder; what is written there lasts until the application ends."""
+    parent = f"{shared_folder(spark).rstrip('/')}/starshelf"
+    return f"{files.temporary_folder(spark, parent)}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

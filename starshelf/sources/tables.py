@@ -70,3 +70,9 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def slim(reviews: DataFrame) -> DataFrame:
     """The reviews without their bulky columns."""
     return reviews.drop(*BULKY_COLUMNS)
+
+
+def across_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of heavy work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

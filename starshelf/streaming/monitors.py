@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starshelf.analyses.products import rated_reviews
 from starshelf.functions.dates import REPORT_YEARS, YearRange, utc_day
 from starshelf.operators.joins import lookup_join
+from starshelf.sources.tables import FEED_SCHEMA
 from starshelf.sources.versioned import VersionedTable
 from starshelf.streaming.base import StreamJob, read_batches, write_batch
 
@@ -18,7 +19,7 @@ class LateReviews(StreamJob):
     end, and would drop the row instead of keeping it.
     """
 
-    columns = ("delivery_id", "received_at", "reviewer_id", "asin", "overall", "unix_review_time")
+    columns = tuple(FEED_SCHEMA.names)
 
     def __init__(self, spark: SparkSession, job_dir: str, grace_days: int = 7) -> None:
         super().__init__(spark, job_dir)
