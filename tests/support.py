@@ -2,7 +2,10 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +30,11 @@ SPARK_TYPES = {
 }
 
 
+def unix_time(day: str) -> int:
+    """Midnight UTC of a date like '2005-03-05', in seconds."""
+    return int(datetime.fromisoformat(day).replace(tzinfo=UTC).timestamp())
+
+
 def arrow_table(records: Iterable[dict], schema: StructType) -> pa.Table:
     """Records as a table; the columns that a record leaves out are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
@@ -92,3 +100,29 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = sql_result(data_dir, sql)
     assert actual.dtypes == columns, f"found {actual.dtypes}, wanted {columns}"
     assert_rows(actual, rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark ends up running, without the drafts of adaptive execution."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
+
+
+def groups_of(links: Iterable[tuple]) -> list[set]:
+    """The sets of things that chains of links connect."""
+    groups: list[set] = []
+    for link in links:
+        touched = [group for group in groups if not group.isdisjoint(link)]
+        groups = [group for group in groups if group.isdisjoint(link)]
+        groups.append(set(link).union(*touched))
+    return groups
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+def stopping(owner: object, function: str) -> AbstractContextManager:
+    """Within the block, a job is killed when it reaches the function."""
+    return mock.patch.object(owner, function, side_effect=Stop("stopped by the test"))
