@@ -73,11 +73,8 @@ def _count_board(
     return top_k(counts, k, best_first(metric, "asin"), by)
 
 
-def candidate_pools(totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str] = ()) -> DataFrame:
-    """The products among the first `pool` both by stars collected and by number of reviews.
-
-    Reviews without a product may use up a place in either pool, but are no candidate.
-    """
+def pool_members(totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str] = ()) -> DataFrame:
+    """The first `pool` products by stars collected and by reviews, with their place in each pool."""
     product = [*by, "asin", "total_points", "review_numbers"]
 
     def places(metric: str, name: str) -> DataFrame:
@@ -88,12 +85,16 @@ def candidate_pools(totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str
     pools = places("total_points", "points_rank").unionByName(
         places("review_numbers", "count_rank"), allowMissingColumns=True
     )
-    merged = pools.groupBy(*product).agg(
-        F.max("points_rank").alias("points_rank"),
-        F.max("count_rank").alias("count_rank"),
-        F.count("asin").alias("pools"),
+    return pools.groupBy(*product).agg(
+        F.max("points_rank").alias("points_rank"), F.max("count_rank").alias("count_rank")
     )
-    return merged.where(F.col("pools") == 2).drop("pools")
+
+
+def candidate_pools(
+    totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str] = ()
+) -> DataFrame:
+    """The products in both pools. Reviews without a product may use up a place, but are none."""
+    return pool_members(totals, pool, by).dropna(subset=["asin", "points_rank", "count_rank"])
 
 
 def top_rated_products(

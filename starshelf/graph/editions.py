@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starshelf.analyses.leaderboards import ALL_TIME_PLACES
 from starshelf.analyses.reviewers import attributed_reviews
 from starshelf.operators.components import connected_components
-from starshelf.operators.joins import lookup_join, many_to_many_join
+from starshelf.operators.joins import enrich, lookup_join, many_to_many_join
 from starshelf.operators.ranking import best_first, top_k
 from starshelf.sources.scratch import materialize, materialize_measured
 
@@ -102,12 +102,11 @@ def _roots_with_wide(
     links = _confirmed(candidates, shared, min_reviewers)
 
     roots = materialize(_roots(links))
-    placed = followers
-    for product, group in (("asin", "group"), ("other_asin", "leader_group")):
-        placed = lookup_join(placed, roots.toDF(product, group), [product], "left")
-        placed = placed.withColumn(group, F.coalesce(group, product))
-    placed = materialize(placed)
-    strays = placed.where(F.col("group") != F.col("leader_group")).select("posting", "asin", "group")
+    own_root, leader_root = roots.toDF("asin", "root"), roots.toDF("other_asin", "leader_root")
+    rooted = enrich(followers, (own_root, ["asin"]), (leader_root, ["other_asin"]))
+    placed = materialize(rooted.withColumn("group", F.coalesce("root", "asin")))
+    is_stray = F.col("group") != F.coalesce("leader_root", "other_asin")
+    strays = placed.where(is_stray).select("posting", "asin", "group")
     others = placed.select("posting", "asin", "group").toDF("posting", "other_asin", "other_group")
     across = many_to_many_join(others, strays, ["posting"]).where("group != other_group")
     further_links = _confirmed(across, shared, min_reviewers)

@@ -12,7 +12,7 @@ from starshelf.analyses.reviewers import pair_ratings
 from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import MIDDLE_STARS, clip_to_scale
 from starshelf.graph.edges import messaging
-from starshelf.operators.joins import lookup_join
+from starshelf.operators.joins import enrich
 from starshelf.operators.periods import with_day
 from starshelf.sources.scratch import materialize, materialize_measured
 
@@ -29,8 +29,8 @@ class BiasModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs with a `predicted_rating`; an unseen reviewer or product counts as average."""
-        known = lookup_join(pairs, self.products.select("asin", "effect"), ["asin"], "left")
-        known = lookup_join(known, self.reviewers, ["reviewer_id"], "left")
+        effects = self.products.select("asin", "effect")
+        known = enrich(pairs, (effects, ["asin"]), (self.reviewers, ["reviewer_id"]))
         stars = self.mean + F.zeroifnull("effect") + F.zeroifnull("bias")
         return known.select(*pairs.columns, clip_to_scale(stars).alias("predicted_rating"))
 

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from starshelf.analyses.controversy import rating_bursts
 from starshelf.functions.dates import REPORT_YEARS, YearRange, utc_day
 from starshelf.functions.ratings import is_extreme, is_on_scale
-from starshelf.operators.joins import lookup_join
+from starshelf.operators.joins import enrich, lookup_join
 from starshelf.sources.scratch import materialize
 
 # How strongly each sign alone would point to a reviewer if all their reviews showed it.
 SIGN_WEIGHTS = {
-    "burst_share": 0.8,
-    "copied_share": 0.8,
-    "bulk_share": 0.6,
-    "unverified_extreme_share": 0.3,
-    "contrary_share": 0.2,
+    "burst": 0.8,
+    "copied": 0.8,
+    "bulk": 0.6,
+    "unverified_extreme": 0.3,
+    "contrary": 0.2,
 }
 FLAG_SCORE = 0.5
 
@@ -44,21 +44,21 @@ def suspicious_reviewers(reviews: DataFrame, years: YearRange = REPORT_YEARS) ->
     Repeated rows count once, and few reviews weigh less than many with the same shares.
     """
     signs = _review_signs(reviews, years).where(F.col("reviewer_id").isNotNull())
-    counted = [name for name in SIGN_WEIGHTS if name != "bulk_share"]
-    days = signs.groupBy("reviewer_id", "review_day").agg(
-        F.count("*").alias("reviews"), *(F.count_if(name).alias(name) for name in counted)
-    )
+    counted = [F.count_if(sign).alias(sign) for sign in SIGN_WEIGHTS if sign != "bulk"]
+    days = signs.groupBy("reviewer_id", "review_day").agg(F.count("*").alias("reviews"), *counted)
     is_bulk = F.col("review_day").isNotNull() & (F.col("reviews") >= BULK_REVIEWS_PER_DAY)
     reviewers = (
-        days.withColumn("bulk_share", F.when(is_bulk, F.col("reviews")).otherwise(0))
+        days.withColumn("bulk", F.when(is_bulk, F.col("reviews")).otherwise(0))
         .groupBy("reviewer_id")
         .agg(
             F.sum("reviews").alias("review_count"),
-            *((F.sum(name) / F.sum("reviews")).alias(name) for name in SIGN_WEIGHTS),
+            *((F.sum(sign) / F.sum("reviews")).alias(f"{sign}_share") for sign in SIGN_WEIGHTS),
         )
     )
     confidence = F.col("review_count") / (F.col("review_count") + 1)
-    innocence = (1 - weight * confidence * F.col(name) for name, weight in SIGN_WEIGHTS.items())
+    innocence = (
+        1 - weight * confidence * F.col(f"{sign}_share") for sign, weight in SIGN_WEIGHTS.items()
+    )
     scored = reviewers.withColumn("score", 1 - reduce(mul, innocence))
     return scored.withColumn("suspicious", F.col("score") >= FLAG_SCORE)
 
@@ -79,19 +79,17 @@ def _review_signs(reviews: DataFrame, years: YearRange) -> DataFrame:
     )
     burst_key = ["asin", "overall", "review_day"]
     bursts = rating_bursts(facts.where(is_extreme() & F.col("review_day").isNotNull()))
+    bursts = bursts.select(*burst_key, F.lit(True).alias("burst"))
     # Editions of a book show one posting under several ids, which is no copy.
     posting = F.xxhash64("reviewer_id", "unix_review_time")
-    texts = facts.dropna(subset="text").groupBy("text")
-    copies = texts.agg((F.min(posting) < F.max(posting)).alias("copied_share")).where("copied_share")
+    per_text = facts.dropna(subset="text").groupBy("text")
+    copies = per_text.agg((F.min(posting) < F.max(posting)).alias("copied")).where("copied")
     means = facts.where(is_on_scale()).groupBy("asin").agg(F.avg("overall").alias("mean"))
 
-    marked = lookup_join(
-        facts, bursts.select(*burst_key, F.lit(True).alias("burst_share")), burst_key, "left"
-    )
-    marked = lookup_join(marked, copies, ["text"], "left")
-    return lookup_join(marked, means, ["asin"], "left").withColumns(
+    is_far_off = F.abs(F.col("overall") - F.col("mean")) >= CONTRARY_STARS
+    return enrich(facts, (bursts, burst_key), (copies, ["text"]), (means, ["asin"])).withColumns(
         {
-            "unverified_extreme_share": is_extreme() & ~F.col("verified"),
-            "contrary_share": is_on_scale() & (F.abs(F.col("overall") - F.col("mean")) >= CONTRARY_STARS),
+            "unverified_extreme": is_extreme() & ~F.col("verified"),
+            "contrary": is_on_scale() & is_far_off,
         }
     )

@@ -73,11 +73,18 @@ def lookup_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    lookup, size = materialize_measured(lookup, bytes=F.sum(_row_bytes(lookup)))
-    if (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salting = _lookup_salting(rows, keys)
-    return salting.join(salting.spread(rows), lookup, how)
+    return _join_lookup(rows, lookup, keys, how, key_source=rows)
+
+
+def enrich(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Left-join several lookups, each given with its keys, as `lookup_join` does.
+
+    Crowded keys are sought in `rows` itself, so no join is run just to prepare the next one.
+    """
+    enriched = rows
+    for lookup, keys in lookups:
+        enriched = _join_lookup(enriched, lookup, keys, "left", key_source=rows)
+    return enriched
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,6 +119,16 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         placed.unpersist()
 
 
+def _join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame
+) -> DataFrame:
+    lookup, size = materialize_measured(lookup, bytes=F.sum(_row_bytes(lookup)))
+    if (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salting = _lookup_salting(key_source, keys)
+    return salting.join(salting.spread(rows), lookup, how)
+
+
 def _lookup_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
     spark = rows.sparkSession
     salts = max(MIN_SALTS, _shuffle_partitions(spark))

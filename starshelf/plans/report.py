@@ -13,7 +13,7 @@ from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.text import PRODUCT_URL_PREFIX
 from starshelf.operators.periods import every_year, with_year
 from starshelf.sources.json_lines import read_dump
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, scratch_table
 
 # All that the report reads of a review; style, text, summary and verified are left behind.
 REPORT_COLUMNS = ("reviewer_id", "reviewer_name", "asin", "overall", "review_time")
@@ -56,7 +56,7 @@ def dump_report(
 
 def report_sections(reviews: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Sections:
     """The fifteen sections, by name, for any table of reviews, which is read once."""
-    reviews = materialize(reviews.select(*REPORT_COLUMNS))
+    reviews = scratch_table(reviews.select(*REPORT_COLUMNS), "slim-reviews")
     dated = with_year(reviews, settings.years)
     return all_time_sections(reviews, settings) | yearly_sections(dated, settings)
 

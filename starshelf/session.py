@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     "spark.app.name": "starshelf",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each expression was written costs several calls into the JVM per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,6 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         self.spark = spark
         self.job_dir = job_dir
+        self.progress_dir = f"{job_dir}/progress"
 
     def watch(self, inbox_dir: str, **options: Any) -> DataFrame:
         """The stream of deliveries that arrive as Parquet files in a folder."""
@@ -39,7 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job on a stream from any source, with an optional Spark trigger."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.job_dir}/progress")
+        writer = self._writer(stream).option("checkpointLocation", self.progress_dir)
         with default_settings(self.spark, STREAM_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

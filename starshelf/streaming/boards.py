@@ -15,13 +15,14 @@ from starshelf.analyses.leaderboards import (
     POOL_PLACES,
     YEARLY_PLACES,
     polarized_products,
+    pool_members,
     top_rated_products,
 )
-from starshelf.analyses.totals import product_totals
 from starshelf.functions.dates import REPORT_YEARS, SECONDS_PER_DAY, YearRange, utc_instant
 from starshelf.functions.ratings import STAR_COUNT_COLUMNS, has_stars, star_counts
 from starshelf.operators.periods import every_year, with_year
 from starshelf.operators.ranking import best_first, top_k
+from starshelf.sources.scratch import materialize
 from starshelf.sources.versioned import MergedTable, VersionedTable
 from starshelf.streaming.base import StreamJob
 
@@ -141,11 +142,12 @@ class TrendingProducts(_PublishingJob):
 class TopRatedProducts(_PublishingJob):
     """The top-rated list over all deliveries.
 
-    A negative rating lowers a product's sum and lets an unchanged product into the pool, so each
-    batch ranks all totals. Every task cuts its own part of the state down to the pool size.
+    A batch ranks only the products it changed against the members of the pools. The exception is
+    when negative ratings lower a member's sum: then any product may move up, and all are ranked.
     """
 
     columns = ("asin", "overall")
+    _TOTALS = ("asin", "review_numbers", "total_points")
 
     def __init__(
         self, spark: SparkSession, job_dir: str, k: int = ALL_TIME_PLACES, pool: int = POOL_PLACES
@@ -153,17 +155,30 @@ class TopRatedProducts(_PublishingJob):
         super().__init__(spark, job_dir)
         self._k = k
         self._pool = pool
+        self._members = VersionedTable(spark, f"{job_dir}/pools")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return product_totals(stream).writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, totals: DataFrame, _batch_id: int) -> None:
-        # Both pools read the totals, and each read would otherwise update the state again.
-        totals.persist()
-        try:
-            self._published.replace(top_rated_products(totals, self._k, pool=self._pool))
-        finally:
-            totals.unpersist()
+        totals = stream.groupBy("asin").agg(F.count("*"), F.sum("overall")).toDF(*self._TOTALS)
+        return totals.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        contenders = materialize(changed)
+        if self._members.exists():
+            latest = F.max(F.struct("review_numbers", "total_points")).alias("latest")
+            versions = contenders.union(self._rivals(contenders, batch_id))
+            contenders = versions.groupBy("asin").agg(latest).select("asin", "latest.*")
+        self._members.replace(pool_members(contenders, self._pool).select(*self._TOTALS))
+        self._published.replace(top_rated_products(self._members.read(), self._k, pool=self._pool))
+
+    def _rivals(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The totals, before this batch, of all products that could be in a pool without a change."""
+        members = self._members.read()
+        same_product = changed["asin"].eqNullSafe(members["asin"])
+        has_fallen = same_product & (changed["total_points"] < members["total_points"])
+        if changed.join(F.broadcast(members), has_fallen, "semi").isEmpty():
+            return members
+        state = self.spark.read.load(self.progress_dir, "statestore", batchId=batch_id - 1)
+        return state.select("key.*", "value.*").toDF(*self._TOTALS)
 
 
 def _currently_controversial(versions: DataFrame) -> DataFrame:

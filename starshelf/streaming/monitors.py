@@ -99,8 +99,10 @@ class OutlierRatings(StreamJob):
         return rated_reviews(stream).select(*self.columns).writeStream.foreachBatch(self._flag)
 
     def _flag(self, deliveries: DataFrame, batch_id: int) -> None:
-        compared = lookup_join(deliveries, self._ratings.read(), ["asin"])
-        outliers = compared.where(F.abs(F.col("overall") - F.col("archive_rating")) >= self._min_gap)
+        # Narrowed to the batch's products first, the stored ratings are only scanned.
+        ratings = self._ratings.read().join(deliveries.select("asin").distinct(), "asin", "semi")
+        gap = F.abs(F.col("overall") - F.col("archive_rating"))
+        outliers = lookup_join(deliveries, ratings, ["asin"]).where(gap >= self._min_gap)
         flagged = outliers.select(*self.columns, "archive_reviews", "archive_rating")
         write_batch(flagged, f"{self.job_dir}/outliers", batch_id)
 

@@ -116,11 +116,16 @@ def test_controversial_products_are_inserted_updated_and_deleted(spark, inbox, j
 
 
 def test_an_unchanged_product_enters_the_pool_when_another_falls_out(spark, inbox, job_dir):
+    def ratings(**stars):
+        return [{"asin": asin, "overall": value} for asin in stars for value in stars[asin]]
+
     job = boards.TopRatedProducts(spark, job_dir, pool=1)
-    deliver(job, inbox, [{"asin": "a", "overall": 1}] * 4 + [{"asin": "b", "overall": 4.5}])
+    deliver(job, inbox, ratings(busy=[1, 1, 1, 1], leader=[5], outsider=[4.5]))
+    # The outsider, so far in neither pool, now has the most stars and keeps the busy one out.
+    deliver(job, inbox, ratings(leader=[-2]))
     assert_rows(job.result(), [])
-    deliver(job, inbox, [{"asin": "b", "overall": -1}])
-    assert_rows(job.result(), [(1, "a", 4.0, 4, 1.0)])
+    deliver(job, inbox, ratings(outsider=[-1]))
+    assert_rows(job.result(), [(1, "busy", 4.0, 4, 1.0)])
 
 
 def test_late_and_undated_deliveries_are_set_aside_once(spark, inbox, job_dir):
