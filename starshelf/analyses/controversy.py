@@ -85,8 +85,8 @@ def five_star_bursts(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> Dat
 def _opposing_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     """The given columns of the one-star and five-star reviews of controversial products."""
     controversial = polarized_products(product_totals(reviews)).select("asin")
-    extremes = reviews.where(F.col("asin").isNotNull() & is_extreme())
-    return lookup_join(extremes.select("asin", "overall", *columns), controversial, ["asin"], "semi")
+    extremes = reviews.where(is_extreme()).select("asin", "overall", *columns)
+    return lookup_join(extremes, controversial, ["asin"], "semi")
 
 
 def controversy_best_reviews(reviews: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates from sketches: summaries of fixed size that merge, so that no ids are shuffled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starshelf.functions.dates import REPORT_YEARS, YearRange
@@ -19,23 +19,30 @@ def _fingerprint(id_column: str) -> Column:
 
 
 def _distinct_sketch(id_column: str) -> Column:
-    return F.hll_sketch_agg(_fingerprint(id_column), SKETCH_BITS)
+    return F.hll_sketch_agg(_fingerprint(id_column), SKETCH_BITS).alias(id_column)
+
+
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "group")
 
 
 def yearly_distinct_counts(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
     """Each year's exact number of reviews and estimated numbers of reviewers and products."""
-    per_year = with_year(reviews, years).groupBy("year")
-    return per_year.agg(
-        F.count("*").alias("review_count"),
-        F.hll_sketch_estimate(_distinct_sketch("reviewer_id")).alias("reviewers"),
-        F.hll_sketch_estimate(_distinct_sketch("asin")).alias("products"),
+    parts = _in_merge_groups(with_year(reviews, years), "year").agg(
+        F.count("*").alias("reviews"), _distinct_sketch("reviewer_id"), _distinct_sketch("asin")
+    )
+    return parts.groupBy("year").agg(
+        F.sum("reviews").alias("review_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("reviewer_id")).alias("reviewers"),
+        F.hll_sketch_estimate(F.hll_union_agg("asin")).alias("products"),
     )
 
 
 def monthly_reviewer_sketches(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
     """One `sketch` of at most about 16 kB per month, which stands in for its set of reviewers."""
-    per_month = with_month(reviews, years).groupBy("month_start")
-    return per_month.agg(_distinct_sketch("reviewer_id").alias("sketch"))
+    per_group = _in_merge_groups(with_month(reviews, years), "month_start")
+    parts = per_group.agg(_distinct_sketch("reviewer_id"))
+    return parts.groupBy("month_start").agg(F.hll_union_agg("reviewer_id").alias("sketch"))
 
 
 def rolling_reviewers(
@@ -59,10 +66,11 @@ def rolling_reviewers(
 
 def year_overlap(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
     """For each two years, the estimated number of reviewers in either and in both."""
-    per_year = with_year(reviews.where(F.col("reviewer_id").isNotNull()), years).groupBy("year")
-    sketches = per_year.agg(
+    signed = with_year(reviews.where(F.col("reviewer_id").isNotNull()), years)
+    parts = _in_merge_groups(signed, "year").agg(
         F.theta_sketch_agg(_fingerprint("reviewer_id"), SKETCH_BITS).alias("sketch")
     )
+    sketches = parts.groupBy("year").agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     # One row per year, so the window needs no partitions.
     later_years = Window.orderBy("year").rowsBetween(1, Window.unboundedFollowing)
     later = F.collect_list(F.struct("year", "sketch")).over(later_years)
@@ -84,9 +92,7 @@ def heavy_products(reviews: DataFrame, share: float = 0.002) -> DataFrame:
     at three quarters of it separates the two for certain.
     """
     tracked = round(16 / share)
-    named = reviews.where(F.col("asin").isNotNull())
-    per_group = named.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
-    sketches = per_group.agg(
+    sketches = _in_merge_groups(reviews.where(F.col("asin").isNotNull())).agg(
         F.call_function("approx_top_k_accumulate", F.col("asin"), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("reviews"),
     )

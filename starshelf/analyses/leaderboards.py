@@ -74,7 +74,7 @@ def _count_board(
 
 
 def pool_members(totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str] = ()) -> DataFrame:
-    """The first `pool` products by stars collected and by reviews, with their place in each pool."""
+    """The first `pool` products by stars collected and by reviews, with their places."""
     product = [*by, "asin", "total_points", "review_numbers"]
 
     def places(metric: str, name: str) -> DataFrame:
@@ -93,7 +93,7 @@ def pool_members(totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str] =
 def candidate_pools(
     totals: DataFrame, pool: int = POOL_PLACES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The products in both pools. Reviews without a product may use up a place, but are none."""
+    """The products in both pools. Reviews without a product may use up a place in either."""
     return pool_members(totals, pool, by).dropna(subset=["asin", "points_rank", "count_rank"])
 
 

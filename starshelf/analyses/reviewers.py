@@ -16,7 +16,7 @@ def attributed_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def pair_ratings(reviews: DataFrame) -> DataFrame:
-    """Per reviewer and product, the number of `reviews` from one to five stars and their `points`."""
+    """Per reviewer and product, the `reviews` from one to five stars and their `points`."""
     per_pair = attributed_reviews(reviews).where(is_on_scale()).groupBy("reviewer_id", "asin")
     return per_pair.agg(F.count("*").alias("reviews"), F.sum("overall").alias("points"))
 

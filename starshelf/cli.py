@@ -87,7 +87,7 @@ def _backfill(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge a batch of deliveries into a stored table, which the first run builds from the archive."""
+    """Merge a batch of deliveries into a table, which the first run builds from the archive."""
     job = MERGED_TABLES[args.table](build_session(), args.table_dir)
     if not job.table.exists():
         job.load_archive(_table(args.archive))

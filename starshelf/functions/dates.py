@@ -68,7 +68,7 @@ def four_digit_numbers(text: Column) -> Column:
 
 
 def named_years(text: Column, years: YearRange = REPORT_YEARS) -> Column:
-    """The years of the range whose digits occur in a date text, in whatever format it is written."""
+    """The years of the range whose digits occur in a date text, whatever its format."""
     numbers = F.coalesce(four_digit_numbers(text), F.array())
     return F.filter(numbers, lambda number: number.between(years.first, years.last))
 

@@ -25,7 +25,7 @@ def helpful_votes() -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order: its runs of letters of any script, in lower case."""
-    # Outside ASCII, lowering can turn a letter into a letter and a mark, so words are cut out first.
+    # Outside ASCII, lowering can turn a letter into a letter and a mark, so words are cut first.
     cut_first = F.array_join(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), " ")
     any_script = F.regexp_extract_all(F.lower(cut_first), F.lit("[^ ]+"), 0)
     ascii_only = F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)

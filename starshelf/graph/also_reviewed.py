@@ -3,6 +3,9 @@
 An ordinary reviewer adds one to each pair of their products. A prolific reviewer would add too
 many pairs, so they are never paired up. Each becomes one bit in a mask on their products, and
 what they add to a pair is the number of bits that its two masks share.
+
+A mask has room for the 63 most prolific reviewers. Any further ones are counted like ordinary
+reviewers, with their pairs split over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.bits import MASK_BITS, single_bit
 from starshelf.operators.joins import lookup_join, many_to_many_join
 from starshelf.operators.ranking import best_first, top_k
-from starshelf.sources.scratch import materialize, materialize_measured
+from starshelf.sources.scratch import materialize
 
 MIN_SHARED_REVIEWERS = 2
 PROLIFIC_PRODUCTS = 256
@@ -29,15 +32,14 @@ def also_reviewed_products(
         MAX_PROLIFIC,
         best_first("products", "reviewer_id"),
     )
-    bits, prolific = materialize_measured(
-        busiest.select("reviewer_id", single_bit(F.col("rank") - 1).alias("bit")), count=F.count("*")
-    )
-    if not prolific["count"]:
+    bits = materialize(busiest.select("reviewer_id", single_bit(F.col("rank") - 1).alias("bit")))
+    if bits.isEmpty():
         return _best(_counted_pairs(edges.withColumn("mask", F.lit(0))), k)
 
     marked = edges.join(F.broadcast(bits), "reviewer_id", "left")
     is_prolific = F.col("bit").isNotNull()
-    masks = materialize(marked.where(is_prolific).groupBy("asin").agg(F.bit_or("bit").alias("mask")))
+    per_product = marked.where(is_prolific).groupBy("asin")
+    masks = materialize(per_product.agg(F.bit_or("bit").alias("mask")))
     ordinary = lookup_join(marked.where(~is_prolific).drop("bit"), masks, ["asin"], "left")
     counted = _best(_counted_pairs(materialize(ordinary.fillna(0, ["mask"]))), k).drop("rank")
     # A pair from the masks alone is undercounted only if it was counted in full elsewhere, or if
@@ -46,6 +48,10 @@ def also_reviewed_products(
     return _best(per_pair.agg(F.max("shared_reviewers").alias("shared_reviewers")), k)
 
 
+def _as_other(products: DataFrame) -> DataFrame:
+    return products.withColumnsRenamed({"asin": "other_asin", "mask": "other_mask"})
+
+
 def _common_bits() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
 
@@ -57,8 +63,7 @@ def _best(pairs: DataFrame, k: int, per: str = "asin") -> DataFrame:
 
 def _counted_pairs(ordinary: DataFrame) -> DataFrame:
     """The pairs that share an ordinary reviewer, in both directions, with their full count."""
-    others = ordinary.withColumnsRenamed({"asin": "other_asin", "mask": "other_mask"})
-    pairs = many_to_many_join(ordinary, others, ["reviewer_id"])
+    pairs = many_to_many_join(ordinary, _as_other(ordinary), ["reviewer_id"])
     per_pair = pairs.where(F.col("asin") < F.col("other_asin")).groupBy("asin", "other_asin")
     counts = per_pair.agg((F.count("*") + F.max(_common_bits())).alias("shared_reviewers"))
     both_ways = F.stack(F.lit(2), "asin", "other_asin", "other_asin", "asin")
@@ -84,7 +89,7 @@ def _mask_pairs(masks: DataFrame, k: int) -> DataFrame:
     firsts = materialize(top_k(members, k + 1, [F.asc("asin")], ["mask"]))
     meetings = many_to_many_join(
         firsts.where(F.col("rank") == 1).select("pivot", "mask"),
-        firsts.select("pivot", F.col("mask").alias("other_mask"), F.col("asin").alias("other_asin")),
+        _as_other(firsts.drop("rank")),
         ["pivot"],
     )
     scored = meetings.select("mask", "other_asin", _common_bits().alias("shared_reviewers"))

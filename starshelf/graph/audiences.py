@@ -21,9 +21,10 @@ def similar_audience_products(
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     reach = edges.groupBy("reviewer_id").agg(F.count("*").alias("reach"))
     members = materialize(lookup_join(edges, reach, ["reviewer_id"]))
-    fronts = lookup_join(members, _front_bounds(members, min_similarity, min_audience), ["asin"])
+    bounded = lookup_join(members, _front_bounds(members, min_similarity, min_audience), ["asin"])
     # A reviewer with a single product fills a place in its front, but cannot be shared.
-    fronts = materialize(fronts.where(F.col("reach").between(2, F.col("front_reach"))).drop("reach"))
+    in_front = F.col("reach").between(2, F.col("front_reach"))
+    fronts = materialize(bounded.where(in_front).drop("reach"))
 
     candidates = _candidates(fronts, min_similarity)
     of_first = lookup_join(edges.withColumnRenamed("asin", "asin_a"), candidates, ["asin_a"])

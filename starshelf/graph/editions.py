@@ -23,10 +23,10 @@ def edition_groups(
 ) -> DataFrame:
     """Each linked product with its group's first id, and its numbers of editions and postings."""
     shown = materialize(_postings(reviews))
-    spreads = shown.groupBy("posting").agg(F.count("*").alias("spread"))
+    spreads = shown.groupBy("posting").agg(F.count("*").alias("spread")).where("spread > 1")
     is_wide = F.col("spread") >= wide_products
     shared, found = materialize_measured(
-        lookup_join(shown, spreads.where(F.col("spread") > 1), ["posting"]), wide=F.count_if(is_wide)
+        lookup_join(shown, spreads, ["posting"]), wide=F.count_if(is_wide)
     )
     narrow = shared.where(~is_wide)
     paired = narrow.join(_as_other(narrow), "posting").where(F.col("asin") < F.col("other_asin"))
@@ -44,7 +44,9 @@ def edition_groups(
     return lookup_join(roots, groups, ["root"]).drop("root")
 
 
-def most_reviewed_books(reviews: DataFrame, groups: DataFrame, k: int = ALL_TIME_PLACES) -> DataFrame:
+def most_reviewed_books(
+    reviews: DataFrame, groups: DataFrame, k: int = ALL_TIME_PLACES
+) -> DataFrame:
     """The books with the most different reviewers, each under the first id of its editions."""
     pairs = attributed_reviews(reviews).select("asin", "reviewer_id")
     per_book = lookup_join(pairs, groups.drop("postings"), ["asin"], "left").groupBy(

@@ -1,4 +1,4 @@
-"""Models with one row per product: early signs of controversy, next year's reviews, star profiles."""
+"""Models of products: early signs of controversy, next year's reviews, star profiles."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -35,9 +35,10 @@ def predict_controversy(
     products = materialize(outcomes.join(early.select("asin", features), "asin"))
 
     is_known = F.col("debut") < first_test_year
+    label = F.col("controversial").cast("double")
     scored = fit_and_predict(
         LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4),
-        examples=products.where(is_known).withColumn("label", F.col("controversial").cast("double")),
+        examples=products.where(is_known).withColumn("label", label),
         cases=products.where(~is_known),
         output=vector_to_array(F.col("probability"))[1],
         fallback=F.lit(0.5),
@@ -77,7 +78,7 @@ def forecast_product_reviews(
 
 
 def _product_years(reviews: DataFrame, years: YearRange) -> DataFrame:
-    """Per product and year: what was known at the year's end, and the reviews of the `year_after`."""
+    """Per product and year: what was known at its end, and the reviews of the `year_after`."""
     dated = with_day(reviews.where(F.col("asin").isNotNull()), years)
     month = F.month("review_day")
     seasons = dated.groupBy("asin", F.year("review_day").alias("year")).agg(
@@ -102,12 +103,12 @@ def _product_years(reviews: DataFrame, years: YearRange) -> DataFrame:
     )
 
 
-def cluster_star_profiles(reviews: DataFrame, clusters: int = 5, min_reviews: int = 10) -> DataFrame:
+def cluster_star_profiles(reviews: DataFrame, k: int = 5, min_reviews: int = 10) -> DataFrame:
     """Group products by their shares of one to five stars, such as loved, lukewarm or divisive."""
     whole = reviews.where(F.col("asin").isNotNull() & F.col("overall").isin(*WHOLE_STARS))
-    shares = {f"share_{stars}": F.count_if(has_stars(stars)) / F.count("*") for stars in WHOLE_STARS}
+    shares = {f"share_{stars}": F.avg(has_stars(stars).cast("double")) for stars in WHOLE_STARS}
     profiles = whole.groupBy("asin").agg(
         F.count("*").alias("reviews"), *(share.alias(name) for name, share in shares.items())
     )
     established = profiles.where(F.col("reviews") >= min_reviews)
-    return cluster(established.select("asin", *shares, feature_vector(*map(F.col, shares))), clusters)
+    return cluster(established.select("asin", *shares, feature_vector(*map(F.col, shares))), k)

@@ -26,7 +26,7 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 
 
 def predict_stars_from_text(reviews: DataFrame, test_year: int = REPORT_YEARS.last) -> DataFrame:
-    """Predicted stars for the test year's reviews and all unrated ones, learned from earlier years."""
+    """Stars for the test year's reviews and all unrated ones, learned from earlier years."""
     seconds = F.col("unix_review_time")
     is_earlier = YearRange(REPORT_YEARS.first, test_year - 1).covers(seconds)
     is_asked = YearRange(test_year, test_year).covers(seconds) | F.col("overall").isNull()

@@ -74,7 +74,7 @@ def learn_topics(reviews: DataFrame, topics: int = 12, iterations: int = 100) ->
     vocabulary = sorted(row["word"] for row in theme_words.collect())
     if not vocabulary:
         return Topics([], np.zeros((0, 0)))
-    # In time a bestseller's reviews use every word, so a pool has only those it uses unusually often.
+    # A bestseller's reviews use every word in time, so a pool has only those used unusually often.
     pooled = uses.join(F.broadcast(theme_words), "word").where("uses / reviews > general_rate")
     return Topics(vocabulary, _fit_topics(_cooccurrence(pooled, vocabulary), topics, iterations))
 

@@ -44,7 +44,9 @@ class YearlyProductTotals:
     A batch is committed together with its id, so a retry after a stop never adds it twice.
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str, years: YearRange = REPORT_YEARS) -> None:
+    def __init__(
+        self, spark: SparkSession, table_dir: str, years: YearRange = REPORT_YEARS
+    ) -> None:
         self.table = MergedTable(spark, table_dir, lambda rows: add_product_totals(rows, ["year"]))
         self._years = years
 

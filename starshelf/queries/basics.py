@@ -63,7 +63,8 @@ def filter_by_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.top_reviewers_reviews(reviews, reviewer_totals(reviews), k=1).drop("rank")
 
 
-FILTER_BY_REVIEWER_SQL = f"SELECT * EXCLUDE (rank) FROM ({TOP_REVIEWERS_REVIEWS_SQL}) WHERE rank = 1"
+FILTER_BY_REVIEWER_SQL = f"""
+    SELECT * EXCLUDE (rank) FROM ({TOP_REVIEWERS_REVIEWS_SQL}) WHERE rank = 1"""
 
 
 def count_by_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +126,8 @@ JOIN_STAR_BUCKETS_SQL = """
     FROM (SELECT asin, count(*) AS five_stars FROM reviews WHERE overall = 5 GROUP BY ALL)
     JOIN (SELECT asin, count(*) AS one_stars FROM reviews WHERE overall = 1 GROUP BY ALL)
         USING (asin)
-    JOIN (SELECT asin, count(*) AS other_points FROM reviews WHERE overall NOT IN (1, 5) GROUP BY ALL)
-        USING (asin)"""
+    JOIN (SELECT asin, count(*) AS other_points FROM reviews WHERE overall NOT IN (1, 5)
+        GROUP BY ALL) USING (asin)"""
 
 
 def controversy_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +157,14 @@ def top_k(spark: SparkSession, data_dir: str, k: int = leaderboards.POOL_PLACES)
 
 
 TOP_K_SQL = f"""
-    SELECT (row_number() OVER (ORDER BY total_points DESC NULLS LAST, asin NULLS LAST))::INT AS rank, *
+    SELECT (row_number() OVER (ORDER BY total_points DESC NULLS LAST, asin NULLS LAST))::INT
+        AS rank, *
     FROM ({SUM_POINTS_BY_PRODUCT_SQL}) QUALIFY rank <= 100"""
 
 
-def top_k_per_year(spark: SparkSession, data_dir: str, k: int = leaderboards.POOL_PLACES) -> DataFrame:
+def top_k_per_year(
+    spark: SparkSession, data_dir: str, k: int = leaderboards.POOL_PLACES
+) -> DataFrame:
     """The products that collected the most stars in each year, by default a pool of 100."""
     totals = product_totals(with_year(read_reviews(spark, data_dir)), ["year"])
     points = totals.select("year", "asin", "total_points")

@@ -46,7 +46,8 @@ PARSED_LINES = r"""
             CASE WHEN json_type(doc, 'unixReviewTime') IN ('BIGINT', 'UBIGINT')
                 THEN (doc ->> 'unixReviewTime')::BIGINT END AS unix_review_time,
             doc ->> 'vote' AS vote,
-            CASE WHEN json_type(doc, 'image') = 'ARRAY' THEN (doc -> 'image')::VARCHAR[] END AS image,
+            CASE WHEN json_type(doc, 'image') = 'ARRAY'
+                THEN (doc -> 'image')::VARCHAR[] END AS image,
             doc ->> '/style/Format:' AS format,
             doc ->> '/style/Edition:' AS edition,
             doc ->> 'reviewText' AS review_text,

@@ -111,7 +111,8 @@ INFER_REVIEW_SCHEMA_SQL = f"""
                 ELSE lower(coalesce(json_type(value), 'NULL')) END AS json_type
         FROM fields WHERE field IS NOT NULL),
     declared AS (
-        SELECT field, list(DISTINCT json_type ORDER BY json_type) FILTER (json_type <> 'null') AS seen
+        SELECT field,
+            list(DISTINCT json_type ORDER BY json_type) FILTER (json_type <> 'null') AS seen
         FROM typed GROUP BY field)
     SELECT field, json_type, count(DISTINCT line_id) AS line_count,
         CASE WHEN len(seen) = 1 THEN seen[1] WHEN seen = ['double', 'integer'] THEN 'double'
@@ -166,7 +167,8 @@ def reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEWS_BY_YEAR_SQL = f"""
-    WITH {yearly()} SELECT year, reviewer_id, reviewer_name, asin, overall, review_time FROM yearly"""
+    WITH {yearly()}
+    SELECT year, reviewer_id, reviewer_name, asin, overall, review_time FROM yearly"""
 
 
 def split_reviews_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:

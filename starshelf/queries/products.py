@@ -86,7 +86,8 @@ VERIFIED_RATING_GAP_SQL = f"""
         buyers.rating AS verified_rating, rest.rating AS unverified_rating,
         buyers.extreme_share AS verified_extreme_share,
         rest.extreme_share AS unverified_extreme_share
-    FROM sides AS buyers JOIN sides AS rest USING (asin) WHERE buyers.verified AND NOT rest.verified"""
+    FROM sides AS buyers JOIN sides AS rest USING (asin)
+    WHERE buyers.verified AND NOT rest.verified"""
 
 
 def format_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,8 @@ CONTROVERSY_WORDS_SQL = rf"""
     texts AS (FROM opposing WHERE review_text IS NOT NULL),
     uses AS (
         SELECT overall,
-            unnest(list_distinct([lower(w) FOR w IN regexp_extract_all(review_text, '\pL+')])) AS word
+            unnest(list_distinct([lower(w) FOR w IN regexp_extract_all(review_text, '\pL+')]))
+                AS word
         FROM texts),
     counts AS (
         SELECT word, count(*) FILTER (overall = 1) AS one_star_reviews,

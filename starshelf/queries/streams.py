@@ -136,8 +136,9 @@ def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_REVIEWER_SESSIONS_SQL = """
     WITH pauses AS (
-        SELECT *, received_at - lag(received_at) OVER (PARTITION BY reviewer_id ORDER BY received_at)
-            > INTERVAL 30 MINUTES AS after_pause
+        SELECT *,
+            received_at - lag(received_at) OVER (PARTITION BY reviewer_id ORDER BY received_at)
+                > INTERVAL 30 MINUTES AS after_pause
         FROM review_feed WHERE reviewer_id IS NOT NULL),
     numbered AS (
         SELECT *, count(*) FILTER (after_pause)

@@ -8,7 +8,8 @@ from starshelf.sources.tables import read_reviews
 
 _YEARLY_COUNTS = f"""{yearly()},
     counts AS (
-        SELECT year, asin, count(*) AS review_count FROM yearly WHERE asin IS NOT NULL GROUP BY ALL)"""
+        SELECT year, asin, count(*) AS review_count
+        FROM yearly WHERE asin IS NOT NULL GROUP BY ALL)"""
 
 
 def review_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def review_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 REVIEW_SUMMARY_CUBE_SQL = f"""
     WITH {DATED},
     cells AS (
-        SELECT *, year(review_day)::INT AS year, nullif(lower(trim(style.format, ' ')), '') AS format
+        SELECT *, year(review_day)::INT AS year,
+            nullif(lower(trim(style.format, ' ')), '') AS format
         FROM dated)
     SELECT grouping(year, format, verified)::INT AS subtotal, year, format, verified,
         count(*) AS review_count, count(DISTINCT reviewer_id) AS reviewers,
@@ -100,7 +102,8 @@ YEARLY_RANK_CHANGES_SQL = f"""
         SELECT *, rank() OVER (PARTITION BY year ORDER BY review_count DESC) AS rank FROM counts)
     SELECT ranked.*, previous.rank AS previous_rank, previous.rank - ranked.rank AS places_gained
     FROM ranked
-    LEFT JOIN ranked AS previous ON previous.asin = ranked.asin AND previous.year = ranked.year - 1"""
+    LEFT JOIN ranked AS previous
+        ON previous.asin = ranked.asin AND previous.year = ranked.year - 1"""
 
 
 def top_pool_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

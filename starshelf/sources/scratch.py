@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder; what is written there lasts until the application ends."""
+    """An unused path in the shared folder, for data that lasts until the application ends."""
     parent = f"{shared_folder(spark).rstrip('/')}/starshelf"
     return f"{files.temporary_folder(spark, parent)}/{label}"
 

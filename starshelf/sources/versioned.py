@@ -65,6 +65,10 @@ class VersionedTable:
         """Whether a change with this batch id has been committed."""
         return self._latest().holds(batch_id)
 
+    def next_batch(self) -> int:
+        """The first batch id that the table does not hold."""
+        return self._latest().next_batch
+
     def read(self) -> DataFrame:
         """The rows of the latest version."""
         return self._stored_rows(self._latest())

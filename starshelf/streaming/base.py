@@ -62,6 +62,7 @@ def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(partition_path(table_dir, "batch", batch_id))
 
 
-def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All rows that `write_batch` has appended to a table."""
-    return spark.read.parquet(table_dir).drop("batch")
+def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The rows that `write_batch` has appended to a table, in all batches or those `before` one."""
+    rows = spark.read.parquet(table_dir)
+    return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")

@@ -40,7 +40,7 @@ class _PublishingJob(StreamJob):
     def _promote(self, changed: DataFrame, k: int, item: str, by: Sequence[str]) -> None:
         """Update boards from the items whose `review_count` changed.
 
-        Counts only grow, so no other item can enter a board, and the rest of the state stays unread.
+        Counts only grow, so no other item can enter a board, and the other state stays unread.
         """
         order = best_first("review_count", item)
         board = top_k(changed, k, order, by)
@@ -171,7 +171,7 @@ class TopRatedProducts(_PublishingJob):
         self._published.replace(top_rated_products(self._members.read(), self._k, pool=self._pool))
 
     def _rivals(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The totals, before this batch, of all products that could be in a pool without a change."""
+        """The totals, before this batch, of the products that could be in a pool unchanged."""
         members = self._members.read()
         same_product = changed["asin"].eqNullSafe(members["asin"])
         has_fallen = same_product & (changed["total_points"] < members["total_points"])

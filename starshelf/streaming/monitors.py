@@ -30,7 +30,9 @@ class LateReviews(StreamJob):
         written = utc_day(F.col("unix_review_time"), YearRange(REPORT_YEARS.first, 9999))
         delay = F.col("delay_days")
         timeliness = (
-            F.when(delay > self._grace_days, "late").when(delay >= 0, "on_time").otherwise("undated")
+            F.when(delay > self._grace_days, "late")
+            .when(delay >= 0, "on_time")
+            .otherwise("undated")
         )
         marked = (
             stream.withColumn("review_day", written)

@@ -90,7 +90,8 @@ class ReviewerSessions(StreamJob):
 
     def finished(self) -> DataFrame:
         """The sessions that no later delivery can extend."""
-        return read_batches(self.spark, f"{self.job_dir}/finished")
+        # Until a batch is committed to the open sessions, those it finished are still among them.
+        return read_batches(self.spark, f"{self.job_dir}/finished", before=self._open.next_batch())
 
     def result(self) -> DataFrame:
         """All sessions, finished or still open."""

@@ -5,24 +5,23 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starshelf.operators.joins import HOT_KEY_SETTING
-from starshelf.session import default_settings
+from starshelf.session import build_session, default_settings
 from tests import awkward
 from tests.support import write_data_dir
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        # Far from UTC and with daylight saving, so that no result can lean on the time zone.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Far from UTC and with daylight saving, so that no result can lean on the time zone.
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

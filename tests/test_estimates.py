@@ -1,5 +1,7 @@
 """The estimates against exact counts, within their error bounds."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def test_year_overlap(spark, folder):
         SELECT year, list(reviewer_id) FROM yearly WHERE reviewer_id IS NOT NULL GROUP BY year"""
     active = {year: set(reviewers) for year, reviewers in sql_rows(folder, sql)}
     found = queries.approx_year_overlap(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in active for b in active if a < b)
+    assert sorted(row[:2] for row in found) == list(combinations(sorted(active), 2))
     for year_a, year_b, either, shared in found:
         in_either = len(active[year_a] | active[year_b])
         assert is_near(either, in_either)

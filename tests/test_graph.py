@@ -46,7 +46,8 @@ def test_also_reviewed_is_exact_with_prolific_reviewers(spark, reviewers, prolif
     audiences = audiences_of(pairs)
     expected = []
     for product, audience in audiences.items():
-        shared = [(-len(audience & audiences[other]), other) for other in audiences if other != product]
+        others = audiences.keys() - {product}
+        shared = [(-len(audience & audiences[other]), other) for other in others]
         best = [(other, -count) for count, other in sorted(shared) if count <= -2][:3]
         expected += [(product, rank, *other) for rank, other in enumerate(best, 1)]
     assert_rows(also_reviewed_products(edges_of(spark, pairs), 3, prolific_products), expected)
@@ -72,7 +73,8 @@ def test_similar_audiences_miss_no_pair(spark, threshold, min_audience):
         and len(first & second) / len(first | second) >= threshold
     ]
     assert expected
-    assert_rows(similar_audience_products(edges_of(spark, pairs), threshold, min_audience), expected)
+    found = similar_audience_products(edges_of(spark, pairs), threshold, min_audience)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize(("seed", "wide_products"), [(1, 2), (2, 4), (3, 8), (4, 99)])

@@ -27,8 +27,8 @@ STAR_MIXES = {
 
 @pytest.fixture(scope="module")
 def mixes(spark):
-    records = [{"asin": asin, "overall": stars} for asin in STAR_MIXES for stars in STAR_MIXES[asin]]
-    return frame(spark, records)
+    rows = [{"asin": asin, "overall": stars} for asin, mix in STAR_MIXES.items() for stars in mix]
+    return frame(spark, rows)
 
 
 def in_order(board):
@@ -47,13 +47,15 @@ def test_star_boards_list_no_zeros_and_break_ties_by_id(mixes):
 
 def test_top_rated_needs_a_place_in_both_pools(mixes):
     totals = product_totals(mixes)
-    assert_rows(leaderboards.candidate_pools(totals, 4), [("A", 20.0, 6, 2, 2), ("E", 16.5, 5, 3, 4)])
+    candidates = leaderboards.candidate_pools(totals, pool=4)
+    assert_rows(candidates, [("A", 20.0, 6, 2, 2), ("E", 16.5, 5, 3, 4)])
     assert in_order(leaderboards.top_rated_products(totals, pool=4)) == ["A", "E"]
 
 
 def test_controversy_needs_some_other_ratings_and_strictly_more_extremes(mixes):
     board = leaderboards.controversial_products(product_totals(mixes))
-    assert_rows(board.select("rank", "asin", "ratio"), [(1, "A", 5.0), (2, "E", 4.0), (3, "F", 4.0)])
+    expected = [(1, "A", 5.0), (2, "E", 4.0), (3, "F", 4.0)]
+    assert_rows(board.select("rank", "asin", "ratio"), expected)
 
 
 def test_unrated_reviews_lower_the_rating(mixes):
@@ -69,7 +71,8 @@ def test_top_reviewer_name(spark, reviewer, expected):
 
 
 def test_a_review_counts_in_every_year_it_names_and_empty_years_stay(spark):
-    reviews = frame(spark, [{"review_time": text} for text in ("1999, edited 2001", "2001", "2002")])
+    texts = ("1999, edited 2001", "2001", "2002")
+    reviews = frame(spark, [{"review_time": text} for text in texts])
     counts = yearly_review_counts(reviews, YearRange(1999, 2001))
     assert_rows(counts, [(1999, 1), (2000, 0), (2001, 2)])
 

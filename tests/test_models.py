@@ -62,8 +62,8 @@ def test_predicted_ratings_beat_the_mean(spark, data_dir):
 
 def test_predicted_ratings_do_not_use_the_test_year(spark, awkward_dir):
     reviews = read_reviews(spark, awkward_dir)
-    stars = F.col("overall")
-    flipped = reviews.withColumn("overall", F.when(from_day("2018-01-01"), 6 - stars).otherwise(stars))
+    stars, is_test = F.col("overall"), from_day("2018-01-01")
+    flipped = reviews.withColumn("overall", F.when(is_test, 6 - stars).otherwise(stars))
     expected = ratings.predict_ratings(reviews).drop("actual_rating").collect()
     assert expected
     assert_rows(ratings.predict_ratings(flipped).drop("actual_rating"), expected)
@@ -79,7 +79,8 @@ def test_stars_from_text_beat_the_mean(spark, data_dir):
     rows = result.toPandas()
     rated = rows[rows.overall.between(1, 5)]
     assert rows.predicted_stars.between(1, 5).all()
-    assert rmse(rated.overall, rated.predicted_stars) < 0.8 * rmse(rated.overall, rated.overall.mean())
+    error_of_the_mean = rmse(rated.overall, rated.overall.mean())
+    assert rmse(rated.overall, rated.predicted_stars) < 0.8 * error_of_the_mean
 
 
 def test_stars_from_text_read_negation_at_the_end_of_a_long_text(spark):
@@ -187,7 +188,7 @@ def test_topics_recover_themes_with_their_years_and_ratings(spark):
     reviews = [
         {
             "asin": f"{number}-{book}",
-            "review_text": f"It was all about the {' and the '.join(rng.sample(theme.split(), 2))}.",
+            "review_text": f"It was about the {' and the '.join(rng.sample(theme.split(), 2))}.",
             "review_time": str(2000 + number),
             "overall": 1 + number / 2,
         }

@@ -43,8 +43,9 @@ def test_a_large_lookup_is_joined_with_salts(crowded, lookup, how):
 
 @pytest.mark.usefixtures("salted")
 def test_copies_of_one_row_are_spread_over_the_tasks(crowded, lookup):
-    joined = lookup_join(crowded, lookup, ["key"], "semi").withColumn("task", F.spark_partition_id())
-    per_task = joined.groupBy("task").agg(F.count_if(F.col("key") == "hot")).collect()
+    joined = lookup_join(crowded, lookup, ["key"], "semi")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    per_task = tasks.agg(F.count_if(F.col("key") == "hot")).collect()
     assert max(row[1] for row in per_task) < 200
 
 
@@ -82,7 +83,8 @@ def test_rank_all_counts_on_across_partitions(crowded):
 @pytest.mark.usefixtures("salted")
 def test_shared_rank_gives_ties_one_place(crowded):
     rows = crowded.select((F.col("value") % 2).alias("side"), (F.col("value") % 7).alias("n"))
-    expected = rows.withColumn("rank", F.rank().over(Window.partitionBy("side").orderBy(F.desc("n"))))
+    highest_first = Window.partitionBy("side").orderBy(F.desc("n"))
+    expected = rows.withColumn("rank", F.rank().over(highest_first))
     assert_rows(shared_rank(rows, "n", ["side"]), expected.collect())
 
 

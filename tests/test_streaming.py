@@ -156,7 +156,11 @@ def test_a_session_spans_a_restart_and_ends_only_after_a_longer_pause(spark, inb
         return job
 
     assert_rows(arrive(("u", "a", at(0)), ("v", None, at(30))).finished(), [])
-    job = arrive(("u", "a", at(30)), ("u", "b", at(60)), ("u", "c", at(90, micros=1)))
+    with stopping(files, "create_text"), pytest.raises(StreamingQueryException):
+        arrive(("u", "a", at(30)), ("u", "b", at(60)), ("u", "c", at(90, micros=1)))
+    assert sessions.ReviewerSessions(spark, job_dir).result().count() == 2
+
+    job = arrive()
     finished = [("u", at(0), at(60), 3, 0, 2), ("v", at(30), at(30), 1, 0, 0)]
     assert_rows(job.finished(), finished)
     assert_rows(job.result(), [*finished, ("u", at(90, 1), at(90, 1), 1, 0, 1)])
