@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.session import fixed_partitions
 from starshelf.sources.scratch import materialize_measured
 
 HOT_KEY_SETTING = "spark.starshelf.hotKeyRows"
@@ -107,16 +108,17 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     The rows are salted, partitioned, sorted and cached once, so each join moves only its lookup.
     Materialize what you need from the joins before leaving the block, which frees the cache.
     """
-    salting = _lookup_salting(rows, [key])
-    partitions = _shuffle_partitions(rows.sparkSession)
-    placed = salting.spread(rows).repartition(partitions, *salting.columns)
-    placed = placed.sortWithinPartitions(*salting.columns).persist()
-    try:
-        # Spark relies on the partitioning of a cached table only once it is filled.
-        placed.count()
-        yield lambda lookup: salting.join(placed, lookup)
-    finally:
-        placed.unpersist()
+    with fixed_partitions(rows.sparkSession):
+        salting = _lookup_salting(rows, [key])
+        partitions = _shuffle_partitions(rows.sparkSession)
+        placed = salting.spread(rows).repartition(partitions, *salting.columns)
+        placed = placed.sortWithinPartitions(*salting.columns).persist()
+        try:
+            # Spark relies on the partitioning of a cached table only once it is filled.
+            placed.count()
+            yield lambda lookup: salting.join(placed, lookup)
+        finally:
+            placed.unpersist()
 
 
 def _join_lookup(

@@ -1,7 +1,7 @@
 """Spark sessions and settings. The library works with any session; this one suits its jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +32,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for work whose partitions adaptive execution cannot merge, such as stream state.
+
+    On one machine, unless the user has chosen a number, it gets one partition per core, not 200.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return default_settings(spark, per_core if is_local(spark) else {})

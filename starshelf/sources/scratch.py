@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from starshelf.session import is_local
 from starshelf.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -14,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starshelf-")
     if context.getCheckpointDir() is None:

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.session import default_settings
+from starshelf.session import fixed_partitions
 from starshelf.sources.json_lines import unpack_dump
 from starshelf.sources.scratch import scratch_path
 from starshelf.streaming.base import StreamJob
@@ -27,11 +27,8 @@ def ordered_batches(rows: DataFrame, column: str, batches: int = REPLAY_BATCHES)
 
 def replay_feed(job: StreamJob, feed: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Deliver a recorded feed in order of arrival, restarting the job for each batch."""
-    spark = job.spark
-    inbox = scratch_path(spark, "inbox")
-    # Adaptive execution does not resize state, so without a choice there is a store per core.
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, per_core):
+    inbox = scratch_path(job.spark, "inbox")
+    with fixed_partitions(job.spark):
         for batch in ordered_batches(feed, "received_at", batches):
             batch.select(*job.columns).write.mode("append").parquet(inbox)
             job.catch_up(inbox)
