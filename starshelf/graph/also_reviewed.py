@@ -4,22 +4,53 @@ An ordinary reviewer adds one to each pair of their products. A prolific reviewe
 many pairs, so they are never paired up. Each becomes one bit in a mask on their products, and
 what they add to a pair is the number of bits that its two masks share.
 
-A mask has room for the 63 most prolific reviewers. Any further ones are counted like ordinary
-reviewers, with their pairs split over many tasks.
+A mask has room for the 1,024 most prolific reviewers. Any further ones hold under a thousandth of
+the edges each; they are counted like ordinary reviewers, with their pairs split over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.functions.bits import MASK_BITS, single_bit
 from starshelf.operators.joins import lookup_join, many_to_many_join
 from starshelf.operators.ranking import best_first, top_k
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, materialize_measured
 
 MIN_SHARED_REVIEWERS = 2
 PROLIFIC_PRODUCTS = 256
-# One for each bit of a mask but the sign.
-MAX_PROLIFIC = MASK_BITS - 1
+MAX_PROLIFIC = 16 * MASK_BITS
+
+
+@dataclass(frozen=True)
+class _Masks:
+    """Per edge of a prolific reviewer: their `bit`, and the product's `mask` up to that bit."""
+
+    prefixes: DataFrame
+    width: int
+
+    @classmethod
+    def build(cls, prolific_edges: DataFrame, reviewers: int) -> "_Masks":
+        width, bit = math.ceil(reviewers / MASK_BITS), F.col("bit")
+        part, value = F.floor(bit / MASK_BITS), single_bit(bit % MASK_BITS)
+        # A product has at most one row per bit here, however many reviewers it has.
+        so_far = Window.partitionBy("asin").orderBy("bit")
+        parts = [F.bit_or(F.when(part == n, value).otherwise(0)).over(so_far) for n in range(width)]
+        is_whole = F.lead("bit").over(so_far).isNull()
+        prefixes = prolific_edges.select(
+            "asin", "bit", F.array(*parts).alias("mask"), is_whole.alias("is_whole")
+        )
+        return cls(materialize(prefixes), width)
+
+    def whole(self) -> DataFrame:
+        return self.prefixes.where("is_whole").select("asin", "mask")
+
+    def common_bits(self) -> Column:
+        own, other = F.col("mask"), F.col("other_mask")
+        counts = (F.bit_count(own[n].bitwiseAND(other[n])) for n in range(self.width))
+        return F.zeroifnull(sum(counts)).cast("long")
 
 
 def also_reviewed_products(
@@ -27,21 +58,19 @@ def also_reviewed_products(
 ) -> DataFrame:
     """Each product's first `k` others by `shared_reviewers`, of which there must be two."""
     degrees = edges.groupBy("reviewer_id").agg(F.count("*").alias("products"))
-    busiest = top_k(
-        degrees.where(F.col("products") >= prolific_products),
-        MAX_PROLIFIC,
-        best_first("products", "reviewer_id"),
+    busy = degrees.where(F.col("products") >= prolific_products)
+    busiest = top_k(busy, MAX_PROLIFIC, best_first("products", "reviewer_id"))
+    bits, found = materialize_measured(
+        busiest.select("reviewer_id", (F.col("rank") - 1).alias("bit")), reviewers=F.count("*")
     )
-    bits = materialize(busiest.select("reviewer_id", single_bit(F.col("rank") - 1).alias("bit")))
-    if bits.isEmpty():
-        return _best(_counted_pairs(edges.withColumn("mask", F.lit(0))), k)
+    if not found["reviewers"]:
+        return _best(_counted_pairs(edges, from_masks=F.lit(0)), k)
 
     marked = edges.join(F.broadcast(bits), "reviewer_id", "left")
-    is_prolific = F.col("bit").isNotNull()
-    per_product = marked.where(is_prolific).groupBy("asin")
-    masks = materialize(per_product.agg(F.bit_or("bit").alias("mask")))
-    ordinary = lookup_join(marked.where(~is_prolific).drop("bit"), masks, ["asin"], "left")
-    counted = _best(_counted_pairs(materialize(ordinary.fillna(0, ["mask"]))), k).drop("rank")
+    masks = _Masks.build(marked.where(F.col("bit").isNotNull()), found["reviewers"])
+    ordinary = marked.where(F.col("bit").isNull()).drop("bit")
+    ordinary = materialize(lookup_join(ordinary, masks.whole(), ["asin"], "left"))
+    counted = _best(_counted_pairs(ordinary, masks.common_bits()), k).drop("rank")
     # A pair from the masks alone is undercounted only if it was counted in full elsewhere, or if
     # enough better pairs keep it out anyway.
     per_pair = counted.unionByName(_mask_pairs(masks, k)).groupBy("asin", "other_asin")
@@ -52,47 +81,36 @@ def _as_other(products: DataFrame) -> DataFrame:
     return products.withColumnsRenamed({"asin": "other_asin", "mask": "other_mask"})
 
 
-def _common_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
-
-
 def _best(pairs: DataFrame, k: int, per: str = "asin") -> DataFrame:
     qualifying = pairs.where(F.col("shared_reviewers") >= MIN_SHARED_REVIEWERS)
     return top_k(qualifying, k, best_first("shared_reviewers", "other_asin"), [per])
 
 
-def _counted_pairs(ordinary: DataFrame) -> DataFrame:
+def _counted_pairs(ordinary: DataFrame, from_masks: Column) -> DataFrame:
     """The pairs that share an ordinary reviewer, in both directions, with their full count."""
     pairs = many_to_many_join(ordinary, _as_other(ordinary), ["reviewer_id"])
     per_pair = pairs.where(F.col("asin") < F.col("other_asin")).groupBy("asin", "other_asin")
-    counts = per_pair.agg((F.count("*") + F.max(_common_bits())).alias("shared_reviewers"))
+    counts = per_pair.agg((F.count("*") + F.max(from_masks)).alias("shared_reviewers"))
     both_ways = F.stack(F.lit(2), "asin", "other_asin", "other_asin", "asin")
     return counts.select(both_ways.alias("asin", "other_asin"), "shared_reviewers")
 
 
-def _mask_pairs(masks: DataFrame, k: int) -> DataFrame:
+def _mask_pairs(masks: _Masks, k: int) -> DataFrame:
     """Every pair that could place through prolific reviewers alone.
 
-    Two products meet at the last bit they share, their `pivot`, where only the bits up to it
-    matter. Products that agree in those bits are interchangeable, so each such mask is compared
-    once, and with only the first few products of every other. The most prolific reviewers have
-    the first bits, and hence the fewest masks at their pivot.
+    Two products meet at the last bit they share, where only the bits up to it matter. Products
+    that agree in those bits are interchangeable, so each such mask is compared once, and with only
+    the first few products of every other. The most prolific reviewers have the first bits, and
+    hence the fewest different masks.
     """
-    pivot = F.col("pivot")
-    members = (
-        masks.withColumn("pivot", F.explode(F.sequence(F.lit(1), F.lit(MAX_PROLIFIC - 1))))
-        .where(F.getbit("mask", pivot) == 1)
-        .withColumn("mask", F.col("mask") % single_bit(pivot) + single_bit(pivot))
-        .where(F.bit_count("mask") >= MIN_SHARED_REVIEWERS)
-    )
+    members = masks.prefixes.withColumn("other_mask", F.col("mask"))
+    members = members.where(masks.common_bits() >= MIN_SHARED_REVIEWERS)
+    members = members.select("bit", "mask", "asin")
     # One more than k, since a product cannot be its own other.
     firsts = materialize(top_k(members, k + 1, [F.asc("asin")], ["mask"]))
-    meetings = many_to_many_join(
-        firsts.where(F.col("rank") == 1).select("pivot", "mask"),
-        _as_other(firsts.drop("rank")),
-        ["pivot"],
-    )
-    scored = meetings.select("mask", "other_asin", _common_bits().alias("shared_reviewers"))
+    distinct_masks = firsts.where(F.col("rank") == 1).select("bit", "mask")
+    meetings = many_to_many_join(distinct_masks, _as_other(firsts.drop("rank")), ["bit"])
+    scored = meetings.select("mask", "other_asin", masks.common_bits().alias("shared_reviewers"))
     best = _best(scored, k + 1, per="mask").drop("rank")
-    pairs = lookup_join(members.select("mask", "asin"), best, ["mask"])
+    pairs = lookup_join(members.drop("bit"), best, ["mask"])
     return pairs.where(F.col("asin") != F.col("other_asin")).drop("mask")

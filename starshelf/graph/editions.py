@@ -118,8 +118,8 @@ def _roots_with_wide(
 def _anchors(wide: DataFrame, min_reviewers: int) -> DataFrame:
     """The wide postings through which a product has to be compared.
 
-    Put all reviewers in one order, widest first. The last of a link's reviewers has all the others
-    before it in both products, so each product can skip that many of its first reviewers.
+    Put all reviewers in one order, widest first. If a link takes three reviewers, the last of them
+    comes third or later in both products, so each product can skip its first two.
     """
     widths = wide.groupBy("reviewer_id").agg(F.max("spread").alias("width"))
     authors = lookup_join(wide, widths, ["reviewer_id"]).select("asin", "reviewer_id", "width")

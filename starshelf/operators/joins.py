@@ -66,7 +66,7 @@ class Salting:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, where one key may be crowded, to a `lookup` of plain values with few per key.
+    """Join `rows`, where one key may be crowded, to a `lookup` with few rows per key.
 
     The lookup is computed and weighed first. Within `spark.sql.autoBroadcastJoinThreshold` it is
     broadcast and the rows stay where they are. Beyond it the join is a salted shuffle, which reads
@@ -138,9 +138,13 @@ def _lookup_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 * (len(rows.columns) + 1))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    size = F.lit(8 * (len(rows.columns) + 1))
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            size += F.zeroifnull(F.octet_length(F.to_json(name)))
+    return size
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

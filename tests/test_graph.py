@@ -38,8 +38,8 @@ def audiences_of(pairs):
 
 @pytest.mark.parametrize(
     ("reviewers", "prolific_products"),
-    [(25, 4), (25, 1), (300, 4)],
-    ids=["some prolific", "all prolific", "more prolific than bits"],
+    [(25, 4), (25, 1), (300, 4), (1_100, 1)],
+    ids=["some prolific", "all prolific", "masks of several numbers", "more prolific than bits"],
 )
 def test_also_reviewed_is_exact_with_prolific_reviewers(spark, reviewers, prolific_products):
     pairs = random_pairs(1, reviewers, products=80, most=60)
