@@ -5,6 +5,8 @@ reviewers have a posting under both. Most postings appear under a few products,
 paired. Spam can appear under very many; such a wide posting is compared through one leader.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,15 +94,18 @@ def _roots_with_wide(
 ) -> DataFrame:
     """The groups, where pairs may also be linked by wide postings alone.
 
-    Each product under a wide posting is checked against the posting's leader, the product with the
-    most wide postings. Only those that do not end up in the leader's group need further checks.
+    Of products with the very same wide postings, the first stands in for its twins. It is checked
+    against each posting's leader, the product there with the most wide postings. Only if it does
+    not end up in the leader's group is it checked against the posting's other products.
     """
-    anchors = materialize(_anchors(wide, min_reviewers))
-    weights = wide.groupBy("asin").agg(F.count("*").alias("weight"))
-    weighted = lookup_join(anchors, weights, ["asin"])
-    leaders = _as_other(top_k(weighted, 1, best_first("weight", "asin"), ["posting"]))
+    twins = materialize(_twins(wide, min_reviewers))
+    stand_ins = twins.where(F.col("asin") == F.col("other_asin")).select("asin", "weight")
+    compared = materialize(lookup_join(wide, stand_ins, ["asin"]))
+    anchors = materialize(_anchors(compared, min_reviewers))
+    leaders = _as_other(top_k(anchors, 1, best_first("weight", "asin"), ["posting"]))
     followers = materialize(lookup_join(anchors, leaders, ["posting"]))
-    candidates = followers.unionByName(narrow_pairs.select(*followers.columns))
+    proposals = (pairs.select("asin", "other_asin") for pairs in (narrow_pairs, twins, followers))
+    candidates = reduce(DataFrame.union, proposals)
     links = _confirmed(candidates, shared, min_reviewers)
 
     roots = materialize(_roots(links))
@@ -115,6 +120,17 @@ def _roots_with_wide(
     return roots if further_links.isEmpty() else _roots(links.union(further_links))
 
 
+def _twins(wide: DataFrame, min_postings: int) -> DataFrame:
+    """Each product's `weight` in wide postings, and as `other_asin` its first twin."""
+    fingerprint = {f"hash_{n}": F.bit_xor(F.xxhash64(F.lit(n), "posting")) for n in range(2)}
+    sets = wide.groupBy("asin").agg(
+        F.count("*").alias("weight"), *(part.alias(name) for name, part in fingerprint.items())
+    )
+    sets = materialize(sets.where(F.col("weight") >= min_postings))
+    firsts = sets.groupBy(*fingerprint).agg(F.min("asin").alias("other_asin"))
+    return lookup_join(sets, firsts, list(fingerprint)).drop(*fingerprint)
+
+
 def _anchors(wide: DataFrame, min_reviewers: int) -> DataFrame:
     """The wide postings through which a product has to be compared.
 
@@ -125,4 +141,4 @@ def _anchors(wide: DataFrame, min_reviewers: int) -> DataFrame:
     authors = lookup_join(wide, widths, ["reviewer_id"]).select("asin", "reviewer_id", "width")
     firsts = top_k(authors.distinct(), min_reviewers, best_first("width", "reviewer_id"), ["asin"])
     skipped = firsts.where(F.col("rank") < min_reviewers)
-    return wide.join(skipped, ["asin", "reviewer_id"], "anti").select("posting", "asin")
+    return wide.join(skipped, ["asin", "reviewer_id"], "anti")

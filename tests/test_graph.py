@@ -84,6 +84,7 @@ def test_edition_groups_are_exact_with_wide_postings(spark, seed, wide_products)
     for number in range(45):
         for product in rng.sample(range(50), rng.choice([1, 2, 3, 6, 10])):
             shown[f"p{product}"].add((f"r{number % 30}", number))
+    shown |= {f"{product}-twin": shown[product] for product in rng.sample(sorted(shown), 10)}
     links = [
         (a, b)
         for a, b in combinations(shown, 2)
