@@ -5,7 +5,7 @@ import gzip
 from starshelf.sources.json_lines import read_dump, read_dump_lines
 from starshelf.sources.schema_discovery import discover_schema
 from starshelf.sources.tables import LINE_SCHEMA, REVIEW_SCHEMA
-from tests.support import assert_rows, frame, line_records
+from tests.support import assert_rows, frame, line_records, physical_plan
 
 DIRTY_DUMP = """\
 {"reviewerID": "u1", "asin": "0001", "overall": 5.0, "style": {"Format:": " Ebook"}}
@@ -45,6 +45,13 @@ def test_compressed_files_are_read_and_every_line_has_its_own_id(spark, tmp_path
     assert len({line.line_id for line in lines}) == 3
 
 
+def test_one_compressed_file_is_parsed_on_all_cores(spark, tmp_path):
+    (tmp_path / "dump.json.gz").write_bytes(gzip.compress(b'{"asin": "1"}\n' * 100))
+    reviews = read_dump(spark, str(tmp_path), ["asin"])
+    assert reviews.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "from_json" in physical_plan(reviews).partition("Exchange")[0]
+
+
 def test_discovery_tells_types_by_how_they_are_written(spark):
     texts = [
         '{"n": 1, "mixed": true, "empty": null, "list": [{"hidden": 1}]}',

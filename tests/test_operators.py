@@ -65,7 +65,9 @@ def test_a_repeated_join_shuffles_only_the_lookup(crowded, lookup):
     with repeated_join(crowded, "key") as join:
         joined = join(lookup)
         assert_rows(joined, crowded.join(lookup, "key").collect())
-        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        plan = physical_plan(joined)
+    assert "InMemoryTableScan" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_top_k_refuses_an_empty_board(crowded):
