@@ -15,26 +15,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.operators.joins import lookup_join
-from starshelf.sources.scratch import materialize_measured
+from starshelf.sources.scratch import materialize, materialize_measured
 
 # A task holds no more edges than this in memory, however large its partition is.
 CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """For edges given as two text columns: every `node`, and a `root` that its component shares."""
+    """For edges as two columns of one type: every `node`, and a `root` its component shares."""
     edges = edges.toDF("a", "b")
     is_split = F.col("root") != F.col("parent")
-    levels = []
+    levels, one_chunk = [], False
     for level in count():
         # A node has at most one row from each chunk, whatever its degree.
         parent = F.min("root").over(Window.partitionBy("node"))
-        roots = _contract(edges, level, chunk_edges).withColumn("parent", parent).distinct()
-        roots, found = materialize_measured(roots, splits=F.count_if(is_split))
+        roots = _contract(edges, level, chunk_edges, one_chunk).withColumn("parent", parent)
+        roots, found = materialize_measured(roots.distinct(), splits=F.count_if(is_split))
         levels.append(roots.where(~is_split).select("node", "root"))
         if not found["splits"]:
             break
         edges = roots.where(is_split).select("root", "parent").distinct().toDF("a", "b")
+        one_chunk = found["splits"] <= chunk_edges
 
     labels = levels.pop()
     for lower in reversed(levels):
@@ -43,7 +44,14 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
-def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Every `node` of the edges, with the `smallest` node of its component."""
+    labels = materialize(connected_components(edges))
+    smallest = labels.groupBy("root").agg(F.min("node").alias("smallest"))
+    return lookup_join(labels, smallest, ["root"]).select("node", "smallest")
+
+
+def _contract(edges: DataFrame, seed: int, chunk_edges: int, one_chunk: bool) -> DataFrame:
     """A (`node`, `root`) row for each chunk of edges that a node appears in."""
 
     # Nested functions travel to the executors by value, so those need not install this package.
@@ -79,7 +87,9 @@ def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     # A node meets the neighbours that could be its root. A rebalance splits up a crowded node.
-    gathered = hashed.withColumn("owner", F.greatest("hash_a", "hash_b")).hint("rebalance", "owner")
+    owned = hashed.withColumn("owner", F.greatest("hash_a", "hash_b"))
+    gathered = owned.repartition(1) if one_chunk else owned.hint("rebalance", "owner")
     # In a total order, a task that is run again cuts the same chunks and gives the same roots.
     ordered = gathered.sortWithinPartitions("owner", "hash_a", "hash_b")
-    return ordered.mapInArrow(merge_partition, "node string, root string")
+    kind = edges.dtypes[0][1]
+    return ordered.mapInArrow(merge_partition, f"node {kind}, root {kind}")

@@ -12,55 +12,72 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.session import fixed_partitions
+from starshelf.session import fixed_partitions, shuffle_partitions
 from starshelf.sources.scratch import materialize_measured
 
 HOT_KEY_SETTING = "spark.starshelf.hotKeyRows"
 HOT_KEY_ROWS = 50_000
-# Whatever key is not among this many largest holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MIN_SALTS = 32
+# Keys are cut into pieces so small that a task of average load gets at least this many.
+PIECES_PER_TASK = 16
 
-_SALT = "_salt"
+_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The crowded values of a join key, by their hashes, and over how many tasks each is spread."""
+    """Every crowded value of a join key, by its hash, and over how many tasks each is spread.
+
+    A value is crowded if its load is over both `spark.starshelf.hotKeyRows` and one piece of an
+    average task. So `crowded` has at most `PIECES_PER_TASK` rows per shuffle partition, which
+    makes it safe to broadcast. It is None if no value is crowded.
+    """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    salts: int
+    crowded: DataFrame | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], min_rows: int, salts: int) -> "Salting":
-        """Find the values of the key that have at least `min_rows` rows."""
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        hot = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        return cls(tuple(keys), tuple(row["hash"] for row in hot.collect()), salts)
+    def measure(cls, rows: DataFrame, keys: Sequence[str], load: Column | None = None) -> "Salting":
+        """Salt each value of the key in proportion to its `load`, by default its rows."""
+        spark = rows.sparkSession
+        least = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        load = F.count("*") if load is None else load
+        loads = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).agg(load.cast("double").alias("load"))
+        # The small values only add to the total, so they share one row.
+        large = F.when(F.col("load") > least, F.col(_HASH)).alias(_HASH)
+        loads, found = materialize_measured(
+            loads.groupBy(large).agg(F.sum("load").alias("load")),
+            total=F.sum("load"),
+            largest=F.max(F.when(F.col(_HASH).isNotNull(), F.col("load"))),
+        )
+        piece = max(least, (found["total"] or 0) / (PIECES_PER_TASK * shuffle_partitions(spark)))
+        if (found["largest"] or 0) <= piece:
+            return cls(tuple(keys), None)
+        salts = F.ceil(F.col("load") / piece).cast("int").alias(_SALTS)
+        return cls(tuple(keys), loads.dropna().where(F.col("load") > piece).select(_HASH, salts))
 
     @property
     def columns(self) -> list[str]:
         """The columns to join on: the key and, if any of its values is crowded, the salt."""
-        return [*self.keys, _SALT] if self.hot_hashes else list(self.keys)
+        return list(self.keys) if self.crowded is None else [*self.keys, _SALT]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of crowded keys out over the salts."""
-        if not self.hot_hashes:
+        """Deal the rows of crowded keys out over their salts."""
+        if self.crowded is None:
             return rows
         # The partition id splits identical rows and, unlike a random number, repeats on a retry.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.salts))
-        return rows.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(_SALTS))
+        return self._with_salts(rows).withColumn(_SALT, salt).drop(_SALTS)
 
     def join(self, spread_rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join spread rows to `other`, whose rows of crowded keys are repeated for every salt."""
-        if self.hot_hashes:
-            last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-            other = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        if self.crowded is not None:
+            every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+            other = self._with_salts(other).withColumn(_SALT, every_salt).drop(_SALTS)
         return spread_rows.join(other.hint("merge"), self.columns, how).drop(_SALT)
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn(_HASH, F.xxhash64(*self.keys))
+        return hashed.join(F.broadcast(self.crowded), _HASH, "left").fillna({_SALTS: 1}).drop(_HASH)
 
 
 def lookup_join(
@@ -88,15 +105,29 @@ def enrich(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFr
     return enriched
 
 
+def id_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join bulky `rows` to narrow `facts` about them, on keys that are not crowded, such as ids.
+
+    The facts are computed and weighed first, and broadcast if they are small enough. Otherwise
+    both sides are shuffled, but the bulky one is never sorted.
+    """
+    facts, small = _weigh(facts)
+    return rows.join(facts.hint("broadcast" if small else "shuffle_hash"), list(keys), how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join with several rows per key on both sides; larger keys are split over tasks.
 
-    A key's output is the product of its sides, so it counts as crowded from the square root of
-    the usual size on. Splitting evens that work out; keeping it small is up to the caller.
+    A key's load is its output, the product of its sides. Splitting evens that work out; keeping
+    it small is up to the caller.
     """
-    min_rows = round(_hot_key_rows(left.sparkSession) ** 0.5)
-    salting = Salting.measure(left, keys, min_rows, MIN_SALTS)
-    partitions = _shuffle_partitions(left.sparkSession)
+    on_left = F.col("on_left")
+    sides = left.select(*keys, F.lit(True).alias("on_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    salting = Salting.measure(sides, keys, F.count_if(on_left) * 1.0 * F.count_if(~on_left))
+    partitions = shuffle_partitions(left.sparkSession)
     # A fixed number, because adaptive execution would size the tasks by their input alone.
     return salting.join(salting.spread(left).repartition(partitions, *salting.columns), right)
 
@@ -109,8 +140,8 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     Materialize what you need from the joins before leaving the block, which frees the cache.
     """
     with fixed_partitions(rows.sparkSession):
-        salting = _lookup_salting(rows, [key])
-        partitions = _shuffle_partitions(rows.sparkSession)
+        salting = Salting.measure(rows, [key])
+        partitions = shuffle_partitions(rows.sparkSession)
         placed = salting.spread(rows).repartition(partitions, *salting.columns)
         placed = placed.sortWithinPartitions(*salting.columns).persist()
         try:
@@ -124,17 +155,17 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
 def _join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame
 ) -> DataFrame:
-    lookup, size = materialize_measured(lookup, bytes=F.sum(_row_bytes(lookup)))
-    if (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
+    lookup, small = _weigh(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salting = _lookup_salting(key_source, keys)
+    salting = Salting.measure(key_source, keys)
     return salting.join(salting.spread(rows), lookup, how)
 
 
-def _lookup_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
-    spark = rows.sparkSession
-    salts = max(MIN_SALTS, _shuffle_partitions(spark))
-    return Salting.measure(rows, keys, _hot_key_rows(spark), salts)
+def _weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows materialized, and whether they are small enough to broadcast."""
+    rows, size = materialize_measured(rows, bytes=F.sum(_row_bytes(rows)))
+    return rows, (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -142,6 +173,8 @@ def _row_bytes(rows: DataFrame) -> Column:
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             size += F.zeroifnull(F.octet_length(name))
+        elif kind in ("array<int>", "array<bigint>", "array<float>", "array<double>"):
+            size += 8 * F.zeroifnull(F.array_size(name))
         elif kind.startswith(("array", "map", "struct")):
             size += F.zeroifnull(F.octet_length(F.to_json(name)))
     return size
@@ -151,11 +184,3 @@ def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,17 +17,47 @@ def best_first(metric: str, key: str) -> list[Column]:
 def top_k(rows: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each `by` group, or of the table, with their `rank` from 1.
 
-    Each task cuts its own rows down to `k` per group before anything is shuffled. With groups
-    this holds up to `spark.sql.optimizer.windowGroupLimitThreshold`, by default 1,000.
+    Each task cuts its own rows down to `k` per group before anything is shuffled. Spark does so
+    for groups only up to `spark.sql.optimizer.windowGroupLimitThreshold`; for a larger `k` each
+    group is sorted across tasks instead.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    others = [name for name in rows.columns if name not in by]
+    if by and k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = running_total(rows, "rank", F.lit(1), order, by).where(F.col("rank") <= k)
+        return ranked.select(*by, F.col("rank").cast("int"), *others)
     contenders = rows if by else rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    others = [name for name in rows.columns if name not in by]
     return contenders.select(*by, rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
+def running_total(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column], by: Sequence[str]
+) -> DataFrame:
+    """All rows with a column `name`: the sum of `value` in the `by` group, up to and with the row.
+
+    Rows are sorted into ranges of even size, so a large group spans many tasks. Each range sums
+    its own rows and adds what the ranges before it carry over.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ).withColumn("_group", F.struct(*by))
+    sums = ranges.groupBy("_range", "_group").agg(F.sum(value).alias("sum"))
+    # Only the last group of a range goes on in the next, which leaves one row per partition.
+    tails = sums.groupBy("_range").agg(F.max(F.struct("_group", "sum")).alias("tail"))
+    carried = tails.select("_range", "tail.*").select(
+        F.lead("_range").over(Window.orderBy("_range")).alias("next"),
+        "_group",
+        F.sum("sum").over(Window.partitionBy("_group").orderBy("_range")).alias("_carried"),
+    )
+    carried = F.broadcast(carried.withColumnRenamed("next", "_range"))
+    in_range = Window.partitionBy("_range", *by).orderBy(*order)
+    total = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = ranges.join(carried, ["_range", "_group"], "left")
+    return joined.select(*rows.columns, (total + F.zeroifnull("_carried")).alias(name))
+
+
 def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows with their `rank` from 1, for an order without ties.
 

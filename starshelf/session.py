@@ -39,6 +39,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fixed_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     """A block for work whose partitions adaptive execution cannot merge, such as stream state.
 

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -9,6 +10,8 @@ from starshelf.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -31,8 +34,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, for a result that several later steps read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Row]:
