@@ -9,3 +9,13 @@ MASK_BITS = 64
 def single_bit(position: Column) -> Column:
     """The mask in which only the bit at a position from 0 to 63 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def block_of(number: Column) -> Column:
+    """The block of 64 consecutive integers that a number belongs to."""
+    return F.shiftright(number.cast("long"), MASK_BITS.bit_length() - 1)
+
+
+def own_bit(number: Column) -> Column:
+    """The mask that stands for a number within its block."""
+    return single_bit(F.pmod(number, F.lit(MASK_BITS)))

@@ -12,13 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.functions.bits import block_of, own_bit
 from starshelf.session import fixed_partitions, shuffle_partitions
-from starshelf.sources.scratch import materialize_measured
+from starshelf.sources.scratch import materialize, materialize_measured
 
 HOT_KEY_SETTING = "spark.starshelf.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 # Keys are cut into pieces so small that a task of average load gets at least this many.
 PIECES_PER_TASK = 16
+SIEVE_SETTING = "spark.starshelf.sieveWords"
+SIEVE_WORDS = 2**20
 
 _HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
@@ -117,6 +120,33 @@ def id_join(
     return rows.join(facts.hint("broadcast" if small else "shuffle_hash"), list(keys), how)
 
 
+def sieve(rows: DataFrame, others: DataFrame, number: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `number` may occur in `others`, and those whose surely does not.
+
+    The others' numbers are folded into a bitmap of at most `spark.starshelf.sieveWords` rows, which
+    is broadcast, so the rows are not shuffled. The fuller it is, the more rows pass by chance.
+    """
+    words = int(rows.sparkSession.conf.get(SIEVE_SETTING, str(SIEVE_WORDS)))
+    word = F.pmod(F.xxhash64(block_of(number)), F.lit(words)).alias("word")
+    bitmap = others.groupBy(word).agg(F.bit_or(own_bit(number)).alias("bits"))
+    packed = rows.select(F.struct("*").alias("row"), word, own_bit(number).alias("bit"))
+    marked = packed.join(F.broadcast(bitmap), "word", "left")
+    passes = F.zeroifnull(F.col("bits").bitwiseAND(F.col("bit"))) != 0
+    return marked.where(passes).select("row.*"), marked.where(~passes).select("row.*")
+
+
+def sieved_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join bulky `rows` to narrow `facts` about some of them, on an integer id.
+
+    Only the rows that pass a `sieve` are shuffled, and none is sorted. A left or anti join reads
+    the rows twice, so pass a scan or a materialized result.
+    """
+    facts = materialize(facts)
+    likely, unmatched = sieve(rows, facts, F.col(key))
+    joined = likely.join(facts.hint("shuffle_hash"), key, how)
+    return joined.union(unmatched.join(facts.limit(0), key, how))
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join with several rows per key on both sides; larger keys are split over tasks.
 

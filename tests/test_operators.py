@@ -1,12 +1,15 @@
 import random
+import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starshelf.operators.components import connected_components
-from starshelf.operators.joins import lookup_join, many_to_many_join, repeated_join
-from starshelf.operators.ranking import best_first, rank_all, shared_rank, top_k
+from starshelf.operators import joins
+from starshelf.operators.components import connected_components, smallest_reachable
+from starshelf.operators.joins import id_join, lookup_join, many_to_many_join, repeated_join
+from starshelf.operators.ranking import best_first, rank_all, running_total, shared_rank, top_k
 from starshelf.session import default_settings
 from tests.support import assert_rows, groups_of, physical_plan
 
@@ -38,7 +41,10 @@ def test_a_small_lookup_is_broadcast(crowded, lookup, how):
 def test_a_large_lookup_is_joined_with_salts(crowded, lookup, how):
     joined = lookup_join(crowded, lookup, ["key"], how)
     assert_rows(joined, crowded.join(lookup, "key", how).collect())
-    assert "Broadcast" not in physical_plan(joined)
+    plan = physical_plan(joined)
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt#", plan)
+    # Only the numbers of salts are broadcast, never the lookup.
+    assert all("_key_hash" in join for join in re.findall("Broadcast.*Join.*", plan))
 
 
 @pytest.mark.usefixtures("salted")
@@ -49,6 +55,39 @@ def test_copies_of_one_row_are_spread_over_the_tasks(crowded, lookup):
     assert max(row[1] for row in per_task) < 200
 
 
+@pytest.mark.usefixtures("salted")
+def test_every_crowded_key_gets_salts_by_its_size(spark):
+    sizes = F.when(F.col("id") == 0, 900).when(F.col("id") <= 1_500, 18).otherwise(9)
+    rows = spark.range(2_000).select("id", F.explode(F.sequence(F.lit(1), sizes)))
+    with mock.patch.object(joins, "shuffle_partitions", return_value=1_000):
+        salting = joins.Salting.measure(rows, ["id"])
+    assert_rows(salting.crowded.groupBy("_salts").count(), [(100, 1), (2, 1_500)])
+    assert salting.join(salting.spread(rows), spark.range(2_000)).count() == rows.count()
+
+
+@pytest.mark.usefixtures("salted")
+def test_an_id_join_never_sorts_the_bulky_side(spark):
+    joined = id_join(spark.range(100), spark.range(0, 100, 2), ["id"], "anti")
+    assert_rows(joined, [(number,) for number in range(1, 100, 2)])
+    assert not re.search("Sort|Broadcast", physical_plan(joined))
+
+
+@pytest.mark.usefixtures("salted")
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_sieved_join_is_exact_even_with_a_full_bitmap(spark, how):
+    rows = spark.range(-500, 500).selectExpr("1 AS row", "nullif(id, 7) AS id")
+    facts = spark.range(-90, 900, 9).withColumn("word", F.lit("x"))
+    with default_settings(spark, {joins.SIEVE_SETTING: "3"}):
+        joined = joins.sieved_join(rows, facts, "id", how)
+    assert_rows(joined, rows.join(facts, "id", how).collect())
+    assert "Sort" not in physical_plan(joined)
+
+
+def test_a_sieve_lets_few_rows_pass_in_vain(spark):
+    passed, rest = joins.sieve(spark.range(100_000), spark.range(0, 100_000, 50), F.col("id"))
+    assert 2_000 <= passed.count() < 2_100 and passed.count() + rest.count() == 100_000
+
+
 def test_joins_that_would_repeat_unmatched_lookup_rows_are_refused(crowded, lookup):
     with pytest.raises(ValueError, match="right"):
         lookup_join(crowded, lookup, ["key"], "right")
@@ -75,6 +114,23 @@ def test_top_k_refuses_an_empty_board(crowded):
         top_k(crowded, 0, best_first("value", "key"))
 
 
+@pytest.mark.usefixtures("salted")
+def test_a_long_board_is_ranked_across_tasks(spark):
+    rows = spark.range(5_000).withColumn("side", F.when(F.col("id") < 4_990, "large"))
+    board = top_k(rows, 2_000, [F.asc("id")], ["side"])
+    small = [(None, rank + 1, 4_990 + rank) for rank in range(10)]
+    assert_rows(board, [*(("large", number + 1, number) for number in range(2_000)), *small])
+    assert "hashpartitioning(side" not in physical_plan(board)
+
+
+@pytest.mark.usefixtures("salted")
+def test_running_totals_carry_over_from_range_to_range(crowded):
+    rows = crowded.distinct().withColumn("side", F.when(F.col("value") > 700, F.col("value") % 3))
+    order = best_first("value", "key")
+    expected = rows.select("*", F.sum("value").over(Window.partitionBy("side").orderBy(*order)))
+    assert_rows(running_total(rows, "sum", F.col("value"), order, ["side"]), expected.collect())
+
+
 @pytest.mark.usefixtures("salted")
 def test_rank_all_counts_on_across_partitions(crowded):
     rows, order = crowded.distinct(), best_first("key", "value")
@@ -105,3 +161,8 @@ def test_components_that_span_many_tasks_and_chunks(spark, shape):
         labels = connected_components(spark.createDataFrame(edges), chunk_edges=100)
     found = labels.groupBy("root").agg(F.collect_list("node")).collect()
     assert sorted(sorted(row[1]) for row in found) == sorted(map(sorted, groups_of(edges)))
+
+
+def test_components_of_numbers_are_named_after_their_smallest(spark):
+    edges = spark.createDataFrame([(10, 9), (100, 10), (-1, 5)])
+    assert_rows(smallest_reachable(edges), [(9, 9), (10, 9), (100, 9), (-1, -1), (5, -1)])
