@@ -25,7 +25,7 @@ class CurrentReviews:
     """
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
-        self.table = MergedTable(spark, table_dir, latest_reviews)
+        self.table = MergedTable(spark, table_dir, ["reviewer_id", "asin"], latest_reviews)
 
     def load_archive(self, reviews: DataFrame) -> None:
         """Build the table from the archive, unless an earlier run has done so."""
@@ -47,7 +47,9 @@ class YearlyProductTotals:
     def __init__(
         self, spark: SparkSession, table_dir: str, years: YearRange = REPORT_YEARS
     ) -> None:
-        self.table = MergedTable(spark, table_dir, lambda rows: add_product_totals(rows, ["year"]))
+        self.table = MergedTable(
+            spark, table_dir, ["year", "asin"], lambda rows: add_product_totals(rows, ["year"])
+        )
         self._years = years
 
     def load_archive(self, reviews: DataFrame) -> None:

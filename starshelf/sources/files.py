@@ -17,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    file_system, location = _locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

@@ -8,14 +8,19 @@ table may have many readers, but only one writer at a time.
 import json
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starshelf.operators.joins import sieve
 from starshelf.sources import files
 
+# A table is rewritten once its changes have grown to this share of it.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -71,17 +76,24 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        return self._stored_rows(self._latest())
+        latest = self._latest()
+        return self._stored_rows(latest, latest.base + latest.changes)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the latest version does not use, for the table's owner to clear away."""
+        latest, parent = self._latest(), f"{self._path}/data"
+        unused = set(files.names_in(self._spark, parent)) - {*latest.base, *latest.changes}
+        return [f"{parent}/{name}" for name in sorted(unused)]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows`, which may be derived from `read()`, the whole table."""
         latest = self._latest()
         self._commit(latest.successor(rows.schema.jsonValue(), [self._write(rows)], [], batch_id))
 
-    def _stored_rows(self, version: _Version) -> DataFrame:
+    def _stored_rows(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.number == 0:
             raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        paths = [f"{self._path}/data/{name}" for name in version.base + version.changes]
+        paths = [f"{self._path}/data/{name}" for name in folders]
         return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
@@ -117,26 +129,37 @@ class VersionedTable:
 class MergedTable(VersionedTable):
     """A keyed table that takes in a batch at the cost of the batch, not of the table.
 
-    `combine` reduces rows to one per key, and may drop keys. Batches are stored beside the table
-    and combined with it on reading; after `max_changes` of them the table is rewritten.
+    `combine` reduces rows to one per value of the `keys`, and may drop keys. Batches are stored
+    beside the table, and a read combines them with only the rows that they may touch. Every
+    `max_changes` batches they are gathered into one folder, or into the table if they have grown
+    to a good share of it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         max_changes: int = 16,
     ) -> None:
         super().__init__(spark, path)
+        self._keys = keys
         self._combine = combine
         self._max_changes = max_changes
 
     def read(self) -> DataFrame:
-        """The rows of the latest version, one per key."""
+        """The rows of the latest version, one per key. Untouched rows are not shuffled."""
         latest = self._latest()
-        rows = self._stored_rows(latest)
-        return self._combine(rows) if latest.changes else rows
+        if not latest.changes:
+            return self._stored_rows(latest, latest.base)
+        changes = self._stored_rows(latest, latest.changes)
+        if not latest.base:
+            return self._combine(changes)
+        # A row that passes the sieve by chance comes through `combine` unchanged.
+        base = self._stored_rows(latest, latest.base)
+        touched, untouched = sieve(base, changes, F.xxhash64(*self._keys))
+        return untouched.unionByName(self._combine(touched.unionByName(changes)))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table, unless it already holds the batch with this id."""
@@ -145,10 +168,19 @@ class MergedTable(VersionedTable):
             return
         changes = [*latest.changes, self._write(rows)]
         schema = latest.schema or rows.schema.jsonValue()
-        self._commit(latest.successor(schema, latest.base, changes, batch_id))
-        if len(changes) >= self._max_changes:
+        latest = latest.successor(schema, latest.base, changes, batch_id)
+        self._commit(latest)
+        if len(changes) < self._max_changes:
+            return
+        if self._size(changes) >= REWRITE_SHARE * self._size(latest.base):
             self.compact()
+        else:
+            gathered = self._write(self._stored_rows(latest, changes))
+            self._commit(latest.successor(schema, latest.base, [gathered], None))
 
     def compact(self) -> None:
-        """Rewrite the table with one stored row per key, so that reading it needs no shuffle."""
+        """Rewrite the table with one stored row per key, so that reading it is a plain scan."""
         self.replace(self.read())
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(files.size(self._spark, f"{self._path}/data/{name}") for name in folders)

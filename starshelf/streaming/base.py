@@ -21,6 +21,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A backlog is worked off in batches of this size, so a stop loses little.
+WATCH_OPTIONS = {"maxBytesPerTrigger": 16 * 2**30}
+
 
 class StreamJob(ABC):
     """A job that resumes from its folder after a stop, with every row taking effect once."""
@@ -36,7 +39,8 @@ class StreamJob(ABC):
     def watch(self, inbox_dir: str, **options: Any) -> DataFrame:
         """The stream of deliveries that arrive as Parquet files in a folder."""
         schema = StructType([FEED_SCHEMA[name] for name in self.columns])
-        return self.spark.readStream.options(**options).schema(schema).parquet(inbox_dir)
+        reader = self.spark.readStream.options(**(options or WATCH_OPTIONS))
+        return reader.schema(schema).parquet(inbox_dir)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job on a stream from any source, with an optional Spark trigger."""

@@ -18,7 +18,7 @@ from starshelf.analyses.leaderboards import (
     pool_members,
     top_rated_products,
 )
-from starshelf.functions.dates import REPORT_YEARS, SECONDS_PER_DAY, YearRange, utc_instant
+from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import STAR_COUNT_COLUMNS, has_stars, star_counts
 from starshelf.operators.periods import every_year, with_year
 from starshelf.operators.ranking import best_first, top_k
@@ -106,37 +106,46 @@ class YearlyLeaderboards(_PublishingJob):
         self._promote(changed, self._k, "item_id", ["board", "year"])
 
 
+def _add_daily_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "asin").agg(F.sum("review_count").alias("review_count"))
+
+
 class TrendingProducts(_PublishingJob):
     """The products with the most deliveries in a window of days that starts anew every midnight.
 
-    Open windows are published too. A window's state is dropped `lateness` after its end, which
-    is how far out of order of arrival the feed may be.
+    Open windows are published too. Daily counts are kept in a table and not in Spark's state, so
+    there is no watermark: a delivery counts in all its windows, however far out of order it comes.
     """
 
     columns = ("received_at", "asin")
 
-    def __init__(
-        self, spark: SparkSession, job_dir: str, k: int = 5, days: int = 7, lateness: str = "1 day"
-    ) -> None:
+    def __init__(self, spark: SparkSession, job_dir: str, k: int = 5, days: int = 7) -> None:
         super().__init__(spark, job_dir)
         self._k = k
         self._days = days
-        self._lateness = lateness
+        self._daily = MergedTable(spark, f"{job_dir}/daily", ["day", "asin"], _add_daily_counts)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = (
-            stream.where(F.col("asin").isNotNull())
-            .withColumn("arrival", utc_instant(F.col("received_at")))
-            .withWatermark("arrival", self._lateness)
-            .groupBy(F.window("arrival", f"{self._days} days", "1 day"), "asin")
-            .agg(F.count("*").alias("review_count"))
+        day = F.unix_date(F.col("received_at").cast("date")).alias("day")
+        deliveries = stream.select(day, "asin", F.lit(1).alias("review_count")).dropna()
+        return deliveries.writeStream.foreachBatch(self._publish)
+
+    def _publish(self, deliveries: DataFrame, batch_id: int) -> None:
+        self._daily.merge(_add_daily_counts(deliveries), batch_id)
+        # A batch has a few days of the calendar, and only the counts around those are read.
+        days, offsets = deliveries.select("day").distinct().collect(), range(self._days)
+        starts = {row["day"] - offset for row in days for offset in offsets}
+        nearby = {start + offset for start in starts for offset in offsets}
+        day = F.col("day")
+        counts = self._daily.read().where(day.isin(nearby))
+        counts = counts.join(deliveries.select("asin").distinct(), "asin", "semi")
+        windows = (
+            counts.withColumn("start", F.explode(F.sequence(day - offsets[-1], day)))
+            .where(F.col("start").isin(starts))
+            .groupBy(F.date_from_unix_date("start").alias("window_start"), "asin")
+            .agg(F.sum("review_count").alias("review_count"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def _publish(self, changed: DataFrame, _batch_id: int) -> None:
-        first_day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
-        dated = changed.withColumn("window_start", F.date_from_unix_date(first_day)).drop("window")
-        self._promote(dated, self._k, "asin", ["window_start"])
+        self._promote(windows, self._k, "asin", ["window_start"])
 
 
 class TopRatedProducts(_PublishingJob):
@@ -198,7 +207,9 @@ class ControversialProducts(StreamJob):
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         super().__init__(spark, job_dir)
-        self._products = MergedTable(spark, f"{job_dir}/published", _currently_controversial)
+        self._products = MergedTable(
+            spark, f"{job_dir}/published", ["asin"], _currently_controversial
+        )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = stream.where(F.col("asin").isNotNull()).groupBy("asin").agg(*star_counts())

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from starshelf.plans.report import REPORT_COLUMNS
 from starshelf.sources.json_lines import reviews_from_lines
 from starshelf.sources.tables import REVIEW_SCHEMA
-from starshelf.streaming.base import StreamJob, read_batches, write_batch
+from starshelf.streaming.base import WATCH_OPTIONS, StreamJob, read_batches, write_batch
 
 
 class JsonIngest(StreamJob):
@@ -20,7 +20,7 @@ class JsonIngest(StreamJob):
 
     def watch(self, inbox_dir: str, **options: Any) -> DataFrame:
         """The stream of lines that arrive as JSON Lines files in a folder."""
-        reader = self.spark.readStream.options(**options)
+        reader = self.spark.readStream.options(**(options or WATCH_OPTIONS))
         return reader.text(inbox_dir, lineSep="\n").toDF(*self.columns)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starshelf.sources import files
 from starshelf.sources.scratch import scratch_path, shared_folder
 from starshelf.sources.versioned import MergedTable, VersionedTable
-from tests.support import Stop, assert_rows, stopping
+from tests.support import Stop, assert_rows, physical_plan, stopping
 
 
 def add_up(rows):
@@ -47,14 +47,39 @@ def test_a_table_without_a_version_cannot_be_read(spark, tmp_path):
 
 def test_batches_count_once_in_any_order_and_across_rewrites(spark, tmp_path):
     for batch_id in (3, 0, 3, 1, 0, 5, 3, 2, 5):
-        MergedTable(spark, str(tmp_path), add_up, max_changes=2).merge(ones(spark, 2), batch_id)
-    table = MergedTable(spark, str(tmp_path), add_up)
+        table = MergedTable(spark, str(tmp_path), ["id"], add_up, max_changes=2)
+        table.merge(ones(spark, 2), batch_id)
+    table = MergedTable(spark, str(tmp_path), ["id"], add_up)
     assert_rows(table.read(), [(0, 5), (1, 5)])
     assert [table.holds(batch_id) for batch_id in range(7)] == [*[True] * 4, False, True, False]
 
 
+def test_after_a_small_batch_untouched_rows_pass_no_shuffle(spark, tmp_path):
+    def add_up_and_mark(rows):
+        return add_up(rows).withColumn("n", -F.col("n"))
+
+    table = MergedTable(spark, str(tmp_path), ["id"], add_up_and_mark)
+    table.replace(ones(spark, 10_000))
+    table.merge(ones(spark, 3))
+    assert_rows(table.read().groupBy("n").count(), [(1, 9_997), (-2, 3)])
+    down_to_the_first_scan = physical_plan(table.read()).partition("FileScan")[0]
+    assert "Exchange" not in down_to_the_first_scan
+
+
+def test_small_batches_are_gathered_without_rewriting_the_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), ["id"], add_up, max_changes=2)
+    table.replace(ones(spark, 100_000))
+    [base] = map(str, (tmp_path / "data").iterdir())
+    for _ in range(3):
+        table.merge(ones(spark, 1))
+    assert len(table.superseded_folders()) == 4 and base not in table.superseded_folders()
+    table.merge(ones(spark, 50_000))
+    assert base in table.superseded_folders()
+    assert_rows(table.read().groupBy("n").count(), [(5, 1), (2, 49_999), (1, 50_000)])
+
+
 def test_a_stop_before_the_commit_leaves_the_earlier_version(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), add_up)
+    table = MergedTable(spark, str(tmp_path), ["id"], add_up)
     table.replace(ones(spark, 1))
     with stopping(files, "create_text"), pytest.raises(Stop):
         table.merge(ones(spark, 2), 0)

@@ -128,6 +128,13 @@ def test_an_unchanged_product_enters_the_pool_when_another_falls_out(spark, inbo
     assert_rows(job.result(), [(1, "busy", 4.0, 4, 1.0)])
 
 
+def test_a_delivery_twenty_days_out_of_order_still_trends(spark, inbox, job_dir):
+    job = boards.TrendingProducts(spark, job_dir, k=1)
+    for days, asins in ((0, "aabb"), (20, "c"), (0, "b")):
+        deliver(job, inbox, [{"asin": a, "received_at": START + timedelta(days)} for a in asins])
+    assert_rows(job.result().drop("window_start"), [(1, "b", 3), (1, "c", 1)] * 7)
+
+
 def test_late_and_undated_deliveries_are_set_aside_once(spark, inbox, job_dir):
     written = ["2018-10-13", "2018-10-12", "2018-10-21", "1995-12-31", None]
     records = [
