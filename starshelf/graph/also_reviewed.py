@@ -1,116 +1,61 @@
 """For each product, the others that its reviewers most often reviewed too. Counts are exact.
 
-An ordinary reviewer adds one to each pair of their products. A prolific reviewer would add too
-many pairs, so they are never paired up. Each becomes one bit in a mask on their products, and
-what they add to a pair is the number of bits that its two masks share.
-
-A mask has room for the 1,024 most prolific reviewers. Any further ones hold under a thousandth of
-the edges each; they are counted like ordinary reviewers, with their pairs split over many tasks.
+An ordinary reviewer adds one to each pair of their products. Prolific reviewers would add too many
+pairs, so products that share only such reviewers meet on the subsets of their tails.
 """
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starshelf.functions.bits import MASK_BITS, single_bit
-from starshelf.operators.joins import lookup_join, many_to_many_join
+from starshelf.graph import tails
+from starshelf.operators.joins import lookup_join
 from starshelf.operators.ranking import best_first, top_k
-from starshelf.sources.scratch import materialize, materialize_measured
+from starshelf.sources.scratch import materialize
 
 MIN_SHARED_REVIEWERS = 2
-PROLIFIC_PRODUCTS = 256
-MAX_PROLIFIC = 16 * MASK_BITS
-
-
-@dataclass(frozen=True)
-class _Masks:
-    """Per edge of a prolific reviewer: their `bit`, and the product's `mask` up to that bit."""
-
-    prefixes: DataFrame
-    width: int
-
-    @classmethod
-    def build(cls, prolific_edges: DataFrame, reviewers: int) -> "_Masks":
-        width, bit = math.ceil(reviewers / MASK_BITS), F.col("bit")
-        part, value = F.floor(bit / MASK_BITS), single_bit(bit % MASK_BITS)
-        # A product has at most one row per bit here, however many reviewers it has.
-        so_far = Window.partitionBy("asin").orderBy("bit")
-        parts = [F.bit_or(F.when(part == n, value).otherwise(0)).over(so_far) for n in range(width)]
-        is_whole = F.lead("bit").over(so_far).isNull()
-        prefixes = prolific_edges.select(
-            "asin", "bit", F.array(*parts).alias("mask"), is_whole.alias("is_whole")
-        )
-        return cls(materialize(prefixes), width)
-
-    def whole(self) -> DataFrame:
-        return self.prefixes.where("is_whole").select("asin", "mask")
-
-    def common_bits(self) -> Column:
-        own, other = F.col("mask"), F.col("other_mask")
-        counts = (F.bit_count(own[n].bitwiseAND(other[n])) for n in range(self.width))
-        return F.zeroifnull(sum(counts)).cast("long")
 
 
 def also_reviewed_products(
-    edges: DataFrame, k: int = 5, prolific_products: int = PROLIFIC_PRODUCTS
+    edges: DataFrame, k: int = 5, prolific_products: int = tails.PROLIFIC_PRODUCTS
 ) -> DataFrame:
     """Each product's first `k` others by `shared_reviewers`, of which there must be two."""
-    degrees = edges.groupBy("reviewer_id").agg(F.count("*").alias("products"))
-    busy = degrees.where(F.col("products") >= prolific_products)
-    busiest = top_k(busy, MAX_PROLIFIC, best_first("products", "reviewer_id"))
-    bits, found = materialize_measured(
-        busiest.select("reviewer_id", (F.col("rank") - 1).alias("bit")), reviewers=F.count("*")
-    )
-    if not found["reviewers"]:
-        return _best(_counted_pairs(edges, from_masks=F.lit(0)), k)
-
-    marked = edges.join(F.broadcast(bits), "reviewer_id", "left")
-    masks = _Masks.build(marked.where(F.col("bit").isNotNull()), found["reviewers"])
-    ordinary = marked.where(F.col("bit").isNull()).drop("bit")
-    ordinary = materialize(lookup_join(ordinary, masks.whole(), ["asin"], "left"))
-    counted = _best(_counted_pairs(ordinary, masks.common_bits()), k).drop("rank")
-    # A pair from the masks alone is undercounted only if it was counted in full elsewhere, or if
-    # enough better pairs keep it out anyway.
-    per_pair = counted.unionByName(_mask_pairs(masks, k)).groupBy("asin", "other_asin")
-    return _best(per_pair.agg(F.max("shared_reviewers").alias("shared_reviewers")), k)
-
-
-def _as_other(products: DataFrame) -> DataFrame:
-    return products.withColumnsRenamed({"asin": "other_asin", "mask": "other_mask"})
-
-
-def _best(pairs: DataFrame, k: int, per: str = "asin") -> DataFrame:
-    qualifying = pairs.where(F.col("shared_reviewers") >= MIN_SHARED_REVIEWERS)
-    return top_k(qualifying, k, best_first("shared_reviewers", "other_asin"), [per])
-
-
-def _counted_pairs(ordinary: DataFrame, from_masks: Column) -> DataFrame:
-    """The pairs that share an ordinary reviewer, in both directions, with their full count."""
-    pairs = many_to_many_join(ordinary, _as_other(ordinary), ["reviewer_id"])
+    reach = edges.groupBy("reviewer_id").agg(F.count("*").alias("reach")).where("reach > 1")
+    members = materialize(lookup_join(edges, reach, ["reviewer_id"]))
+    own_tails = tails.product_tails(members, ["reviewer_id"], prolific_products)
+    marked = materialize(tails.with_tails(members.drop("reach"), own_tails, ["reviewer_id"]))
+    # A pair from the tails is undercounted only if it is counted in full elsewhere, or if enough
+    # better pairs keep it out anyway.
+    pairs = _counted_pairs(marked).union(_tail_pairs(own_tails, k)).groupBy("asin", "other_asin")
+    counts = pairs.agg(F.max("shared_reviewers").alias("shared_reviewers"))
+    return top_k(counts, k, best_first("shared_reviewers", "other_asin"), ["asin"])
+
+
+def _counted_pairs(marked: DataFrame) -> DataFrame:
+    """The pairs that share a reviewer outside a tail, in both directions, with their full count."""
+    others = marked.withColumnsRenamed({"asin": "other_asin", "tail": "other_tail"})
+    pairs = tails.join_outside_tails(marked, others, "reviewer_id")
+    in_both_tails = F.zeroifnull(F.array_size(F.array_intersect("tail", "other_tail")))
     per_pair = pairs.where(F.col("asin") < F.col("other_asin")).groupBy("asin", "other_asin")
-    counts = per_pair.agg((F.count("*") + F.max(from_masks)).alias("shared_reviewers"))
+    counts = per_pair.agg((F.count("*") + F.max(in_both_tails)).alias("shared_reviewers"))
     both_ways = F.stack(F.lit(2), "asin", "other_asin", "other_asin", "asin")
-    return counts.select(both_ways.alias("asin", "other_asin"), "shared_reviewers")
+    qualifying = counts.where(F.col("shared_reviewers") >= MIN_SHARED_REVIEWERS)
+    return qualifying.select(both_ways.alias("asin", "other_asin"), "shared_reviewers")
 
 
-def _mask_pairs(masks: _Masks, k: int) -> DataFrame:
-    """Every pair that could place through prolific reviewers alone.
+def _tail_pairs(own_tails: DataFrame, k: int) -> DataFrame:
+    """Every pair that could place through the tails alone.
 
-    Two products meet at the last bit they share, where only the bits up to it matter. Products
-    that agree in those bits are interchangeable, so each such mask is compared once, and with only
-    the first few products of every other. The most prolific reviewers have the first bits, and
-    hence the fewest different masks.
+    Ties go to the smaller id, so of all products with one subset only the first few can place. And
+    a subset that offers a product `k` others makes all its smaller subsets needless.
     """
-    members = masks.prefixes.withColumn("other_mask", F.col("mask"))
-    members = members.where(masks.common_bits() >= MIN_SHARED_REVIEWERS)
-    members = members.select("bit", "mask", "asin")
+    size = F.col("subset_size")
+    subsets = tails.tail_subsets(own_tails, size >= MIN_SHARED_REVIEWERS).drop("subset")
+    subsets = materialize(subsets)
     # One more than k, since a product cannot be its own other.
-    firsts = materialize(top_k(members, k + 1, [F.asc("asin")], ["mask"]))
-    distinct_masks = firsts.where(F.col("rank") == 1).select("bit", "mask")
-    meetings = many_to_many_join(distinct_masks, _as_other(firsts.drop("rank")), ["bit"])
-    scored = meetings.select("mask", "other_asin", masks.common_bits().alias("shared_reviewers"))
-    best = _best(scored, k + 1, per="mask").drop("rank")
-    pairs = lookup_join(members.drop("bit"), best, ["mask"])
-    return pairs.where(F.col("asin") != F.col("other_asin")).drop("mask")
+    firsts = top_k(subsets, k + 1, [F.asc("asin")], tails.SUBSET).groupBy(*tails.SUBSET)
+    firsts = firsts.agg(F.collect_list("asin").alias("firsts")).where(F.size("firsts") > 1)
+    fills_list = F.size("firsts") > k
+    assured = F.max(F.when(fills_list, size).otherwise(0)).over(Window.partitionBy("asin"))
+    offers = lookup_join(subsets, firsts, tails.SUBSET).withColumn("assured", assured)
+    others = F.explode(F.array_remove("firsts", F.col("asin")))
+    return offers.where(size >= F.col("assured")).select("asin", others.alias("other_asin"), size)

@@ -3,30 +3,38 @@
 This is a set-similarity join with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Order
 all reviewers by `reach`, their number of products. Two similar audiences must already overlap in
 the front part of each, so the far-reaching reviewers at the back never have to be paired up.
+Where an audience has little else, its products meet on the subsets of their tails instead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starshelf.graph import tails
 from starshelf.operators.joins import lookup_join, many_to_many_join
 from starshelf.operators.ranking import count_levels
 from starshelf.sources.scratch import materialize
 
 
 def similar_audience_products(
-    edges: DataFrame, min_similarity: float = 0.5, min_audience: int = 5
+    edges: DataFrame,
+    min_similarity: float = 0.5,
+    min_audience: int = 5,
+    prolific_products: int = tails.PROLIFIC_PRODUCTS,
 ) -> DataFrame:
     """The pairs of products whose audiences have at least this Jaccard `similarity`."""
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     reach = edges.groupBy("reviewer_id").agg(F.count("*").alias("reach"))
     members = materialize(lookup_join(edges, reach, ["reviewer_id"]))
-    bounded = lookup_join(members, _front_bounds(members, min_similarity, min_audience), ["asin"])
+    bounds = materialize(_front_bounds(members, min_similarity, min_audience))
+    own_tails = tails.product_tails(members, ["reviewer_id"], prolific_products)
     # A reviewer with a single product fills a place in its front, but cannot be shared.
     in_front = F.col("reach").between(2, F.col("front_reach"))
-    fronts = materialize(bounded.where(in_front).drop("reach"))
+    fronts = materialize(lookup_join(members, bounds, ["asin"]).where(in_front).drop("reach"))
+    fronts = materialize(tails.with_tails(fronts, own_tails, ["reviewer_id"]))
 
-    candidates = _candidates(fronts, min_similarity)
+    on_tails = _tail_candidates(own_tails.join(bounds, "asin"), min_similarity, min_audience)
+    candidates = _front_candidates(fronts, min_similarity).unionByName(on_tails).distinct()
     of_first = lookup_join(edges.withColumnRenamed("asin", "asin_a"), candidates, ["asin_a"])
     of_both = of_first.join(edges.withColumnRenamed("asin", "asin_b"), ["asin_b", "reviewer_id"])
     counts = of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared_reviewers"))
@@ -55,11 +63,11 @@ def _front_bounds(members: DataFrame, min_similarity: float, min_audience: int)
     )
 
 
-def _candidates(fronts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs whose fronts overlap enough for the rest to make them similar."""
+def _front_candidates(fronts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose fronts overlap outside a tail, and enough for the rest to be similar."""
 
     def side(suffix: str) -> DataFrame:
-        names = [name for name in fronts.columns if name != "reviewer_id"]
+        names = [name for name in fronts.columns if name not in ("reviewer_id", "in_tail")]
         return fronts.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
     sizes = F.col("audience_a"), F.col("audience_b")
@@ -67,11 +75,33 @@ def _candidates(fronts: DataFrame, min_similarity: float) -> DataFrame:
     unseen = F.when(F.col("front_reach_a") <= F.col("front_reach_b"), F.col("back_a")).otherwise(
         F.col("back_b")
     )
+    unseen += F.zeroifnull(F.array_size(F.array_intersect("tail_a", "tail_b")))
     overlaps = (
-        many_to_many_join(side("a"), side("b"), ["reviewer_id"])
+        tails.join_outside_tails(side("a"), side("b"), "reviewer_id")
         .where(F.col("asin_a") < F.col("asin_b"))
         .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
         .groupBy("asin_a", "asin_b", *sizes)
-        .agg((F.count("*") + F.max(unseen)).alias("at_most"))
+        .agg(F.least(F.count("*") + F.max(unseen), *sizes).alias("at_most"))
     )
     return overlaps.where(_jaccard(F.col("at_most"), *sizes) >= min_similarity).drop("at_most")
+
+
+def _tail_candidates(own_tails: DataFrame, min_similarity: float, min_audience: int) -> DataFrame:
+    """The pairs that the reviewers in both tails make similar.
+
+    The larger product asks for a subset together with each audience size at which that is enough,
+    so no pair is joined in vain.
+    """
+    size, audience = F.col("subset_size"), F.col("audience")
+    smallest = F.greatest(size, F.lit(min_audience))
+    subsets = tails.tail_subsets(own_tails, _jaccard(size, audience, smallest) >= min_similarity)
+    product = F.struct("asin", "audience").alias("product")
+    subsets = materialize(subsets.select(*tails.SUBSET, size, audience, product))
+
+    asked = subsets.withColumn("wanted", F.explode(F.sequence(smallest, audience)))
+    asked = asked.where(_jaccard(size, audience, F.col("wanted")) >= min_similarity)
+    offered = subsets.withColumnsRenamed({"audience": "wanted", "product": "other"})
+    pairs = many_to_many_join(asked, offered, [*tails.SUBSET, "wanted"]).where("product != other")
+    ordered = {"a": F.least("product", "other"), "b": F.greatest("product", "other")}
+    names = ("asin", "audience")
+    return pairs.select(*(ordered[end][n].alias(f"{n}_{end}") for end in "ab" for n in names))

@@ -2,7 +2,8 @@
 
 A posting is what a reviewer wrote at one time. Two products are linked when enough different
 reviewers have a posting under both. Most postings appear under a few products, which are simply
-paired. Spam can appear under very many; such a wide posting is compared through one leader.
+paired. Spam can appear under very many; such a wide posting is compared through one leader, and
+products that only wide postings link meet on sets of those.
 """
 
 from functools import reduce
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 
 from starshelf.analyses.leaderboards import ALL_TIME_PLACES
 from starshelf.analyses.reviewers import attributed_reviews
+from starshelf.graph import tails
 from starshelf.operators.components import connected_components
-from starshelf.operators.joins import enrich, lookup_join, many_to_many_join
+from starshelf.operators.joins import enrich, lookup_join
 from starshelf.operators.ranking import best_first, top_k
 from starshelf.sources.scratch import materialize, materialize_measured
 
 WIDE_POSTING_PRODUCTS = 64
 
+_ELEMENT = ["reviewer_id", "posting"]
+
 
 def edition_groups(
     reviews: DataFrame, min_reviewers: int = 3, wide_products: int = WIDE_POSTING_PRODUCTS
@@ -33,7 +37,7 @@ def edition_groups(
     narrow = shared.where(~is_wide)
     paired = narrow.join(_as_other(narrow), "posting").where(F.col("asin") < F.col("other_asin"))
     if found["wide"]:
-        roots = _roots_with_wide(shared, shared.where(is_wide), paired, min_reviewers)
+        roots = _roots_with_wide(shared, paired, min_reviewers, wide_products)
     else:
         roots = _roots(_links(paired, min_reviewers))
 
@@ -90,36 +94,52 @@ def _confirmed(candidates: DataFrame, shared: DataFrame, min_reviewers: int) ->
 
 
 def _roots_with_wide(
-    shared: DataFrame, wide: DataFrame, narrow_pairs: DataFrame, min_reviewers: int
+    shared: DataFrame, narrow_pairs: DataFrame, min_reviewers: int, wide_products: int
 ) -> DataFrame:
     """The groups, where pairs may also be linked by wide postings alone.
 
     Of products with the very same wide postings, the first stands in for its twins. It is checked
     against each posting's leader, the product there with the most wide postings. Only if it does
-    not end up in the leader's group is it checked against the posting's other products.
+    not end up in the leader's group is it checked against the posting's other products, and not
+    even then if the posting is in the tails of both.
     """
+    wide = shared.where(F.col("spread") >= wide_products)
     twins = materialize(_twins(wide, min_reviewers))
     stand_ins = twins.where(F.col("asin") == F.col("other_asin")).select("asin", "weight")
     compared = materialize(lookup_join(wide, stand_ins, ["asin"]))
-    anchors = materialize(_anchors(compared, min_reviewers))
+    reach = compared.groupBy("reviewer_id").agg(F.max("spread").alias("reach"))
+    compared = materialize(lookup_join(compared, reach, ["reviewer_id"]))
+    own_tails = tails.product_tails(compared, _ELEMENT, wide_products)
+    anchors = materialize(tails.with_tails(_anchors(compared, min_reviewers), own_tails, _ELEMENT))
     leaders = _as_other(top_k(anchors, 1, best_first("weight", "asin"), ["posting"]))
-    followers = materialize(lookup_join(anchors, leaders, ["posting"]))
+    followers = materialize(lookup_join(anchors.drop("tail"), leaders, ["posting"]))
     proposals = (pairs.select("asin", "other_asin") for pairs in (narrow_pairs, twins, followers))
     candidates = reduce(DataFrame.union, proposals)
     links = _confirmed(candidates, shared, min_reviewers)
+    links = links.union(_tail_links(own_tails, min_reviewers))
 
     roots = materialize(_roots(links))
     own_root, leader_root = roots.toDF("asin", "root"), roots.toDF("other_asin", "leader_root")
     rooted = enrich(followers, (own_root, ["asin"]), (leader_root, ["other_asin"]))
     placed = materialize(rooted.withColumn("group", F.coalesce("root", "asin")))
     is_stray = F.col("group") != F.coalesce("leader_root", "other_asin")
-    strays = placed.where(is_stray).select("posting", "asin", "group")
-    others = placed.select("posting", "asin", "group").toDF("posting", "other_asin", "other_group")
-    across = many_to_many_join(others, strays, ["posting"]).where("group != other_group")
+    strays = placed.where(is_stray).select("posting", "in_tail", "asin", "group")
+    others = placed.select(*strays.columns).toDF("posting", "in_tail", "other_asin", "other_group")
+    across = tails.join_outside_tails(others, strays, "posting").where("group != other_group")
     further_links = _confirmed(across, shared, min_reviewers)
     return roots if further_links.isEmpty() else _roots(links.union(further_links))
 
 
+def _tail_links(own_tails: DataFrame, min_reviewers: int) -> DataFrame:
+    """Link all products whose tails have the same postings by enough reviewers to the first one."""
+    subsets = tails.tail_subsets(own_tails, F.col("subset_size") == min_reviewers)
+    subsets = subsets.where(F.size(F.array_distinct("subset.reviewer_id")) == min_reviewers)
+    subsets = materialize(subsets.select("asin", *tails.SUBSET))
+    firsts = subsets.groupBy(*tails.SUBSET).agg(F.min("asin").alias("other_asin"))
+    links = lookup_join(subsets, firsts, tails.SUBSET).where("asin != other_asin")
+    return materialize(links.select("asin", "other_asin").distinct())
+
+
 def _twins(wide: DataFrame, min_postings: int) -> DataFrame:
     """Each product's `weight` in wide postings, and as `other_asin` its first twin."""
     fingerprint = {f"hash_{n}": F.bit_xor(F.xxhash64(F.lit(n), "posting")) for n in range(2)}
@@ -137,8 +157,7 @@ def _anchors(wide: DataFrame, min_reviewers: int) -> DataFrame:
     Put all reviewers in one order, widest first. If a link takes three reviewers, the last of them
     comes third or later in both products, so each product can skip its first two.
     """
-    widths = wide.groupBy("reviewer_id").agg(F.max("spread").alias("width"))
-    authors = lookup_join(wide, widths, ["reviewer_id"]).select("asin", "reviewer_id", "width")
-    firsts = top_k(authors.distinct(), min_reviewers, best_first("width", "reviewer_id"), ["asin"])
+    authors = wide.select("asin", "reviewer_id", "reach").distinct()
+    firsts = top_k(authors, min_reviewers, best_first("reach", "reviewer_id"), ["asin"])
     skipped = firsts.where(F.col("rank") < min_reviewers)
-    return wide.join(skipped, ["asin", "reviewer_id"], "anti")
+    return materialize(wide.join(skipped, ["asin", "reviewer_id"], "anti"))

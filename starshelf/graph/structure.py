@@ -1,12 +1,12 @@
-"""The shape of the review graph: its islands, its dense core and its central nodes."""
+"""The shape of the review graph: its islands and its central nodes."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.graph.edges import as_nodes, messaging
 from starshelf.operators.components import connected_components
 from starshelf.operators.joins import lookup_join
-from starshelf.sources.scratch import materialize, materialize_measured
+from starshelf.sources.scratch import materialize
 
 # Lineage is cut after this many passes over the edges, which bounds plans and recovery.
 PASSES_PER_CHECKPOINT = 4
@@ -31,37 +31,6 @@ def graph_components(edges: DataFrame) -> DataFrame:
     return lookup_join(nodes, components, ["root"]).drop("root")
 
 
-def dense_core(edges: DataFrame, min_degree: int = 5) -> DataFrame:
-    """The largest set of nodes in which each has `min_degree` neighbours within the set.
-
-    Nodes with too few neighbours drop out, side by side in turn, until none is left. Only the
-    edges of those that just dropped out are sent, so each edge is shuffled at most twice in all.
-    """
-    is_weak = F.col("core_degree") < min_degree
-
-    def degrees(key: str) -> DataFrame:
-        counts = edges.groupBy(key).agg(F.count("*").alias("degree"))
-        return counts.withColumn("core_degree", F.col("degree"))
-
-    def weakened(side: DataFrame, key: str, cut_edges: GroupedData) -> DataFrame:
-        told = side.join(cut_edges.agg(F.count("*").alias("cut")), key, "left")
-        remaining = F.col("core_degree") - F.zeroifnull("cut")
-        return told.select(key, "degree", remaining.alias("core_degree"))
-
-    reviewers, products = materialize(degrees("reviewer_id")), degrees("asin")
-    with messaging(edges) as messages:
-        while True:
-            cut = messages.to_products(reviewers.where(is_weak))
-            products = materialize(weakened(products, "asin", cut))
-            cut = messages.to_reviewers(products.where(is_weak))
-            reviewers, found = materialize_measured(
-                weakened(reviewers.where(~is_weak), "reviewer_id", cut), weak=F.count_if(is_weak)
-            )
-            products = products.where(~is_weak)
-            if not found["weak"]:
-                return as_nodes(reviewers, products)
-
-
 def influence(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Every node's degree and its PageRank `score` after so many iterations from a start of 1.
 

@@ -3,16 +3,19 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from starshelf.graph import core, tails
 from starshelf.graph.also_reviewed import also_reviewed_products
 from starshelf.graph.audiences import similar_audience_products
 from starshelf.graph.communities import community_top_products, reader_communities
+from starshelf.graph.core import dense_core
 from starshelf.graph.edges import review_edges
 from starshelf.graph.editions import edition_groups
-from starshelf.graph.structure import dense_core, influence
+from starshelf.graph.structure import influence
 from tests.support import assert_rows, frame, groups_of
 
 
@@ -29,6 +32,18 @@ def random_pairs(seed, reviewers, products, most):
     ]
 
 
+def prolific_pairs(reviewers, products, share):
+    """Each reviewer on their own random share of the products."""
+    rng, count = random.Random(7), round(share * products)
+    shelves = (rng.sample(range(products), count) for _ in range(reviewers))
+    return [(f"r{who}", f"p{what}") for who, shelf in enumerate(shelves) for what in shelf]
+
+
+def as_postings(spark, pairs):
+    posting = {"unix_review_time": 1, "review_text": "Fine."}
+    return frame(spark, [{"reviewer_id": who, "asin": what, **posting} for who, what in pairs])
+
+
 def audiences_of(pairs):
     audiences = defaultdict(set)
     for reviewer, product in pairs:
@@ -36,21 +51,48 @@ def audiences_of(pairs):
     return audiences
 
 
+def best_others(pairs, k):
+    audiences = audiences_of(pairs)
+    for product, audience in audiences.items():
+        others = audiences.keys() - {product}
+        shared = [(-len(audience & audiences[other]), other) for other in others]
+        best = [(other, -count) for count, other in sorted(shared) if count <= -2][:k]
+        yield from ((product, rank, *other) for rank, other in enumerate(best, 1))
+
+
 @pytest.mark.parametrize(
     ("reviewers", "prolific_products"),
     [(25, 4), (25, 1), (300, 4), (1_100, 1)],
-    ids=["some prolific", "all prolific", "masks of several numbers", "more prolific than bits"],
+    ids=["some prolific", "all prolific", "more prolific than tails hold", "over a thousand"],
 )
 def test_also_reviewed_is_exact_with_prolific_reviewers(spark, reviewers, prolific_products):
     pairs = random_pairs(1, reviewers, products=80, most=60)
-    audiences = audiences_of(pairs)
-    expected = []
-    for product, audience in audiences.items():
-        others = audiences.keys() - {product}
-        shared = [(-len(audience & audiences[other]), other) for other in others]
-        best = [(other, -count) for count, other in sorted(shared) if count <= -2][:3]
-        expected += [(product, rank, *other) for rank, other in enumerate(best, 1)]
-    assert_rows(also_reviewed_products(edges_of(spark, pairs), 3, prolific_products), expected)
+    found = also_reviewed_products(edges_of(spark, pairs), 3, prolific_products)
+    assert_rows(found, best_others(pairs, 3))
+
+
+def test_also_reviewed_is_exact_where_all_reviewers_are_prolific(spark):
+    pairs = prolific_pairs(20, 600, 0.25)
+    assert_rows(also_reviewed_products(edges_of(spark, pairs)), best_others(pairs, 5))
+
+
+@pytest.mark.parametrize(
+    ("method", "share"),
+    [(also_reviewed_products, 0.04), (similar_audience_products, 0.04), (edition_groups, 0.03)],
+)
+def test_a_hundred_prolific_reviewers_are_hardly_paired_through(spark, method, share):
+    pairs, joins = prolific_pairs(100, 8_000, share), []
+    join = tails.many_to_many_join
+
+    def recorded_join(*arguments):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    rows = as_postings(spark, pairs) if method is edition_groups else edges_of(spark, pairs)
+    with mock.patch.object(tails, "many_to_many_join", recorded_join):
+        method(rows)
+    [paired] = joins
+    assert paired.count() < 0.05 * 100 * (share * 8_000) ** 2
 
 
 def test_also_reviewed_does_not_pair_up_reviewers_of_everything(spark):
@@ -61,9 +103,10 @@ def test_also_reviewed_does_not_pair_up_reviewers_of_everything(spark):
 
 
 @pytest.mark.parametrize(("threshold", "min_audience"), [(0.5, 5), (0.2, 1), (1.0, 2)])
-def test_similar_audiences_miss_no_pair(spark, threshold, min_audience):
+@pytest.mark.parametrize("prolific_only", [False, True])
+def test_similar_audiences_miss_no_pair(spark, threshold, min_audience, prolific_only):
     rng = random.Random(2)
-    pairs = random_pairs(2, reviewers=60, products=40, most=40)
+    pairs = prolific_pairs(12, 200, 0.4) if prolific_only else random_pairs(2, 60, 40, most=40)
     pairs += [(who, f"{what}-twin") for who, what in pairs if rng.random() < 0.6 or what < "p2"]
     audiences = audiences_of(pairs)
     expected = [
@@ -104,6 +147,15 @@ def test_edition_groups_are_exact_with_wide_postings(spark, seed, wide_products)
     assert_rows(edition_groups(frame(spark, reviews), wide_products=wide_products), expected)
 
 
+def test_edition_groups_are_exact_where_all_postings_are_wide(spark):
+    pairs = prolific_pairs(40, 600, 0.06)
+    audiences = audiences_of(pairs)
+    links = [(a, b) for a, b in combinations(audiences, 2) if len(audiences[a] & audiences[b]) >= 3]
+    expected = [(product, min(group)) for group in groups_of(links) for product in group]
+    found = edition_groups(as_postings(spark, pairs), wide_products=8)
+    assert_rows(found.select("asin", "group_asin"), expected)
+
+
 def test_edition_groups_do_not_pair_up_postings_that_are_everywhere(spark):
     reviews = spark.range(50_000).select(
         F.format_string("p%06d", "id").alias("asin"),
@@ -128,6 +180,17 @@ def test_the_core_is_found_behind_a_chain_that_peels_one_node_at_a_time(spark):
     )
 
 
+@pytest.mark.usefixtures("salted")
+def test_a_long_chain_unravels_in_one_go_and_a_ring_like_it_stays(spark):
+    ring = [(f"s{n}", f"q{(n + step) % 50}") for n in range(50) for step in range(5)]
+    chain = [(f"r{n}", f"p{n + step}") for n in range(400) for step in range(5)]
+    with mock.patch.object(core, "messaging", wraps=core.messaging) as layouts:
+        found = dense_core(edges_of(spark, [*ring, *chain, ("s0", "p200")]), rounds_per_layout=2)
+    assert [call.args[0].count() for call in layouts.call_args_list] == [2_251, 250]
+    nodes = {node for pair in ring for node in pair}
+    assert_rows(found.drop("node_type"), [(node, 5 + (node == "s0"), 5) for node in nodes])
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 4])
 def test_influence_equals_updating_all_nodes_at_once(spark, iterations):
     pairs = random_pairs(3, reviewers=20, products=12, most=12)
