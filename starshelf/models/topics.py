@@ -1,155 +1,179 @@
 """The themes of review texts, and how their weight and ratings shift over the years.
 
 A single review is too short to show which words belong together, so the reviews of each product
-are pooled. Spark reduces all pools to one matrix of how often two words of a bounded vocabulary
-share a pool. The topics are a biterm model of that matrix (Yan and others, 2013), started from
-anchor words (Arora and others, 2013), which makes them the same on every run.
+are pooled into a sparse table of products and words. Random coordinates are averaged back and
+forth over that table until products with a common vocabulary lie together (Lin and Cohen, "Power
+Iteration Clustering", 2010). A topic is such a cluster, with the words that it uses more than the
+others do. Every word takes part and stays in a DataFrame, however large the vocabulary is.
 """
 
-from dataclasses import dataclass
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import is_on_scale
 from starshelf.functions.text import words
-from starshelf.operators.joins import lookup_join
+from starshelf.models.fitting import cluster, feature_vector
+from starshelf.operators.joins import lookup_join, repeated_join
 from starshelf.operators.periods import with_year
-from starshelf.operators.ranking import best_first
+from starshelf.operators.ranking import best_first, top_k
 from starshelf.sources.scratch import materialize, materialize_measured
+from starshelf.sources.tables import across_all_cores
 
-MAX_VOCABULARY = 2_000
-# A theme word occurs under several products, and reviews of one product echo it: given one that
-# uses it, another is this many times likelier to than reviews are at large. Filler words and
-# praise are not echoed, which spares a list of stop words for every language.
-MIN_PRODUCTS = 5
-MIN_ECHO = 3.5
+NO_THEME = 0
 LABEL_WORDS = 8
+# Clusters whose centres have a greater cosine are parts of one theme.
+SAME_THEME = 0.9
+ITERATIONS_PER_CHECKPOINT = 2
 
 
-@dataclass(frozen=True)
-class Topics:
-    """A vocabulary, and per topic, largest first, the weight that it gives each of the words."""
+def learn_topics(reviews: DataFrame, topics: int = 16, iterations: int = 4) -> DataFrame:
+    """Per `word` and `topic` that favours it: the `part` of a review that one use speaks for.
 
-    vocabulary: list[str]
-    weights: np.ndarray
-
-    def labels(self) -> list[str]:
-        """The leading words of each topic."""
-        leading = np.argsort(-self.weights, axis=1, kind="stable")[:, :LABEL_WORDS]
-        return [" ".join(self.vocabulary[word] for word in topic) for topic in leading]
+    There are at most so many topics, numbered from 1 by weight and labelled by their `top_words`.
+    Words that all topics use alike have no row.
+    """
+    texts = reviews.select("asin", "review_text").dropna()
+    sizes, total = materialize_measured(
+        texts.groupBy("asin").agg(F.count("*").alias("reviews")), reviews=F.sum("reviews")
+    )
+    used = across_all_cores(texts).select("asin", F.explode(_distinct_words()).alias("word"))
+    uses = materialize(used.groupBy("asin", "word").agg(F.count("*").alias("uses")))
+    all_reviews = F.lit(total["reviews"])
 
-    def word_shares(self) -> pa.Table:
-        """Per `word` and `topic`, numbered from 1: the `part` of the word's uses that is its."""
-        parts = self.weights / self.weights.sum(axis=0)
-        topics, word_numbers = np.indices(parts.shape).reshape(2, -1)
-        return pa.table(
-            {
-                "word": pa.array(self.vocabulary, pa.string()).take(word_numbers),
-                "topic": pa.array(topics + 1, pa.int32()),
-                "top_words": pa.array(self.labels(), pa.string()).take(topics),
-                "part": parts.ravel(),
-            }
-        )
+    cells = _weighted_cells(lookup_join(uses, sizes, ["asin"]), all_reviews)
+    points = _product_directions(cells, topics, iterations).join(sizes, "asin")
+    points = points.withColumn("direction", vector_to_array(F.col("features")))
+    clusters = materialize(cluster(points, topics, weight=F.sqrt("reviews")))
+    products = clusters.select("asin", "reviews", _merged_clusters(clusters).alias("topic"))
+    return _labelled(_favoured_words(uses, products, all_reviews), topics)
 
 
-def learn_topics(reviews: DataFrame, topics: int = 12, iterations: int = 100) -> Topics:
-    """At most so many themes; none if no word is tied to particular products."""
-    texts = reviews.dropna(subset=["asin", "review_text"])
-    sizes, total = materialize_measured(
-        texts.groupBy("asin").agg(F.count("*").alias("reviews")).where(F.col("reviews") > 1),
-        reviews=F.sum("reviews"),
-    )
-    used = F.explode(F.array_distinct(words(F.col("review_text")))).alias("word")
-    uses = texts.select("asin", used).groupBy("asin", "word").agg(F.count("*").alias("uses"))
-    uses = lookup_join(materialize(uses), sizes, ["asin"])
-
-    theme_words = materialize(_theme_words(uses, total["reviews"]))
-    vocabulary = sorted(row["word"] for row in theme_words.collect())
-    if not vocabulary:
-        return Topics([], np.zeros((0, 0)))
-    # A bestseller's reviews use every word in time, so a pool has only those used unusually often.
-    pooled = uses.join(F.broadcast(theme_words), "word").where("uses / reviews > general_rate")
-    return Topics(vocabulary, _fit_topics(_cooccurrence(pooled, vocabulary), topics, iterations))
-
-
-def _theme_words(uses: DataFrame, all_reviews: int | None) -> DataFrame:
-    count = F.col("uses")
-    rates = uses.groupBy("word").agg(
-        F.count("*").alias("products"),
-        (F.sum(count) / F.lit(all_reviews)).alias("general_rate"),
-        (F.sum(count * (count - 1.0) / (F.col("reviews") - 1)) / F.sum(count)).alias("echo_rate"),
-    )
-    is_echoed = F.col("echo_rate") >= MIN_ECHO * F.col("general_rate")
-    themed = rates.where((F.col("products") >= MIN_PRODUCTS) & is_echoed)
-    return themed.orderBy(*best_first("products", "word")).limit(MAX_VOCABULARY)
-
-
-def _cooccurrence(pooled: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two words share a pool, with every pool scaled to the same length."""
-    pools = pooled.groupBy("asin").agg(F.collect_list("word").alias("words"))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(pools)
-    vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counts).select("vector")
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
-
-
-def _fit_topics(together: np.ndarray, topics: int, iterations: int) -> np.ndarray:
-    """Word weights per topic, such that the topics' own pairs of words add up to the matrix."""
-    # A word shares every pool with itself, which says nothing; let it count as its best partner.
-    together = together - np.diag(together.diagonal()) + 1e-9
-    together += np.diag(together.max(axis=1))
-
-    # Each anchor is the word whose company the anchors so far explain the least.
-    unexplained, anchors = together / np.sqrt(together.sum(axis=0)), []
-    for _ in range(min(topics, len(together))):
-        lengths = np.linalg.norm(unexplained, axis=1)
-        if anchors and lengths.max() < 1e-6:
-            break
-        anchors.append(lengths.argmax())
-        direction = unexplained[anchors[-1]] / lengths.max()
-        unexplained -= np.outer(unexplained @ direction, direction)
-
-    weights = together[anchors]
-    for _ in range(iterations):
-        shares = weights / weights.sum(axis=1, keepdims=True)
-        weights = weights * (shares @ (together / (weights.T @ shares)))
-    return weights[np.argsort(-weights.sum(axis=1), kind="stable")]
-
-
-def yearly_topics(reviews: DataFrame, topics: Topics, years: YearRange = REPORT_YEARS) -> DataFrame:
+def yearly_topics(
+    reviews: DataFrame, topics: DataFrame, years: YearRange = REPORT_YEARS
+) -> DataFrame:
     """Per year and topic: its number of `reviews`, its `share` of the year, and their mean rating.
 
-    A review is divided evenly among its theme words, and each word among the topics that use it.
+    A review with a text is divided among the topics by the parts of its words. What those leave
+    goes to topic 0, which has no words, so every such review is accounted for.
     """
-    used = F.filter(words(F.col("review_text")), lambda word: word.isin(topics.vocabulary))
-    # Behind a generator, the text is split into words once, and not again for a filter.
-    worded = with_year(reviews, years).withColumn("words", F.explode(F.array(used)))
-    weight = 1 / F.size("words")
-    rated_weight = F.when(is_on_scale(), weight)
-    per_word = (
-        worded.withColumn("word", F.explode("words"))
-        .groupBy("year", "word")
-        .agg(
-            F.sum(weight).alias("weight"),
-            F.sum(rated_weight).alias("rated"),
-            F.sum(rated_weight * F.col("overall")).alias("points"),
-        )
+    texts = with_year(reviews.dropna(subset="review_text"), years)
+    texts = across_all_cores(texts.select("year", "overall", "review_text"))
+    review = ["year", "overall", "text"]
+    used = texts.withColumn("text", F.xxhash64("review_text")).select(
+        *review, F.posexplode_outer(_distinct_words()).alias("place", "word")
+    )
+    per_word = topics.groupBy("word").agg(F.collect_list(F.struct("topic", "part")).alias("parts"))
+    # The first word of each text also counts the text itself, under topic 0.
+    whole = F.struct(F.lit(NO_THEME).alias("topic"), F.lit(1.0).alias("part"))
+    itself = F.when(F.zeroifnull("place") == 0, whole)
+    parts = F.array_append(F.coalesce("parts", F.array()), itself)
+    sums = lookup_join(used, per_word, ["word"], "left").select(*review, F.inline(parts))
+    sums = sums.dropna(subset="topic").groupBy(*review, "topic").agg(F.sum("part").alias("part"))
+
+    part, is_themed, same = F.col("part"), F.col("topic") != NO_THEME, Window.partitionBy(*review)
+    repeats = F.sum(F.when(~is_themed, part)).over(same)
+    themed = F.zeroifnull(F.sum(F.when(is_themed, part)).over(same))
+    weight = F.when(is_themed, part * repeats / F.greatest(themed, repeats))
+    divided = sums.withColumn("part", weight.otherwise(repeats - themed)).where(part > 0)
+    rated = F.when(is_on_scale(), part)
+    totals = divided.groupBy("year", "topic").agg(
+        F.sum(part).alias("reviews"),
+        (F.sum(part) / F.sum(F.sum(part)).over(Window.partitionBy("year"))).alias("share"),
+        F.try_divide(F.sum(rated * F.col("overall")), F.sum(rated)).alias("mean_rating"),
     )
+    labels = F.broadcast(topics.select("topic", "top_words").distinct())
+    labelled = totals.join(labels, "topic", "left").fillna("", ["top_words"])
+    return labelled.select("year", "topic", "top_words", "reviews", "share", "mean_rating")
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct(words(F.col("review_text")))
 
-    def total(column: str) -> Column:
-        return F.sum(F.col(column) * F.col("part"))
 
-    shares = reviews.sparkSession.createDataFrame(topics.word_shares())
-    per_topic = per_word.join(F.broadcast(shares), "word").groupBy("year", "topic", "top_words")
-    year_total = F.sum(total("weight")).over(Window.partitionBy("year"))
-    return per_topic.agg(
-        total("weight").alias("reviews"),
-        (total("weight") / year_total).alias("share"),
-        F.try_divide(total("points"), total("rated")).alias("mean_rating"),
+def _weighted_cells(uses: DataFrame, all_reviews: Column) -> DataFrame:
+    """The `weight` with which a word ties a product to others.
+
+    Reviews of one product echo its theme words more often than chance would have it. Filler and
+    praise are hardly echoed and weigh next to nothing, which spares a list of stop words.
+    """
+    count, reviews, rate = F.col("uses"), F.col("reviews"), F.sum("uses") / all_reviews
+    echoes = F.sum(F.try_divide(count * (count - 1.0), reviews - 1))
+    by_chance = rate * F.zeroifnull(F.sum(F.when(reviews > 1, count)))
+    vocabulary = uses.groupBy("word").agg(
+        F.count("*").alias("products"),
+        rate.alias("rate"),
+        (1 - by_chance / (F.greatest(echoes, by_chance) + 0.5)).alias("topicality"),
     )
+    cells = lookup_join(uses, vocabulary.where(F.col("products") > 1), ["word"])
+    weight = F.col("topicality") ** 4 * (count - reviews * F.col("rate")) / F.sqrt(reviews)
+    return materialize(cells.select("asin", "word", weight.alias("weight")).where("weight > 0"))
+
+
+def _product_directions(cells: DataFrame, dimensions: int, iterations: int) -> DataFrame:
+    """Per product, as `features`, the direction in which it lies from the centre of all."""
+    axes = [f"axis_{number}" for number in range(dimensions)]
+    mass = F.sum("weight")
+    averages = [(F.sum(F.col(axis) * F.col("weight")) / mass).alias(axis) for axis in axes]
+    noise = [(F.xxhash64("word", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    products = cells.select("*", *noise).groupBy("asin").agg(*averages)
+    with repeated_join(cells, "asin") as by_product, repeated_join(cells, "word") as by_word:
+        for remaining in reversed(range(iterations)):
+            products = by_word(by_product(products).groupBy("word").agg(*averages))
+            products = products.groupBy("asin").agg(*averages)
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                products = materialize(products)
+    centre = products.agg(*(F.zeroifnull(F.avg(axis)).alias(axis) for axis in axes)).first()
+    offsets = products.select("asin", feature_vector(*(F.col(a) - centre[a] for a in axes)))
+    normalizer = Normalizer(inputCol="offset", outputCol="features")
+    return normalizer.transform(offsets.toDF("asin", "offset")).drop("offset")
+
+
+def _favoured_words(product_uses: DataFrame, products: DataFrame, all_reviews: Column) -> DataFrame:
+    """Per topic, the words that it uses more than the other topics' rate and chance explain."""
+    # One row per topic, so small enough to broadcast.
+    sizes = products.groupBy("topic").agg(F.sum("reviews").alias("reviews"))
+    counts = lookup_join(product_uses, products.drop("reviews"), ["asin"]).groupBy("topic", "word")
+    counts = counts.agg(F.sum("uses").alias("uses"))
+    uses, reviews = F.col("uses"), F.col("reviews")
+    everywhere = F.sum(uses).over(Window.partitionBy("word"))
+    expected = F.try_divide(reviews, all_reviews - reviews) * (everywhere - uses)
+    # Less three standard deviations, and less one, so that a review is no evidence for itself.
+    excess = uses - expected - 3 * F.sqrt(expected) - 1
+    part = (excess / uses * excess / everywhere).alias("part")
+    scored = counts.join(F.broadcast(sizes), "topic").select("*", excess.alias("excess"), part)
+    weight = (F.col("excess") * F.col("part")).alias("weight")
+    return materialize(scored.where("excess > 0").select("topic", "word", "part", weight))
+
+
+def _merged_clusters(clusters: DataFrame) -> Column:
+    """For a `cluster_id`, the first cluster with the same theme. Only the centres are fetched."""
+    axes = clusters.select("cluster_id", F.posexplode("direction")).groupBy("cluster_id", "pos")
+    centres = defaultdict(list)
+    for number, _, value in sorted(axes.sum("col").collect()):
+        centres[number].append(value)
+    themes = {number: number for number in centres}
+    for (a, here), (b, there) in combinations(centres.items(), 2):
+        if np.dot(here, there) > SAME_THEME * np.linalg.norm(here) * np.linalg.norm(there):
+            first, last = sorted([themes[a], themes[b]])
+            themes = {each: first if theme == last else theme for each, theme in themes.items()}
+    cluster_id = F.col("cluster_id")
+    return F.coalesce(*(F.when(cluster_id == a, theme) for a, theme in themes.items()), cluster_id)
+
+
+def _labelled(favoured: DataFrame, topics: int) -> DataFrame:
+    leading = top_k(favoured, LABEL_WORDS, best_first("weight", "word"), ["topic"]).groupBy("topic")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    labels = leading.agg(F.array_join(in_order, " ").alias("top_words"))
+    weights = favoured.groupBy("topic").agg(F.sum("weight").alias("total")).join(labels, "topic")
+    # A cluster whose words together do not speak for one review has no theme of its own.
+    themed = weights.where(F.col("total") >= 1)
+    numbered = F.broadcast(top_k(themed, topics, best_first("total", "top_words")))
+    labelled = favoured.join(numbered, "topic").withColumn("topic", F.col("rank"))
+    return materialize(labelled.select("word", "topic", "top_words", "part"))
