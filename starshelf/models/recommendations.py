@@ -1,5 +1,7 @@
 """Unread products for every reviewer, from what the reviewers of their products also reviewed."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +43,19 @@ def recommend_products(edges: DataFrame, k: int = 10, neighbours: int = 10) -> D
 def _first_unread_places(edges: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """Per reviewer, `rank`s in the popularity chart that include their first `k` unread ones.
 
-    What a reviewer has read is one bit mask per block of places. The first block nearly always has
-    enough gaps; a later one is needed only after a block that is almost fully read.
+    What a reviewer has read is one bit mask per block of places. The first blocks nearly always
+    have enough gaps; later ones are needed only after a block that is mostly read.
     """
-    if k > MASK_BITS:
-        raise ValueError(f"k must be at most {MASK_BITS}, not {k}")
+    span = math.ceil(2 * k / MASK_BITS)
     place = F.col("rank") - 1
     blocks = (
         lookup_join(edges, chart.select("asin", "rank"), ["asin"])
         .groupBy("reviewer_id", F.floor(place / MASK_BITS).alias("block"))
         .agg(F.bit_or(single_bit(place % MASK_BITS)).alias("read"))
     )
-    is_crowded = F.bit_count("read") > MASK_BITS - k
-    needed = F.array(F.lit(0), F.when(is_crowded, F.col("block") + 1).otherwise(0))
+    is_crowded = F.bit_count("read") > MASK_BITS - math.ceil(k / span)
+    onward = F.when(is_crowded, F.col("block") + 1).otherwise(0)
+    needed = F.concat(F.lit(list(range(span))), F.sequence(onward, onward + span - 1))
     searched = blocks.select("reviewer_id", F.explode(needed).alias("block")).distinct()
     searched = searched.join(blocks, ["reviewer_id", "block"], "left").fillna(0, ["read"])
     offsets = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))

@@ -7,14 +7,14 @@ There are no labels to learn from, so a score is a reason to look closer, and no
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.analyses.controversy import rating_bursts
 from starshelf.functions.dates import REPORT_YEARS, YearRange, utc_day
 from starshelf.functions.ratings import is_extreme, is_on_scale
 from starshelf.operators.joins import enrich, lookup_join
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, materialize_measured
 
 # How strongly each sign alone would point to a reviewer if all their reviews showed it.
 SIGN_WEIGHTS = {
@@ -26,8 +26,6 @@ SIGN_WEIGHTS = {
 }
 FLAG_SCORE = 0.5
 
-# Shorter texts recur by chance.
-MIN_COPY_LENGTH = 100
 BULK_REVIEWS_PER_DAY = 5
 CONTRARY_STARS = 2
 
@@ -36,15 +34,17 @@ def suspicious_reviewers(reviews: DataFrame, years: YearRange = REPORT_YEARS) ->
     """Every reviewer's share of reviews with each sign, a `score` from 0 to 1, and a flag.
 
     - burst: it is part of a sudden flood of one or five stars on a product.
-    - copied: its text was also posted by someone else or at another time.
+    - copied: its text was also posted by someone else or at another time. This counts as far as
+      chance does not explain it.
     - bulk: the reviewer wrote many others that day.
     - unverified_extreme: it gives one or five stars without a verified purchase.
     - contrary: its stars are far from the product's mean.
 
-    Repeated rows count once, and few reviews weigh less than many with the same shares.
+    A review counts once, however many rows and editions show it. Few reviews weigh less than many
+    with the same shares.
     """
-    signs = _review_signs(reviews, years).where(F.col("reviewer_id").isNotNull())
-    counted = [F.count_if(sign).alias(sign) for sign in SIGN_WEIGHTS if sign != "bulk"]
+    signs = _posting_signs(reviews, years).where(F.col("reviewer_id").isNotNull())
+    counted = [F.sum(sign).alias(sign) for sign in SIGN_WEIGHTS if sign != "bulk"]
     days = signs.groupBy("reviewer_id", "review_day").agg(F.count("*").alias("reviews"), *counted)
     is_bulk = F.col("review_day").isNotNull() & (F.col("reviews") >= BULK_REVIEWS_PER_DAY)
     reviewers = (
@@ -69,27 +69,62 @@ def without_suspicious(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     return lookup_join(reviews, flagged, ["reviewer_id"], "anti")
 
 
-def _review_signs(reviews: DataFrame, years: YearRange) -> DataFrame:
-    text = F.when(F.length("review_text") >= MIN_COPY_LENGTH, F.xxhash64(F.lower("review_text")))
-    facts = reviews.select(
-        "reviewer_id", "asin", "unix_review_time", "overall", "verified", text.alias("text")
-    )
-    facts = materialize(facts.distinct()).withColumn(
-        "review_day", utc_day(F.col("unix_review_time"), years)
-    )
+def _posting_signs(reviews: DataFrame, years: YearRange) -> DataFrame:
+    """One row per text that a reviewer posted at one time, with its signs from 0 to 1."""
+    text = F.when(F.trim("review_text") != "", F.xxhash64(F.lower("review_text"))).alias("text")
+    length = F.floor(2 * F.log2(F.length(F.lower("review_text")))).alias("length_class")
+    author = ["reviewer_id", "unix_review_time"]
+    facts = reviews.select(*author, "asin", "overall", "verified", text, length).distinct()
+    facts = materialize(facts).withColumn("review_day", utc_day(F.col("unix_review_time"), years))
+
     burst_key = ["asin", "overall", "review_day"]
     bursts = rating_bursts(facts.where(is_extreme() & F.col("review_day").isNotNull()))
     bursts = bursts.select(*burst_key, F.lit(True).alias("burst"))
-    # Editions of a book show one posting under several ids, which is no copy.
-    posting = F.xxhash64("reviewer_id", "unix_review_time")
-    per_text = facts.dropna(subset="text").groupBy("text")
-    copies = per_text.agg((F.min(posting) < F.max(posting)).alias("copied")).where("copied")
     means = facts.where(is_on_scale()).groupBy("asin").agg(F.avg("overall").alias("mean"))
+    signs = {
+        "burst": F.col("burst"),
+        "unverified_extreme": is_extreme() & ~F.col("verified"),
+        "contrary": is_on_scale() & (F.abs(F.col("overall") - F.col("mean")) >= CONTRARY_STARS),
+    }
+    # Without a text, nothing says that two products show the same review.
+    textless_product = F.when(F.col("text").isNull(), F.col("asin")).alias("product")
+    postings = materialize(
+        enrich(facts, (bursts, burst_key), (means, ["asin"]))
+        .groupBy(*author, "review_day", "text", "length_class", textless_product)
+        .agg(*(F.max(F.when(sign, 1.0).otherwise(0)).alias(name) for name, sign in signs.items()))
+    )
+    return _with_copied(postings)
+
+
+def _with_copied(postings: DataFrame) -> DataFrame:
+    """Weigh each repeated text by how unlikely the repeat is.
 
-    is_far_off = F.abs(F.col("overall") - F.col("mean")) >= CONTRARY_STARS
-    return enrich(facts, (bursts, burst_key), (copies, ["text"]), (means, ["asin"])).withColumns(
-        {
-            "unverified_extreme": is_extreme() & ~F.col("verified"),
-            "contrary": is_on_scale() & is_far_off,
-        }
+    It is unlikely if other texts of its length seldom recur, or if it piles up on one day far
+    beyond its rate on all other days. The latter also exposes a campaign with a common short text.
+    """
+    texts, count = postings.dropna(subset="text"), F.count("*")
+    per_text, total = materialize_measured(
+        texts.groupBy("text", "length_class").agg(count.alias("uses")), postings=F.sum("uses")
+    )
+    uses, today, everything = F.col("uses"), F.col("today"), F.lit(total["postings"])
+    # There are a few dozen length classes, and one row per day of the calendar.
+    per_length = per_text.groupBy("length_class").agg(
+        F.count_if(uses == 1).alias("unique"), F.sum(uses).alias("alike")
     )
+    per_day = texts.groupBy("review_day").agg(count.alias("day_postings"))
+    repeated = per_text.where(uses > 1).join(F.broadcast(per_length), "length_class")
+    by_length = (F.col("unique") / (F.col("alike") - uses + 1)) ** 4
+    repeated = materialize(repeated.select("text", "uses", by_length.alias("by_length")))
+
+    piles = texts.groupBy("text", "review_day").agg(count.alias("today")).where(today > 1)
+    piles = piles.join(F.broadcast(per_day), "review_day").join(repeated, "text")
+    expected = F.col("day_postings") * (uses - today + 1) / everything
+    by_day = 1 - everything * _poisson_tail(today - 1, expected)
+    piles = piles.select("text", "review_day", by_day.alias("by_day")).where("by_day > 0")
+    weighed = enrich(postings, (repeated, ["text"]), (piles, ["text", "review_day"]))
+    return weighed.withColumn("copied", F.greatest("by_length", "by_day", F.lit(0.0)))
+
+
+def _poisson_tail(count: Column, mean: Column) -> Column:
+    """Chernoff's bound on the chance of at least `count` events."""
+    return F.when(count > mean, F.exp(count - mean - count * F.log(count / mean))).otherwise(1.0)

@@ -26,11 +26,14 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 
 
 def predict_stars_from_text(reviews: DataFrame, test_year: int = REPORT_YEARS.last) -> DataFrame:
-    """Stars for the test year's reviews and all unrated ones, learned from earlier years."""
+    """Stars for the test year's reviews and all unrated ones, learned from earlier years.
+
+    Reviews without a text, or without a time in the report's years, are left out.
+    """
     seconds = F.col("unix_review_time")
     is_earlier = YearRange(REPORT_YEARS.first, test_year - 1).covers(seconds)
     is_asked = YearRange(test_year, test_year).covers(seconds) | F.col("overall").isNull()
-    texts = reviews.where(F.col("review_text").isNotNull())
+    texts = reviews.where(F.col("review_text").isNotNull() & REPORT_YEARS.covers(seconds))
     rated = texts.where(is_earlier & is_on_scale()).select("overall", "review_text")
     # Fitting reads the examples several times, and turning texts into features is the costly part.
     examples = materialize(with_text_features(across_all_cores(rated)).drop("review_text"))

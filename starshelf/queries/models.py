@@ -6,7 +6,15 @@ from starshelf.analyses.leaderboards import top_rated_products
 from starshelf.analyses.totals import product_totals, with_link
 from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.graph.edges import review_edges
-from starshelf.models import products, ratings, recommendations, suspicion, text_stars, topics
+from starshelf.models import (
+    helpfulness,
+    products,
+    ratings,
+    recommendations,
+    suspicion,
+    text_stars,
+    topics,
+)
 from starshelf.operators.periods import with_day
 from starshelf.sources.tables import read_reviews
 
@@ -54,6 +62,11 @@ def predict_stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_stars.predict_stars_from_text(read_reviews(spark, data_dir))
 
 
+def predict_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that readers vote each of the last year's reviews helpful, and if they did."""
+    return helpfulness.predict_helpful_reviews(read_reviews(spark, data_dir))
+
+
 def predict_controversy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, from its first five reviews, that a newer product turns out controversial."""
     return products.predict_controversy(read_reviews(spark, data_dir))

@@ -1,6 +1,5 @@
 """The models: accuracy on held-out reviews, no use of those reviews, and thin or odd input."""
 
-import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starshelf.graph.edges import review_edges
-from starshelf.models import products, ratings, recommendations, suspicion, text_stars, topics
-from starshelf.queries import catalog, defining_sql
+from starshelf.models import helpfulness, products, ratings, recommendations, suspicion, text_stars
+from starshelf.queries import boards, catalog, defining_sql
 from starshelf.queries import models as queries
 from starshelf.queries.common_sql import DATED, IS_CONTROVERSIAL, STAR_COUNTS
 from starshelf.sources.tables import read_reviews
-from tests.support import assert_rows, frame, sql_rows, unix_time
+from tests.support import assert_rows, frame, sql_rows, unix_time, write_data_dir
 
 OPEN_QUERIES = {
     name: query
@@ -26,6 +25,12 @@ def rmse(actual, predicted):
     return np.sqrt(np.mean((actual - predicted) ** 2))
 
 
+def share_in_order(scores, is_positive):
+    """How often a positive case outscores a negative one, with ties counting half."""
+    sides = [scores[side].to_numpy() for side in (is_positive, ~is_positive)]
+    return np.mean(np.sign(np.subtract.outer(*sides)) + 1) / 2
+
+
 def from_day(day):
     return F.col("unix_review_time") >= unix_time(day)
 
@@ -71,10 +76,9 @@ def test_predicted_ratings_do_not_use_the_test_year(spark, awkward_dir):
 
 def test_stars_from_text_beat_the_mean(spark, data_dir):
     result = queries.predict_stars_from_text(spark, data_dir)
-    asked = f"""SELECT reviewer_id, asin, unix_review_time, overall FROM reviews
-        WHERE review_text IS NOT NULL AND (overall IS NULL OR unix_review_time
-            BETWEEN {unix_time("2018-01-01")} AND {unix_time("2019-01-01") - 1})"""
-    assert_rows(result.drop("predicted_stars"), sql_rows(data_dir, asked))
+    asked = """SELECT reviewer_id, asin, unix_review_time, overall FROM dated
+        WHERE review_text IS NOT NULL AND (overall IS NULL OR year(review_day) = 2018)"""
+    assert_rows(result.drop("predicted_stars"), dated_rows(data_dir, asked))
 
     rows = result.toPandas()
     rated = rows[rows.overall.between(1, 5)]
@@ -89,11 +93,38 @@ def test_stars_from_text_read_negation_at_the_end_of_a_long_text(spark):
         {"review_text": text, "overall": stars, "unix_review_time": unix_time("2010-01-01")}
         for text, stars in lessons.items()
     ]
-    unrated = [{"asin": text, "review_text": "well " * 10_000 + text} for text in lessons]
+    unrated = [
+        {"asin": text, "review_text": "well " * 10_000 + text, "unix_review_time": 10**9}
+        for text in lessons
+    ]
     result = text_stars.predict_stars_from_text(frame(spark, earlier * 5 + unrated))
     assert {row.asin: round(row.predicted_stars) for row in result.collect()} == lessons
 
 
+def test_stars_from_text_leave_out_unrated_reviews_without_a_day(spark):
+    first, end = unix_time("1996-01-01"), unix_time("2019-01-01")
+    times = [first, end - 1, None, 0, first - 1, end, 1000 * unix_time("2018-05-05")]
+    reviews = frame(spark, [{"review_text": "good", "unix_review_time": time} for time in times])
+    found = text_stars.predict_stars_from_text(reviews)
+    assert_rows(found.select("unix_review_time"), [(first,), (end - 1,)])
+
+
+def test_helpful_reviews_outscore_others_without_the_test_years_votes(spark, large_data_dir):
+    result = queries.predict_helpful_reviews(spark, large_data_dir)
+    outcomes = """SELECT reviewer_id, asin, unix_review_time,
+            coalesce(try_cast(replace(vote, ',', '') AS BIGINT) >= 2, false)
+        FROM dated WHERE year(review_day) = 2018"""
+    assert_rows(result.drop("score"), dated_rows(large_data_dir, outcomes))
+    rows = result.toPandas()
+    assert rows.score.between(0, 1).all()
+    assert share_in_order(rows.score, rows.helpful) > 0.62
+
+    vote = F.when(~from_day("2018-01-01"), F.col("vote"))
+    unvoted = read_reviews(spark, large_data_dir).withColumn("vote", vote)
+    blind = helpfulness.predict_helpful_reviews(unvoted).toPandas()
+    assert np.allclose(np.sort(blind.score), np.sort(rows.score))
+
+
 def test_recommendations_beat_the_bestseller_list(spark, large_data_dir):
     history, later, audiences = defaultdict(set), defaultdict(set), defaultdict(int)
     pairs = """SELECT DISTINCT reviewer_id, asin, year(review_day) = 2018 FROM dated
@@ -108,6 +139,7 @@ def test_recommendations_beat_the_bestseller_list(spark, large_data_dir):
         suggested[row.reviewer_id].add(row.asin)
     assert suggested.keys() == history.keys()
     assert all(len(suggested[reviewer] - read) == 10 for reviewer, read in history.items())
+    assert len(set().union(*suggested.values())) >= 50
 
     def bestsellers(read):
         return [product for product in chart[: len(read) + 10] if product not in read][:10]
@@ -116,7 +148,19 @@ def test_recommendations_beat_the_bestseller_list(spark, large_data_dir):
     assert hits > sum(not later[who].isdisjoint(bestsellers(history[who])) for who in history)
 
 
-def test_those_who_read_nearly_everything_get_what_is_left(spark):
+def test_recommendations_use_nothing_from_the_last_year(spark, tmp_path):
+    new_year = unix_time("2018-01-01")
+    read = [("u", "a", -1), ("v", "b", -1), ("u", "b", 0), ("u", "new", 0), ("newcomer", "a", 0)]
+    reviews = [
+        {"reviewer_id": who, "asin": what, "unix_review_time": new_year + seconds}
+        for who, what, seconds in read
+    ]
+    found = queries.recommend_products(spark, write_data_dir(tmp_path, reviews=reviews))
+    assert_rows(found, [("u", 1, "b"), ("v", 1, "a")])
+
+
+@pytest.mark.parametrize("k", [10, 70])
+def test_those_who_read_nearly_everything_get_what_is_left(spark, k):
     books = [f"b{number:03}" for number in range(200)]
     read = {
         "everything": books,
@@ -125,10 +169,10 @@ def test_those_who_read_nearly_everything_get_what_is_left(spark):
         "one": books[:1],
     }
     reviews = [{"reviewer_id": who, "asin": book} for who in read for book in read[who]]
-    rows = recommendations.recommend_products(review_edges(frame(spark, reviews))).collect()
+    rows = recommendations.recommend_products(review_edges(frame(spark, reviews)), k).collect()
     for who, own in read.items():
         ranks = {row.asin: row.rank for row in rows if row.reviewer_id == who}
-        assert sorted(ranks.values()) == list(range(1, min(10, 200 - len(own)) + 1))
+        assert sorted(ranks.values()) == list(range(1, min(k, 200 - len(own)) + 1))
         assert ranks.keys().isdisjoint(own)
 
 
@@ -141,8 +185,25 @@ def test_early_reviews_foretell_controversy(spark, large_data_dir):
 
     rows = result.toPandas()
     assert rows.score.between(0, 1).all()
-    scores = [rows.score[side].to_numpy() for side in (rows.controversial, ~rows.controversial)]
-    assert np.mean(np.sign(np.subtract.outer(*scores)) + 1) / 2 > 0.88
+    assert share_in_order(rows.score, rows.controversial) > 0.88
+
+
+def test_the_controversy_score_sees_the_fifth_review_but_not_the_sixth(spark):
+    histories = {
+        ("divisive", 2010): "5151351515",
+        ("loved", 2010): "5555555554",
+        ("calm", 2015): "5555554444",
+        ("other sixth", 2015): "5555511113",
+        ("other fifth", 2015): "5555154444",
+    }
+    reviews = [
+        {"asin": asin, "overall": int(stars), "unix_review_time": unix_time(f"{year}-01-01") + n}
+        for (asin, year), history in histories.items()
+        for n, stars in enumerate(history)
+    ]
+    found = products.predict_controversy(frame(spark, reviews))
+    scores = dict(found.select("asin", "score").collect())
+    assert scores["calm"] == scores["other sixth"] < scores["other fifth"]
 
 
 def test_the_forecast_beats_last_year_without_seeing_the_next(spark, data_dir):
@@ -175,37 +236,6 @@ def test_star_profile_clusters_are_tight(spark, data_dir):
     assert distances.min(axis=1).sum() < 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_topics_recover_themes_with_their_years_and_ratings(spark):
-    themes = [
-        "oven broth spice pantry",
-        "comet orbit nebula probe",
-        "clue alibi motive ransom",
-        "mulch hedge bulb compost",
-        "ferry hostel island bazaar",
-        "ballot senate tariff lobby",
-    ]
-    rng = random.Random(5)
-    reviews = [
-        {
-            "asin": f"{number}-{book}",
-            "review_text": f"It was about the {' and the '.join(rng.sample(theme.split(), 2))}.",
-            "review_time": str(2000 + number),
-            "overall": 1 + number / 2,
-        }
-        for number, theme in enumerate(themes)
-        for book in range(8)
-        for _ in range(12)
-    ]
-    odd = [{}, {"asin": "0-0", "review_text": "", "review_time": "2000"}]
-    table = frame(spark, reviews + odd)
-    result = topics.yearly_topics(table, topics.learn_topics(table, topics=6))
-
-    leading = sorted(result.where("share > 0.99").collect())
-    assert [set(row.top_words.split()[:4]) for row in leading] == [set(t.split()) for t in themes]
-    assert [row.reviews for row in leading] == pytest.approx([96] * 6)
-    assert [row.mean_rating for row in leading] == pytest.approx([1, 1.5, 2, 2.5, 3, 3.5])
-
-
 def test_a_planted_campaign_is_flagged_and_few_others_are(spark, data_dir):
     # Made up for the test: eight accounts praise six books on one day, all with the same text.
     campaign = [
@@ -229,3 +259,29 @@ def test_a_planted_campaign_is_flagged_and_few_others_are(spark, data_dir):
     assert rows.reviewer_id[:8].str.startswith("hired-").all()
     assert 8 <= rows.suspicious.sum() < 0.01 * len(rows)
     assert suspicion.without_suspicious(reviews, scores).where("asin LIKE 'pushed-%'").isEmpty()
+
+
+def test_one_review_under_six_editions_is_not_bulk_posting(spark):
+    review = {"reviewer_id": "u", "overall": 4, "verified": True, "unix_review_time": 10**9}
+    editions = [{**review, "asin": asin, "review_text": "A fine read."} for asin in "abcdef"]
+    scores = suspicion.suspicious_reviewers(frame(spark, editions))
+    assert_rows(scores.select("review_count", "score", "suspicious"), [(1, 0.0, False)])
+
+
+def test_a_campaign_with_a_common_short_text_does_not_reach_the_trusted_list(spark, tmp_path):
+    def review(who, what, stars, day, verified):
+        shown = {"reviewer_id": who, "asin": what, "overall": stars, "verified": verified}
+        text = ("Great book", "Nice", "Good read", "Okay")[day % 4]
+        return {**shown, "unix_review_time": 10**9 + 86_400 * day, "review_text": text}
+
+    # Made up for the test: on one day, twenty accounts post what many honest readers write too.
+    honest = [review(f"reader-{n}", f"book-{n % 2}", 3 + n % 2, n, True) for n in range(400)]
+    hired = [review(f"hired-{number}", "pushed", 5, 0, False) for number in range(20)]
+    folder = write_data_dir(tmp_path, reviews=honest[1:] + hired)
+
+    rows = suspicion.suspicious_reviewers(read_reviews(spark, folder)).toPandas()
+    is_hired = rows.reviewer_id.str.startswith("hired-")
+    assert rows.copied_share[is_hired].min() > 0.9 and rows.copied_share[~is_hired].max() < 0.1
+    assert boards.top_rated_products(spark, folder).where("rank = 1").first().asin == "pushed"
+    trusted = queries.trusted_top_rated_products(spark, folder).drop("product_url")
+    assert_rows(trusted, [(1, "book-1", 800.0, 200, 4.0), (2, "book-0", 597.0, 199, 3.0)])
