@@ -7,7 +7,8 @@ from starshelf.plans import backfill, export, layouts, report, validation
 from starshelf.plans.incremental import CurrentReviews, YearlyProductTotals
 from starshelf.queries import boards
 from starshelf.queries.common_sql import PARSED_LINES, STAR_COUNTS, yearly
-from starshelf.sources.json_lines import read_dump, unpack_dump
+from starshelf.sources.inference import scalar_values
+from starshelf.sources.json_lines import load_undeclared, read_dump, unpack_dump
 from starshelf.sources.schema_discovery import discover_schema
 from starshelf.sources.scratch import scratch_path
 from starshelf.sources.tables import read_feed, read_lines, read_reviews
@@ -120,6 +121,48 @@ INFER_REVIEW_SCHEMA_SQL = f"""
     FROM typed JOIN declared USING (field) GROUP BY ALL"""
 
 
+def load_undeclared_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the slim table that the raw dump gives when no schema is declared."""
+    table = load_undeclared(read_lines(spark, data_dir), scratch_path(spark, "undeclared"))
+    return scalar_values(table)
+
+
+LOAD_UNDECLARED_DUMP_SQL = f"""
+    WITH RECURSIVE {PARSED_LINES},
+    nodes AS (
+        SELECT line_id, NULL::VARCHAR AS field, '' AS path, '' AS spelling, doc AS value
+        FROM documents
+        UNION ALL
+        SELECT line_id, concat_ws('.', field, lower(member.key)),
+            parent.path || '.' || if(json_type(parent.value) = 'ARRAY', '', lower(member.key)),
+            member.key, member.value
+        FROM (FROM nodes WHERE json_type(value) IN ('OBJECT', 'ARRAY')) AS parent,
+            json_each(parent.value) AS member
+        WHERE field IS NOT NULL
+            OR lower(member.key) NOT IN ('style', 'reviewtext', 'summary', 'verified')),
+    containers AS (
+        SELECT path FROM nodes WHERE json_type(value) <> 'NULL' GROUP BY path
+        HAVING list(DISTINCT json_type(value)) IN (['OBJECT'], ['ARRAY'])),
+    scalars AS (
+        SELECT line_id, field, spelling,
+            -- DuckDB respells a number like 4e0, so it is looked up in the line.
+            if(json_type(value) = 'DOUBLE',
+                regexp_extract(doc, regexp_escape(spelling) || '": *([-+.eE0-9]+)', 1),
+                value ->> '$') AS written,
+            CASE WHEN bool_and(json_type(value) LIKE '%BIGINT') OVER same THEN 'bigint'
+                WHEN bool_and(json_type(value) SIMILAR TO 'U?BIGINT|DOUBLE') OVER same THEN 'double'
+                WHEN bool_and(json_type(value) = 'BOOLEAN') OVER same THEN 'boolean'
+                ELSE 'string' END AS stored_type
+        FROM nodes JOIN documents USING (line_id)
+        WHERE json_type(value) <> 'NULL' AND path NOT IN (FROM containers)
+            AND regexp_replace(path, '[.][^.]*$', '') IN (FROM containers)
+        WINDOW same AS (PARTITION BY path))
+    SELECT line_id, field, stored_type,
+        if(stored_type IN ('bigint', 'double'), written::DOUBLE, NULL) AS number_value,
+        if(stored_type IN ('bigint', 'double'), NULL, written) AS text_value
+    FROM scalars QUALIFY row_number() OVER (PARTITION BY line_id, field ORDER BY spelling) = 1"""
+
+
 def export_top_reviewers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active reviewers of the raw dump, as exported to a JSON Lines file."""
     reviews = read_dump(spark, _unpacked_dump(spark, data_dir), ["reviewer_id"])

@@ -2,6 +2,8 @@
 
 import gzip
 
+from starshelf.session import default_settings
+from starshelf.sources.inference import scalar_values
 from starshelf.sources.json_lines import read_dump, read_dump_lines
 from starshelf.sources.schema_discovery import discover_schema
 from starshelf.sources.tables import LINE_SCHEMA, REVIEW_SCHEMA
@@ -45,6 +47,39 @@ def test_compressed_files_are_read_and_every_line_has_its_own_id(spark, tmp_path
     assert len({line.line_id for line in lines}) == 3
 
 
+def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    for name, numbers in (("a", range(1, 901)), ("b", range(901, 1001))):
+        (tmp_path / f"{name}.json").write_text("".join(f"{number}\n" for number in numbers))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = read_dump_lines(spark, str(tmp_path)).select("line_id", "raw_line")
+        assert_rows(lines, [(number, str(number)) for number in range(1, 1001)])
+
+
+def test_undeclared_fields_are_kept_on_request(spark, tmp_path):
+    lines = [
+        '{"ID": 1, "n": 1, "mixed": 4.50, "line_id": true, "from": {"App": "x"}, "UP": null}',
+        '{"id": "b", "n": 2.5, "mixed": "five", "FROM": {"app": "y", "v": [[1], [2, null]]}}',
+        '{"cut": ',
+        '{"up": [{"k": 1}, null, {"K": 2}], "empty": {}}',
+    ]
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    table = read_dump(spark, str(tmp_path), columns=None)
+    assert dict(table.dtypes)["from"] == "struct<app:string,v:array<array<bigint>>>"
+    texts = [(1, "id", "1"), (1, "mixed", "4.50"), (1, "from.app", "x"), (2, "id", "b")]
+    texts += [(2, "mixed", "five"), (2, "from.app", "y")]
+    whole = [(2, "from.v.0.0", 1.0), (2, "from.v.1.0", 2.0), (4, "up.0.k", 1.0), (4, "up.2.k", 2.0)]
+    assert_rows(
+        scalar_values(table),
+        [
+            *((line, field, "string", None, text) for line, field, text in texts),
+            *((line, field, "bigint", number, None) for line, field, number in whole),
+            (1, "n", "double", 1.0, None),
+            (2, "n", "double", 2.5, None),
+            (1, "line_id", "boolean", None, "true"),
+        ],
+    )
+
+
 def test_one_compressed_file_is_parsed_on_all_cores(spark, tmp_path):
     (tmp_path / "dump.json.gz").write_bytes(gzip.compress(b'{"asin": "1"}\n' * 100))
     reviews = read_dump(spark, str(tmp_path), ["asin"])
