@@ -10,6 +10,11 @@ from starshelf.operators.periods import with_day, with_year
 from starshelf.sources.scratch import materialize
 
 
+def reviews_by(reviews: DataFrame, reviewer_id: str) -> DataFrame:
+    """The reviews with exactly this reviewer id, repeats included."""
+    return reviews.where(F.col("reviewer_id") == reviewer_id)
+
+
 def attributed_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that name both a reviewer and a product."""
     return reviews.where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull())

@@ -1,12 +1,12 @@
 """How reviewing changed over the years and months."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.analyses.leaderboards import POOL_PLACES, most_reviewed_products
 from starshelf.analyses.totals import product_totals
 from starshelf.functions.dates import REPORT_YEARS, YearRange, named_years, utc_day
-from starshelf.functions.ratings import WHOLE_STARS, has_stars
+from starshelf.functions.ratings import WHOLE_STARS, has_stars, is_on_scale
 from starshelf.operators.periods import every_month, every_year, with_month, with_year
 from starshelf.operators.ranking import count_levels, shared_rank
 
@@ -61,6 +61,48 @@ def monthly_review_trend(reviews: DataFrame, years: YearRange = REPORT_YEARS) ->
     )
 
 
+def rating_change_breakdown(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
+    """Each year's change in the mean rating, as the sum of four effects.
+
+    Going from last year's mean to this year's, products leave, the continuing ones are rated
+    differently, attention shifts among them, and new ones arrive. Without a continuing product the
+    effects are null.
+    """
+    rated = with_year(reviews.where(F.col("asin").isNotNull() & is_on_scale()), years)
+    per_product = rated.groupBy("year", "asin")
+    totals = per_product.agg(F.count("*").alias("n"), F.avg("overall").alias("mean"))
+    # A product's year also serves as the year before of the next.
+    both = totals.withColumn("earlier", F.explode(F.lit([False, True])))
+    figures, earlier = F.struct("n", "mean"), F.col("earlier")
+    pairs = both.groupBy((F.col("year") + earlier.cast("int")).alias("year"), "asin").agg(
+        *(
+            F.max(F.when(side, figures[name])).alias(f"{name}_{suffix}")
+            for side, suffix in ((earlier, "before"), (~earlier, "now"))
+            for name in ("n", "mean")
+        )
+    )
+
+    continues = F.col("n_before").isNotNull() & F.col("n_now").isNotNull()
+
+    def mean(opinion: str, attention: str, among: Column) -> Column:
+        weight = F.when(among, F.col(f"n_{attention}"))
+        return F.sum(weight * F.col(f"mean_{opinion}")) / F.sum(weight)
+
+    previous, current = mean("before", "before", F.lit(True)), mean("now", "now", F.lit(True))
+    stayed, shifted = mean("before", "before", continues), mean("now", "now", continues)
+    rerated = mean("now", "before", continues)
+    breakdown = pairs.groupBy("year").agg(
+        current.alias("mean_rating"),
+        previous.alias("previous_rating"),
+        F.count_if(continues).alias("continuing_products"),
+        (stayed - previous).alias("leaving_effect"),
+        (rerated - stayed).alias("opinion_effect"),
+        (shifted - rerated).alias("attention_effect"),
+        (current - shifted).alias("arriving_effect"),
+    )
+    return breakdown.dropna(subset=["mean_rating", "previous_rating"])
+
+
 def _yearly_product_counts(reviews: DataFrame, years: YearRange) -> DataFrame:
     dated = with_year(reviews.where(F.col("asin").isNotNull()), years)
     return dated.groupBy("year", "asin").agg(F.count("*").alias("review_count"))

@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from starshelf import queries
+from starshelf.analyses.reviewers import reviews_by
 from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.plans import backfill, export, layouts, report, validation
 from starshelf.plans.incremental import CurrentReviews, YearlyProductTotals
 from starshelf.session import build_session
-from starshelf.sources.json_lines import read_dump, read_dump_lines
+from starshelf.sources.json_lines import load_undeclared, read_dump, read_dump_lines
 from starshelf.sources.schema_discovery import discover_schema
 from starshelf.streaming import boards, ingest, monitors, sessions
 
@@ -68,6 +69,16 @@ def _load(args: argparse.Namespace) -> None:
     statuses.groupBy("status").count().orderBy("status").show()
 
 
+def _load_undeclared(args: argparse.Namespace) -> None:
+    """Load every field of a dump but the bulky ones into a new table, with inferred types."""
+    load_undeclared(read_dump_lines(build_session(), args.dump), args.table_dir).printSchema()
+
+
+def _reviewer(args: argparse.Namespace) -> None:
+    """Look up all reviews by one reviewer."""
+    _deliver(reviews_by(_table(args.reviews), args.reviewer_id), args)
+
+
 def _by_year(args: argparse.Namespace) -> None:
     """Store a table of reviews in one folder per year."""
     layouts.store_by_year(_table(args.reviews), args.table_dir, _years(args))
@@ -92,6 +103,8 @@ def _merge(args: argparse.Namespace) -> None:
     if not job.table.exists():
         job.load_archive(_table(args.archive))
     job.merge(_table(args.deliveries), args.batch_id)
+    for folder in job.table.superseded_folders():
+        print("no longer needed:", folder)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -173,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "dump", "output_dir", "--places")
     add("schema", _schema, "dump", *output, "--rows")
     add("load", _load, "dump", "output_dir", *years)
+    add("load-undeclared", _load_undeclared, "dump", "table_dir")
+    add("reviewer", _reviewer, "reviews", "reviewer_id", *output, "--rows")
     add("by-year", _by_year, "reviews", "table_dir", *years)
     add("by-stars", _by_stars, "reviews", "table_dir")
     add("backfill", _backfill, "reviews", "report_dir", *years)

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.analyses import leaderboards
+from starshelf.analyses.reviewers import reviews_by
 from starshelf.analyses.totals import product_stats, product_totals, reviewer_totals, with_link
 from starshelf.functions import ratings
 from starshelf.operators import ranking
 from starshelf.operators.periods import with_year
 from starshelf.plans.layouts import cached_slim_reviews
 from starshelf.plans.report import REPORT_COLUMNS
-from starshelf.queries.boards import TOP_REVIEWERS_REVIEWS_SQL
 from starshelf.queries.common_sql import PRODUCT_URL, STAR_COUNTS, yearly
-from starshelf.sources.tables import read_reviews
+from starshelf.sources.tables import read_reviews, slim
+
+# The reviewer who is looked up unless the caller names another.
+EXAMPLE_REVIEWER = "R1BE6K8IJ6DZAD"
 
 _REVIEWS = "SELECT reviewer_id, reviewer_name, asin, overall, review_time FROM reviews"
 
@@ -57,14 +60,24 @@ def filter_other_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 FILTER_OTHER_RATINGS_SQL = f"{_REVIEWS} WHERE overall <> 5 AND overall <> 1"
 
 
-def filter_by_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews by the most active reviewer."""
-    reviews = read_reviews(spark, data_dir).select(*REPORT_COLUMNS)
-    return leaderboards.top_reviewers_reviews(reviews, reviewer_totals(reviews), k=1).drop("rank")
+def named_reviewer_reviews(
+    spark: SparkSession, data_dir: str, reviewer_id: str = EXAMPLE_REVIEWER
+) -> DataFrame:
+    """The slim reviews by one reviewer; the scan itself skips those of all others."""
+    return slim(reviews_by(read_reviews(spark, data_dir), reviewer_id))
+
+
+NAMED_REVIEWER_REVIEWS_SQL = f"{CACHED_REVIEWS_SQL} WHERE reviewer_id = '{EXAMPLE_REVIEWER}'"
+
+
+def filter_by_reviewer(
+    spark: SparkSession, data_dir: str, reviewer_id: str = EXAMPLE_REVIEWER
+) -> DataFrame:
+    """The reviews by one reviewer, with only the columns that the report reads."""
+    return named_reviewer_reviews(spark, data_dir, reviewer_id).select(*REPORT_COLUMNS)
 
 
-FILTER_BY_REVIEWER_SQL = f"""
-    SELECT * EXCLUDE (rank) FROM ({TOP_REVIEWERS_REVIEWS_SQL}) WHERE rank = 1"""
+FILTER_BY_REVIEWER_SQL = f"{_REVIEWS} WHERE reviewer_id = '{EXAMPLE_REVIEWER}'"
 
 
 def count_by_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:

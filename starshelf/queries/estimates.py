@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.analyses import estimates
+from starshelf.analyses import estimates, stability
 from starshelf.sources.scratch import scratch_table
 from starshelf.sources.tables import read_reviews
 
@@ -31,3 +31,8 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, about how many reviews a typical and a very active reviewer or product has."""
     return estimates.activity_quantiles(read_reviews(spark, data_dir))
+
+
+def leaderboard_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's chance of a top-ten place on each board when the reviews are resampled."""
+    return stability.leaderboard_stability(read_reviews(spark, data_dir))

@@ -91,6 +91,31 @@ REVIEW_SUMMARY_CUBE_SQL = f"""
     FROM cells GROUP BY CUBE (year, format, verified) HAVING count(*) > 0"""
 
 
+def rating_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each year's mean rating moved: opinion, attention, arriving and leaving products."""
+    return trends.rating_change_breakdown(read_reviews(spark, data_dir))
+
+
+RATING_CHANGE_BREAKDOWN_SQL = f"""
+    WITH {yearly()},
+    rated AS (FROM yearly WHERE asin IS NOT NULL AND overall BETWEEN 1 AND 5),
+    means AS (SELECT year, avg(overall) AS mean FROM rated GROUP BY ALL),
+    products AS (SELECT year, asin, count(*) AS n, avg(overall) AS mean FROM rated GROUP BY ALL),
+    continuing AS (
+        SELECT later.year, count(*) AS n, weighted_avg(earlier.mean, earlier.n) AS stayed,
+            weighted_avg(later.mean, earlier.n) AS rerated,
+            weighted_avg(later.mean, later.n) AS shifted
+        FROM products AS later
+        JOIN products AS earlier ON earlier.asin = later.asin AND earlier.year = later.year - 1
+        GROUP BY ALL)
+    SELECT later.year, later.mean AS mean_rating, earlier.mean AS previous_rating,
+        coalesce(n, 0) AS continuing_products, stayed - earlier.mean AS leaving_effect,
+        rerated - stayed AS opinion_effect, shifted - rerated AS attention_effect,
+        later.mean - shifted AS arriving_effect
+    FROM means AS later JOIN means AS earlier ON earlier.year = later.year - 1
+    LEFT JOIN continuing ON continuing.year = later.year"""
+
+
 def yearly_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's place by reviews in each year, and how far it rose or fell."""
     return trends.yearly_rank_changes(read_reviews(spark, data_dir))

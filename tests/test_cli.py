@@ -47,6 +47,14 @@ def test_a_loaded_dump_feeds_the_other_jobs(spark, dump, tmp_path):
     assert backfill.read_yearly_report(spark, f"{tmp_path}/backfill").count() == 23 + 4
 
 
+def test_an_undeclared_load_and_a_reviewer_lookup(spark, dump, awkward_dir, tmp_path, capsys):
+    main(["load-undeclared", dump, f"{tmp_path}/table"])
+    stored = spark.read.parquet(f"{tmp_path}/table").select("line_id", "reviewerid", "overall")
+    assert_rows(stored, [(1, "u1", 5), (2, "u1", 5), (3, None, None)])
+    main(["reviewer", f"{awkward_dir}/reviews.parquet", "alone"])
+    assert capsys.readouterr().out.count("alone") == 2
+
+
 def test_query_writes_its_result(spark, awkward_dir, tmp_path):
     main(["query", "top_reviewers", awkward_dir, "--output", f"{tmp_path}/out", "--format", "orc"])
     assert_matches_sql(spark.read.orc(f"{tmp_path}/out"), awkward_dir, boards.TOP_REVIEWERS_SQL)

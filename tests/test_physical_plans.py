@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starshelf.plans import layouts, validation
-from starshelf.queries import boards, products
+from starshelf.queries import basics, boards, products
 from starshelf.sources.tables import read_lines, read_reviews
 from tests.support import physical_plan
 
@@ -37,6 +37,12 @@ def test_the_star_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(overall,1.0)" in plan
 
 
+@pytest.mark.parametrize("query", [basics.filter_by_reviewer, basics.named_reviewer_reviews])
+def test_a_reviewer_id_reaches_the_scan(spark, data_dir, query):
+    plan = physical_plan(query(spark, data_dir, "someone"))
+    assert "EqualTo(reviewer_id,someone)" in plan and "Exchange" not in plan
+
+
 def test_a_year_is_cut_to_its_pools_before_it_goes_to_one_task(spark, data_dir):
     plan = physical_plan(boards.yearly_top_rated_products(spark, data_dir))
     assert len(re.findall(r"WindowGroupLimit .*, 100, Partial", plan)) == 2
