@@ -1,14 +1,14 @@
 """Remove boilerplate: lines such as menus, notices and signatures that many documents share.
 
-Only 128-bit hashes of the lines are counted and joined. The texts move at most once, to meet the
-positions that they lose.
+Only 128-bit hashes of the lines are counted and joined. A text moves only if it loses lines, to
+meet their positions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.expressions import WHITE_SPACE, ascii_lower, bind, whole_text
-from starshelf.operators.joins import id_join, lookup_join
+from starshelf.operators.joins import lookup_join, sieved_join
 from starshelf.sources.scratch import scratch_table
 
 _HASH = ["hash_high", "hash_low"]
@@ -43,7 +43,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -
 
     dropped = F.col("dropped")
     remaining = bind(lines, lambda all_lines: _join_others(all_lines, dropped))
-    marked = id_join(docs.drop("dropped", "n_lines"), losses, ["doc_id"], "left")
+    marked = sieved_join(docs.drop("dropped", "n_lines"), losses, "doc_id", "left")
     return (
         marked.withColumn("n_lines", F.size(lines).cast("long"))
         .withColumn("text", F.when(dropped.isNull(), F.col("text")).otherwise(remaining))

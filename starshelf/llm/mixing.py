@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.expressions import WORD, whole_text
-from starshelf.operators.joins import id_join, lookup_join
+from starshelf.operators.joins import lookup_join, sieved_join
 from starshelf.operators.ranking import rank_all, running_total
 from starshelf.sources.scratch import materialize, materialize_measured
 
@@ -94,12 +94,14 @@ def plan_mix(
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as the plan has `copies` for its `doc_id`.
 
-    Repeated rows each get the most copies that any of them has. Rows that the plan does not know,
-    such as those without `doc_id`, are not part of the mix.
+    The plan must be that of these documents; those that it takes once are not even shuffled.
+    Repeated rows each get the most copies that any of them has. Rows without `doc_id` are not part
+    of the mix.
     """
-    copies = plan.where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = id_join(docs.select("doc_id", F.struct("*").alias("row")), copies, ["doc_id"])
-    return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    changed = plan.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies != 1")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).dropna(subset="doc_id")
+    copies = F.array_repeat("row", F.coalesce("copies", F.lit(1)))
+    return sieved_join(rows, changed, "doc_id", "left").select(F.inline(copies))
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starshelf.llm import trigrams
 from starshelf.llm.expressions import whole_text
-from starshelf.operators.joins import id_join
+from starshelf.operators.joins import sieved_join
 
 
 @dataclass(frozen=True)
@@ -94,12 +94,10 @@ def _with_candidates(
         wanted = set().union(*(query.trigrams() for query in queries.values()))
         index = trigrams.trigram_index(texts, wanted)
 
-    doc_id = F.col("doc_id")
     for number, rule in enumerate(queries):
-        may_match[rule] = doc_id.isNull() | trigrams.is_member(doc_id, F.col("candidates")[number])
-    answers = trigrams.search(index, list(queries.values()))
-    in_blocks = texts.withColumn("block", trigrams.block_of(doc_id))
-    return id_join(in_blocks, answers, ["block"], "left"), may_match
+        may_match[rule] = F.col("doc_id").isNull() | F.array_contains("meets", number)
+    candidates = trigrams.search(index, list(queries.values()))
+    return sieved_join(texts, candidates, "doc_id", "left"), may_match
 
 
 def _matches(rule: Rule, may_match: Column) -> Column:

@@ -16,7 +16,7 @@ from re import _parser as regex_syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.bits import MASK_BITS, single_bit
+from starshelf.functions.bits import MASK_BITS, block_of, own_bit
 from starshelf.llm.expressions import any_literal, whole_text
 
 # A part of an expression with more spellings, or a class with more characters, demands nothing.
@@ -64,18 +64,8 @@ def trigram_query(pattern: str) -> TrigramQuery:
         return ANY_TEXT
 
 
-def block_of(doc_id: Column) -> Column:
-    """The block of 64 consecutive ids that a document belongs to."""
-    return F.shiftright(doc_id.cast("long"), MASK_BITS.bit_length() - 1)
-
-
-def is_member(doc_id: Column, members: Column) -> Column:
-    """Whether a document is among the members of its block."""
-    return F.getbit(members, F.pmod(doc_id, F.lit(MASK_BITS)).cast("int")) == 1
-
-
 def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """The postings of a corpus: per `trigram` and `block`, its `members` as the bits of a number.
+    """The postings of a corpus: per `trigram` and `block` of 64 ids, its `members` as bits.
 
     With `only`, just those trigrams are indexed. The full index can be stored, and then answers
     any later expression. A frequent trigram has a row per block, so it never crowds a task. Null
@@ -90,17 +80,22 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
         .select("doc_id", F.explode(stretches).alias("stretch"))
         .select("doc_id", F.explode(F.array_distinct(found)).alias("trigram"))
         .groupBy("trigram", block_of(doc_id).alias("block"))
-        .agg(F.bit_or(single_bit(F.pmod(doc_id, F.lit(MASK_BITS)))).alias("members"))
+        .agg(F.bit_or(own_bit(doc_id)).alias("members"))
     )
 
 
 def search(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """Intersect postings: per `block` with any candidate, the `candidates` of each query."""
+    """Intersect postings: each candidate `doc_id`, with the numbers of the queries it `meets`."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries)))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "members")))
     blocks = index.where(F.col("trigram").isin(wanted)).groupBy("block").agg(postings.alias("of"))
-    candidates = F.array(*(query.members(F.col("of")) for query in queries)).alias("candidates")
-    return blocks.select("block", candidates).where(F.exists("candidates", lambda bits: bits != 0))
+    masks = F.array(*(query.members(F.col("of")) for query in queries))
+    answers = blocks.select("block", F.posexplode(masks).alias("query", "mask")).where("mask != 0")
+    places = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
+    places = F.filter(places, lambda place: F.getbit("mask", place) == 1)
+    doc_id = (F.col("block") * MASK_BITS + F.col("place")).alias("doc_id")
+    candidates = answers.withColumn("place", F.explode(places)).groupBy(doc_id)
+    return candidates.agg(F.collect_list("query").alias("meets"))
 
 
 def _all_of(terms: Iterable[str | TrigramQuery]) -> TrigramQuery:
