@@ -9,9 +9,9 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.expressions import any_literal, bind, whole_text
@@ -29,6 +29,9 @@ _TERM = r"[\p{L}\p{N}]+(?:\.[0-9]+)?"
 _TEMPLATE_TERM = re.compile(r"[^\W_]+(?:\.[0-9]+)?")
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)++"
 _BLANK_LINE = r"\n[ \t\r]*\n"
+_ROUNDING = 1e-8
+# Words of the templates that nearly every English text has too.
+_FUNCTION_WORDS = {"the", "this", "that", "with", "from", "and", "for", "was", "are", "not", "you"}
 
 
 class Templates:
@@ -53,33 +56,48 @@ class Templates:
             norm = math.hypot(*weights.values())
             self.vectors.append((name, norm, {term: w / norm for term, w in weights.items()}))
 
-    def telling_terms(self, threshold: float) -> set[str]:
-        """Terms of which a text needs at least one to reach the threshold with any template.
+    def postings(self, threshold: float) -> list[dict]:
+        """Each template with the `terms` of which a text needs one to reach the threshold.
 
-        Each template gives its longest terms, as those are rare elsewhere, until the rest of its
-        vector is shorter than the threshold.
+        Those are its longest, which are rare elsewhere, taken until the rest of its vector is
+        shorter than the threshold.
         """
-        telling = set()
-        for _, _, vector in self.vectors:
-            rest = 1.0
-            for term in sorted(vector, key=len, reverse=True):
-                if rest < threshold**2:
-                    break
-                telling.add(term)
-                rest -= vector[term] ** 2
-        return telling
-
-    def postings(self, spark: SparkSession) -> DataFrame:
-        """Per `term`, its `idf` and the `templates` that have it, as a literal table."""
-        rows = {term: dict(term=term, idf=idf, templates=[]) for term, idf in self.idf.items()}
-        for number, (name, norm, vector) in enumerate(self.vectors):
-            for term, share in vector.items():
-                posting = dict(template=number, license=name, norm=norm, share=share)
-                rows[term]["templates"].append(posting)
-        literal = F.lit(json.dumps(list(rows.values())))
-        entry = "struct<template: int, license: string, norm: double, share: double>"
-        schema = f"array<struct<term: string, idf: double, templates: array<{entry}>>>"
-        return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(literal, schema)))
+        rows = []
+        for name, norm, vector in self.vectors:
+            others = sorted(vector, key=lambda t: (t not in _FUNCTION_WORDS, len(t), vector[t]))
+            terms, rest = [], 1.0
+            while others and rest >= threshold**2 - _ROUNDING:
+                terms.append(others.pop())
+                rest -= vector[terms[-1]] ** 2
+            rows.append({"terms": terms, "license": name, "norm": norm, "template": vector})
+        return rows
+
+    def unit_vector(self, text: Column) -> Column:
+        """A text's vector as a list of `term` and `weight`, without the terms no template has."""
+        idf = _literal(self.idf, "map<string, double>")
+
+        def is_known(term: Column) -> Column:
+            return term.isin(list(self.idf))
+
+        def entry(term: Column, count: Column) -> Column:
+            rarity = F.when(is_known(term), idf[term]).otherwise(self.unseen_idf)
+            return F.struct(term.alias("term"), ((1 + F.log(count)) * rarity).alias("weight"))
+
+        def weighted(terms: Column) -> Column:
+            places = F.sequence(F.lit(0), F.size(terms))
+            edges = F.filter(places, lambda n: ~F.get(terms, n).eqNullSafe(F.get(terms, n - 1)))
+            return bind(edges, lambda at: _between(at, lambda a, b: entry(terms[a], b - a)))
+
+        def scaled(entries: Column, length: Column) -> Column:
+            known = F.filter(entries, lambda each: is_known(each.term))
+            return F.transform(known, lambda each: each.withField("weight", each.weight / length))
+
+        def normalized(entries: Column) -> Column:
+            length = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda sum_, e: sum_ + e.weight**2))
+            return bind(length, lambda bound: scaled(entries, bound))
+
+        ordered = F.sort_array(F.regexp_extract_all(text, F.lit(_TERM), 0))
+        return bind(bind(ordered, weighted), normalized)
 
 
 def stated_licenses(
@@ -92,24 +110,23 @@ def stated_licenses(
     a full licence text outweighs the "All rights reserved" above it.
     """
     templates = templates or Templates()
-    terms = F.regexp_extract_all("passage", F.lit(_TERM), 0)
-    counts = (
-        _passages(files, templates.telling_terms(threshold))
-        .select("file", F.xxhash64("passage").alias("passage"), F.posexplode(terms))
-        # Repeated rows repeat their positions, and so count once.
-        .groupBy("file", "passage", F.col("col").alias("term"))
-        .agg(F.count_distinct("pos").alias("count"))
-    )
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(templates.unseen_idf))
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("file", "passage")))
-    weighted = counts.join(F.broadcast(templates.postings(files.sparkSession)), "term", "left")
-    products = weighted.select("file", "passage", (weight / length).alias("unit"), "templates")
-
-    cosine = F.round(F.sum(F.col("unit") * F.col("share")), 9).alias("similarity")
-    cosines = products.select("file", "passage", "unit", F.inline("templates"))
-    cosines = cosines.groupBy("file", "passage", "template", "license", "norm").agg(cosine)
+    postings = templates.postings(threshold)
+    entry = "terms: array<string>, license: string, norm: double, template: map<string, double>"
+    one_row = files.sparkSession.range(1, numPartitions=1)
+    index = one_row.select(F.inline(_literal(postings, f"array<struct<{entry}>>")))
+    index = index.withColumn("term", F.explode("terms")).drop("terms")
+
+    passages = _passages(files, {term for posting in postings for term in posting["terms"]})
+    # Behind a generator, the vector is not computed again for the filters that follow.
+    vector = F.explode(F.array(templates.unit_vector(F.col("passage")))).alias("vector")
+    vectors = passages.select("file", F.xxhash64("passage").alias("passage"), vector)
+    pairs = vectors.withColumn("term", F.explode("vector.term")).join(F.broadcast(index), "term")
+    products = F.transform("vector", lambda each: each.weight * F.col("template")[each.term])
+    cosine = F.aggregate(F.array_compact(products), F.lit(0.0), lambda sum_, each: sum_ + each)
+    # Only matches are shuffled.
+    matches = pairs.withColumn("similarity", F.round(cosine, 9)).where(f"similarity >= {threshold}")
     closest = F.max(F.struct("similarity", "license", "norm")).alias("closest")
-    matches = cosines.where(F.col("similarity") >= threshold).groupBy("file", "passage").agg(closest)
+    matches = matches.groupBy("file", "passage").agg(closest)
     evidence = (F.col("similarity") * F.col("norm")).alias("evidence")
     strongest = F.max(F.struct(evidence, "similarity")).alias("strongest")
     stated = matches.select("file", "closest.*").groupBy("file", "license").agg(strongest)
@@ -156,6 +173,15 @@ def scan_licenses(
     )
 
 
+def _literal(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _between(edges: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """A result for each two consecutive elements of a list."""
+    return F.transform(F.slice(edges, 2, F.size(edges)), lambda end, n: result(edges[n], end))
+
+
 def _file() -> Column:
     return F.struct("doc_id", "path").alias("file")
 
