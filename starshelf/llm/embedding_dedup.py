@@ -143,7 +143,8 @@ def _place(
             dimension = rotated.shape[1]
             for number, block in enumerate(blocks(dimension, block_size, threshold)):
                 rows, cells, at_home = grids[dimension].place(rotated, block)
-                parts.append((positions[rows], np.full(len(rows), number, np.int32), cells, at_home))
+                numbers = np.full(len(rows), number, np.int32)
+                parts.append((positions[rows], numbers, cells, at_home))
         owners, *columns = map(np.concatenate, zip(*parts, strict=True))
         order = np.argsort(owners, kind="stable")
         entries = pa.StructArray.from_arrays(columns, ["block", "cell", "active"]).take(order)

@@ -45,7 +45,8 @@ def violations(
         failed = [F.when(~holds, f"{path}: {keyword}") for keyword, holds in _rules(bound, schema)]
         own = F.array_compact(F.array(*failed).cast("array<string>"))
         inner = [F.coalesce(found, F.array()) for found in _inside(bound, schema, exempt, path)]
-        return F.when(bound.isNotNull() & ~exempt(bound), F.concat(own, *inner)).otherwise(F.array())
+        applies = bound.isNotNull() & ~exempt(bound)
+        return F.when(applies, F.concat(own, *inner)).otherwise(F.array())
 
     return bind(value, check)
 
