@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.llm import bpe, language_id, mixing
+from starshelf.llm.expressions import sha256, whole_text
 from starshelf.llm.lattice import Vocabulary
 from starshelf.llm.line_dedup import without_shared_lines
 from starshelf.llm.minhash import MinHash
@@ -45,9 +46,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of `doc_id`, `token_ids` and `n_tokens` for each copy of a document."""
-    encoded = bpe.encode_documents(docs, bpe.ByteBpe.from_file(tokenizer_file(BPE_FILE)))
-    return encoded.withColumn("n_tokens", bpe.token_count())
+    """Per copy of a document: its `token_ids`, their number, and a digest of their text."""
+    tokenizer = bpe.ByteBpe.from_file(tokenizer_file(BPE_FILE))
+    return bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        "token_ids",
+        bpe.token_count().alias("n_tokens"),
+        sha256(whole_text()).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
