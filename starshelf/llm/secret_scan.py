@@ -56,8 +56,9 @@ RULES = BASE_RULES + FORMAT_RULES
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """One row per secret: `doc_id`, `kind`, and `start` and `end` in code points, end exclusive.
+    """One row per match: `doc_id`, `kind`, its `start` and `end`, and the `secret_start` in it.
 
+    Places are code points, and the end is exclusive. A match includes the name before a secret.
     Matches of one kind are leftmost and do not overlap; different kinds may cover the same text.
     `index` is a stored `trigram_index` of the documents. Without one, the postings of the trigrams
     that the rules ask for are built on the way.
@@ -75,10 +76,11 @@ def find_secrets(
     key = ["doc_id", "digest", "kind"]
     steps = matches.select(*key, "min_length", F.posexplode("steps").alias("number", "step"))
 
-    end = F.sum("step.advance").over(Window.partitionBy(*key).orderBy("number"))
-    length = F.col("step.length")
-    spans = steps.distinct().withColumn("end", end).where(length >= F.col("min_length"))
-    return spans.select("doc_id", "kind", (F.col("end") - length).alias("start"), "end")
+    reached = F.sum("step.advance").over(Window.partitionBy(*key).orderBy("number"))
+    spans = steps.distinct().withColumn("end", reached).where("step.secret >= min_length")
+    start, secret_start = (F.col("end") - F.col("step")[part] for part in ("match", "secret"))
+    places = start.alias("start"), "end", secret_start.alias("secret_start")
+    return spans.select("doc_id", "kind", *places)
 
 
 def _with_candidates(
@@ -101,17 +103,14 @@ def _with_candidates(
 
 
 def _matches(rule: Rule, may_match: Column) -> Column:
-    """Per match of a rule, how far its end lies past that of the last, and its secret's length."""
+    """Per match of a rule: how far it ends past the last, its length and that of its secret."""
     text = F.col("text")
-    stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
-    secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    steps = F.zip_with(
-        stretches,
-        secrets,
-        lambda stretch, secret: F.struct(
-            F.length(stretch).alias("advance"), F.length(secret).alias("length")
-        ),
-    )
+    parts = {
+        "advance": F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0),
+        "match": F.regexp_extract_all(text, F.lit(rule.pattern), 0),
+        "secret": F.regexp_extract_all(text, F.lit(rule.pattern), rule.group),
+    }
+    steps = F.arrays_zip(*(F.transform(parts[name], F.length).alias(name) for name in parts))
     return F.struct(
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.min_length).alias("min_length"),

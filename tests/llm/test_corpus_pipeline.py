@@ -49,5 +49,5 @@ def test_every_stage_takes_effect_although_executors_lose_their_data(spark):
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
     assert_rows(result, [])
