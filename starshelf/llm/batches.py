@@ -1,11 +1,14 @@
 """Arrow batches of text, as the operators that run NumPy inside tasks see them."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+MEMO_BYTES = 16 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -18,6 +21,25 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+class WordMemo:
+    """Results for the first words that a task meets, which are also the most frequent ones."""
+
+    def __init__(self) -> None:
+        self._words: list[pa.Array] = []
+        self._results: list[pa.Array] = []
+
+    def look_up(
+        self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]
+    ) -> tuple[pa.Array, np.ndarray]:
+        """A table of results and each word's row in it. `compute` sees each new word once."""
+        known = sum(map(len, self._words))
+        encoded = pa.concat_arrays([*self._words, words]).dictionary_encode()
+        results = pa.concat_arrays([*self._results, compute(encoded.dictionary[known:])])
+        if encoded.dictionary.nbytes + results.nbytes <= MEMO_BYTES:
+            self._words, self._results = [encoded.dictionary], [results]
+        return results, encoded.indices[known:].to_numpy()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between texts, from 0 to the total."""
     binary = texts.cast(pa.large_binary())

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.llm.batches import list_offsets, use_small_batches
+from starshelf.llm.batches import WordMemo, list_offsets, use_small_batches
 from starshelf.llm.expressions import whole_text
 from starshelf.llm.lattice import Vocabulary, lattices
 from starshelf.sources.scratch import materialize
@@ -142,17 +142,23 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
+    memo = WordMemo()
+
+    def score_words(words: pa.Array) -> pa.Array:
+        trie, languages, _, log_probs = shared.value
+        scores = np.empty((len(words), len(languages)))
+        for rows, lattice in lattices(words, Vocabulary(*trie), len(languages)):
+            scores[rows] = lattice.log_likelihoods(log_probs)
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(languages))
 
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        trie, languages, log_priors, log_probs = shared.value
-        # No piece spans two words, so each different word of the batch is summed up only once.
-        words = texts.flatten().dictionary_encode()
-        by_word = np.empty((len(languages), len(words.dictionary)))
-        for rows, lattice in lattices(words.dictionary, Vocabulary(*trie), len(languages)):
-            by_word[:, rows] = lattice.log_likelihoods(log_probs).T
-
-        lengths, codes = np.diff(list_offsets(texts)), words.indices.to_numpy()
+        _, languages, log_priors, _ = shared.value
+        # No piece spans two words, so a text's likelihood is the product of its words'.
+        known, codes = memo.look_up(texts.flatten(), score_words)
+        by_word = known.flatten().to_numpy().reshape(-1, len(languages)).T
+
+        lengths = np.diff(list_offsets(texts))
         owners = np.repeat(np.arange(len(texts)), lengths)
         by_text = [np.bincount(owners, scores[codes], len(texts)) for scores in by_word]
         joint = np.column_stack(by_text) + log_priors

@@ -92,7 +92,7 @@ class Lattice:
         counts = np.zeros(len(log_probs))
         for nodes, length, pieces in reversed(self._steps):
             onward = log_probs[pieces] + backward[nodes + length]
-            backward[nodes] = np.logaddexp(backward[nodes], onward)
+            backward[nodes] = _log_add(backward[nodes], onward)
             np.add.at(counts, pieces, np.exp(forward[nodes] + onward))
         return counts
 
@@ -101,7 +101,7 @@ class Lattice:
         sums[self._first] = 0
         for nodes, length, pieces in self._steps:
             arriving = sums.take(nodes, axis=0) + log_probs.take(pieces, axis=0)
-            sums[nodes + length] = np.logaddexp(sums.take(nodes + length, axis=0), arriving)
+            sums[nodes + length] = _log_add(sums.take(nodes + length, axis=0), arriving)
         return sums
 
 
@@ -115,6 +115,12 @@ def lattices(
         yield rows, Lattice(words[rows], vocabulary)
 
 
+def _log_add(first: np.ndarray, finite: np.ndarray) -> np.ndarray:
+    """`np.logaddexp` from functions that NumPy vectorises, which is several times faster."""
+    larger = np.maximum(first, finite)
+    return larger + np.log(1 + np.exp(np.maximum(np.minimum(first, finite) - larger, -50)))
+
+
 def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
     groups = np.split(order, np.cumsum(np.bincount(values)))
