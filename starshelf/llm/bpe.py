@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starshelf.llm.batches import cut_bytes, flat_bytes, list_offsets, use_small_batches
+from starshelf.llm.batches import WordMemo, cut_bytes, flat_bytes, list_offsets, use_small_batches
 from starshelf.llm.expressions import sha256, whole_text
 
 LEAF_CHARS = 32_768
 
 # The splitting into words looks at most four characters around, each of up to four bytes.
 _SPLIT_CONTEXT_BYTES = 16
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 200
 _IDS = pa.list_(pa.int32())
 
 
@@ -58,27 +58,14 @@ class ByteBpe:
         reach = _SPLIT_CONTEXT_BYTES + max(map(len, added.values()), default=0)
         return cls(tokenizer, spells, reach)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text.
-
-        No token spans a visible character and the blank after it, so the texts are cut there and
-        the tokenizer sees each different stretch only once.
-        """
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def encode(self, texts: pa.Array, memo: WordMemo | None = None) -> pa.Array:
+        """The ids of each text. The tokenizer sees each different word only once."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-
-        different, encoded = words.dictionary.cast(pa.large_string()), [pa.array([], _IDS)]
-        for start in range(0, len(different), _WORDS_PER_CALL):
-            some = different.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            results = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([result.ids for result in results], _IDS))
-        by_word = pa.concat_arrays(encoded).take(words.indices)
+        known, codes = (memo or WordMemo()).look_up(cut_bytes(data, cuts), self._encode_words)
+        by_word = known.take(codes)
         bounds = list_offsets(by_word)[np.searchsorted(cuts, offsets)]
         return pa.ListArray.from_arrays(bounds, by_word.flatten())
 
@@ -89,6 +76,20 @@ class ByteBpe:
         middle = len(leaves) // 2
         return self._join(self.concatenate(leaves[:middle]), self.concatenate(leaves[middle:]))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words go to the tokenizer in long runs, where they cannot affect their neighbours."""
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        data, offsets = flat_bytes(words)
+        breaks = ~_word_ends(data)[offsets]
+        breaks[::_WORDS_PER_CALL] = True
+        ids = []
+        for run in cut_bytes(data, offsets[breaks]).to_pylist():
+            ids += self.tokenizer.encode_batch_fast([run.decode()], add_special_tokens=False)[0].ids
+        ids = pa.array(ids, pa.int32())
+        token_offsets = flat_bytes(self.spells.take(ids))[1]
+        return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # The last agreeing token lies beyond the reach of both the window's edge and the join.
         agree = self.reach + 1
@@ -122,10 +123,11 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = LEAF_CHARS
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(bpe))
+    memo = WordMemo()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return ByteBpe(**shared.value).encode(texts)
+        return ByteBpe(**shared.value).encode(texts, memo)
 
     @F.arrow_udf("array<int>")
     def concatenate(trees: pa.Array) -> pa.Array:
@@ -135,7 +137,7 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = LEAF_CHARS
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     is_long = F.length("text") > leaf_chars
-    single_leaves = texts.where(~is_long).select("doc_id", encode("text").alias("token_ids"))
+    single_leaves = texts.where(~is_long).select("doc_id", encode("text"), F.lit(1))
 
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}"), 0)
     leaves = texts.where(is_long).withColumn("digest", sha256(F.col("text")))
@@ -144,9 +146,10 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = LEAF_CHARS
     leaves = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("repeats"))
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"].alias("leaves")
     trees = leaves.withColumn("ids", encode("leaf")).groupBy("doc_id", "digest", "repeats")
-    joined = trees.agg(in_order).withColumn("token_ids", concatenate("leaves"))
-    repeated = joined.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-    return single_leaves.union(repeated.select("doc_id", "token_ids"))
+    joined = trees.agg(in_order).select("doc_id", concatenate("leaves").alias("ids"), "repeats")
+    # The generator also keeps Spark from encoding a text again for each use of its ids.
+    copies = F.explode(F.array_repeat("ids", F.col("repeats").cast("int")))
+    return joined.union(single_leaves).select("doc_id", copies.alias("token_ids"))
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -174,6 +177,22 @@ def token_count() -> Column:
     return F.size("token_ids").cast("long")
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place in some UTF-8, whether a word surely ends there, whatever lies further off.
+
+    So it does where a blank or line feed follows a visible character of one or two bytes, and
+    where a full stop or comma follows a to z.
+    """
+    before, after = data[:-1], data[1:]
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
+    is_letter = (before >= ord("a")) & (before <= ord("z"))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    ends[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    return ends
+
+
 def _byte_alphabet() -> dict[str, int]:
     """Vocabulary files write visible Latin-1 bytes as themselves, and the others from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -190,9 +209,11 @@ def _require_plain_byte_level(definition: dict) -> None:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and "merges" in model
+        and model["vocab"].keys() >= _byte_alphabet().keys()
         and not any(map(model.get, marks))
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+            or any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )
     )

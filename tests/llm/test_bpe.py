@@ -1,4 +1,5 @@
 import hashlib
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -6,15 +7,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starshelf.llm import queries
+from starshelf.llm import batches, queries
+from starshelf.llm.batches import WordMemo
 from starshelf.llm.bpe import ByteBpe, decode_documents, encode_documents
 from starshelf.llm.tables import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, corpus, documents_sql, prose, table, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\u00a0", "\u3000", "'", "'s", "'ll", "re", "!", "-", "=", "0", "12"),
     *("a", "the", " the", "ing", "é", "中", "😀", "\x00", "<|endoftext|>", "<|endof", "text|>"),
+    *(".", ",", "\u0085", "×"),
 ]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70, 400]))
 TEXTS = st.lists(RUNS, min_size=1, max_size=60).map("".join)
@@ -42,6 +45,13 @@ def test_joined_leaves_equal_one_pass(bpe, library, text, size):
     assert joined.tolist() == one_pass(library, text)
 
 
+def test_a_full_memo_changes_no_ids(bpe, library):
+    memo, texts = WordMemo(), [" ".join(prose(seed % 7, 200)) for seed in range(14)]
+    with mock.patch.object(batches, "MEMO_BYTES", 15_000):
+        found = [bpe.encode(pa.array([text]), memo)[0].as_py() for text in texts]
+    assert found == [one_pass(library, text) for text in texts]
+
+
 def test_round_trip_of_odd_rows(spark, bpe, library):
     unsplit = ["".join(prose(1, 20_000)), "x" + "a" * 30_000, "😀\n" * 900, "a<|endoftext|> b" * 200]
     rows = list(enumerate([*ODD_TEXTS, *unsplit, " ".join(prose(2, 50_000)), "b" * 997, "b" * 998]))
@@ -49,6 +59,7 @@ def test_round_trip_of_odd_rows(spark, bpe, library):
     docs = with_clashes(corpus(spark, rows), "token_ids", "leaf", "digest")
     found = decode_documents(encode_documents(docs, bpe, leaf_chars=997), bpe)
     assert_rows(found, [(doc_id, one_pass(library, text), text or "") for doc_id, text in rows])
+    assert "decode(encode(" not in physical_plan(found)
     assert_rows(decode_documents(encode_documents(corpus(spark, []), bpe), bpe), [])
 
 
