@@ -9,7 +9,7 @@ import json
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +126,35 @@ class VersionedTable:
         return f"{self._path}/versions/{number:010d}.json"
 
 
+class AppendedTable(VersionedTable):
+    """A table that grows by batches, each exactly once, without growing by a folder per batch.
+
+    Every `fan_in` folders of one generation are gathered into one of the next, so the number of
+    folders, and of times that a row is rewritten, grows only with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 16) -> None:
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
+        super().__init__(spark, path)
+        self._fan_in = fan_in
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows to the table, unless it already holds the batch with this id."""
+        latest = self._latest()
+        if latest.holds(batch_id):
+            return
+        folders = [*latest.base, self._write(rows)]
+        version = latest.successor(rows.schema.jsonValue(), folders, [], batch_id)
+        in_generation = version.number
+        while in_generation % self._fan_in == 0:
+            older, newest = version.base[: -self._fan_in], version.base[-self._fan_in :]
+            gathered = self._write(self._stored_rows(version, newest))
+            version = replace(version, base=[*older, gathered])
+            in_generation //= self._fan_in
+        self._commit(version)
+
+
 class MergedTable(VersionedTable):
     """A keyed table that takes in a batch at the cost of the batch, not of the table.
 

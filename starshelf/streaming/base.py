@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starshelf.session import default_settings
-from starshelf.sources.partitioned import partition_path
 from starshelf.sources.tables import FEED_SCHEMA
 
 # State grows with the products, reviewers or reviews seen, so it is kept off the heap. No job
@@ -59,14 +58,3 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation of the stream, and its sink."""
-
-
-def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Append a micro-batch to a table. A retry replaces its own folder, and so adds nothing."""
-    rows.write.mode("overwrite").parquet(partition_path(table_dir, "batch", batch_id))
-
-
-def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The rows that `write_batch` has appended to a table, in all batches or those `before` one."""
-    rows = spark.read.parquet(table_dir)
-    return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")

@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from starshelf.plans.report import REPORT_COLUMNS
 from starshelf.sources.json_lines import reviews_from_lines
 from starshelf.sources.tables import REVIEW_SCHEMA
-from starshelf.streaming.base import WATCH_OPTIONS, StreamJob, read_batches, write_batch
+from starshelf.sources.versioned import AppendedTable
+from starshelf.streaming.base import WATCH_OPTIONS, StreamJob
 
 
 class JsonIngest(StreamJob):
@@ -42,6 +43,10 @@ class DropRedeliveries(StreamJob):
     _IDENTITY = ("reviewer_id", "asin", "unix_review_time", "overall")
     columns = ("delivery_id", "received_at", *_IDENTITY)
 
+    def __init__(self, spark: SparkSession, job_dir: str) -> None:
+        super().__init__(spark, job_dir)
+        self._reviews = AppendedTable(spark, f"{job_dir}/reviews")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # In a stream this is the time of the micro-batch, which is logged and reused on a retry.
         stamped = stream.withColumn("batch_time", F.current_timestamp())
@@ -55,7 +60,10 @@ class DropRedeliveries(StreamJob):
         kept = reviews.where("is_new").select(
             "first.delivery_id", "reviewer_id", "asin", "unix_review_time", "first.overall"
         )
-        write_batch(kept, f"{self.job_dir}/reviews", batch_id)
+        # Spark's state takes in a batch only if it is read, even when its rows are stored already.
+        if self._reviews.holds(batch_id):
+            reviews.write.format("noop").mode("append").save()
+        self._reviews.append(kept, batch_id)
 
     def result(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.job_dir}/reviews")
+        return self._reviews.read()

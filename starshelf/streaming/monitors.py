@@ -8,8 +8,8 @@ from starshelf.analyses.products import rated_reviews
 from starshelf.functions.dates import REPORT_YEARS, YearRange, utc_day
 from starshelf.operators.joins import lookup_join
 from starshelf.sources.tables import FEED_SCHEMA
-from starshelf.sources.versioned import VersionedTable
-from starshelf.streaming.base import StreamJob, read_batches, write_batch
+from starshelf.sources.versioned import AppendedTable, VersionedTable
+from starshelf.streaming.base import StreamJob
 
 
 class LateReviews(StreamJob):
@@ -25,6 +25,7 @@ class LateReviews(StreamJob):
         super().__init__(spark, job_dir)
         self._grace_days = grace_days
         self._days = VersionedTable(spark, f"{job_dir}/days")
+        self._set_aside = AppendedTable(spark, f"{job_dir}/set_aside")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         written = utc_day(F.col("unix_review_time"), YearRange(REPORT_YEARS.first, 9999))
@@ -45,8 +46,7 @@ class LateReviews(StreamJob):
         if self._days.holds(batch_id):
             return
         timeliness = F.col("timeliness")
-        set_aside = deliveries.where(timeliness != "on_time")
-        write_batch(set_aside, f"{self.job_dir}/set_aside", batch_id)
+        self._set_aside.append(deliveries.where(timeliness != "on_time"), batch_id)
 
         counts = deliveries.where(timeliness != "undated").select(
             "review_day",
@@ -68,7 +68,7 @@ class LateReviews(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """The deliveries whose `timeliness` is 'late' or 'undated'."""
-        return read_batches(self.spark, f"{self.job_dir}/set_aside")
+        return self._set_aside.read()
 
 
 class OutlierRatings(StreamJob):
@@ -89,6 +89,7 @@ class OutlierRatings(StreamJob):
         self._min_reviews = min_reviews
         self._min_gap = min_gap
         self._ratings = VersionedTable(spark, f"{job_dir}/archive_ratings")
+        self._outliers = AppendedTable(spark, f"{job_dir}/outliers")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # Stored on the first start, so that no batch and no restart reads the archive again.
@@ -106,7 +107,7 @@ class OutlierRatings(StreamJob):
         gap = F.abs(F.col("overall") - F.col("archive_rating"))
         outliers = lookup_join(deliveries, ratings, ["asin"]).where(gap >= self._min_gap)
         flagged = outliers.select(*self.columns, "archive_reviews", "archive_rating")
-        write_batch(flagged, f"{self.job_dir}/outliers", batch_id)
+        self._outliers.append(flagged, batch_id)
 
     def result(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.job_dir}/outliers")
+        return self._outliers.read()

@@ -13,8 +13,8 @@ from starshelf.functions.dates import utc_instant
 from starshelf.functions.ratings import has_stars
 from starshelf.operators.joins import lookup_join
 from starshelf.sources.scratch import materialize_measured
-from starshelf.sources.versioned import VersionedTable
-from starshelf.streaming.base import StreamJob, read_batches, write_batch
+from starshelf.sources.versioned import AppendedTable, VersionedTable
+from starshelf.streaming.base import StreamJob
 
 _SESSION = ("reviewer_id", "started_at", "ended_at")
 
@@ -64,6 +64,7 @@ class ReviewerSessions(StreamJob):
         super().__init__(spark, job_dir)
         self._pause_micros = pause_minutes * 60_000_000
         self._open = VersionedTable(spark, f"{job_dir}/open")
+        self._finished = AppendedTable(spark, f"{job_dir}/finished")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         pieces = stream.where(F.col("reviewer_id").isNotNull()).select(
@@ -85,13 +86,14 @@ class ReviewerSessions(StreamJob):
             _join_up(pieces, self._pause_micros), now=F.max(_micros("ended_at"))
         )
         is_over = _micros("ended_at") + self._pause_micros < F.lit(clock["now"])
-        write_batch(_summarize(sessions.where(is_over)), f"{self.job_dir}/finished", batch_id)
+        finished = _summarize(sessions.where(is_over)).withColumn("batch", F.lit(batch_id))
+        self._finished.append(finished, batch_id)
         self._open.replace(sessions.where(~is_over), batch_id)
 
     def finished(self) -> DataFrame:
         """The sessions that no later delivery can extend."""
         # Until a batch is committed to the open sessions, those it finished are still among them.
-        return read_batches(self.spark, f"{self.job_dir}/finished", before=self._open.next_batch())
+        return self._finished.read().where(F.col("batch") < self._open.next_batch()).drop("batch")
 
     def result(self) -> DataFrame:
         """All sessions, finished or still open."""

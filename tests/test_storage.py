@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.sources import files
 from starshelf.sources.scratch import scratch_path, shared_folder
-from starshelf.sources.versioned import MergedTable, VersionedTable
+from starshelf.sources.versioned import AppendedTable, MergedTable, VersionedTable
 from tests.support import Stop, assert_rows, physical_plan, stopping
 
 
@@ -78,6 +78,14 @@ def test_small_batches_are_gathered_without_rewriting_the_table(spark, tmp_path)
     assert_rows(table.read().groupBy("n").count(), [(5, 1), (2, 49_999), (1, 50_000)])
 
 
+def test_appended_batches_count_once_and_share_few_folders(spark, tmp_path):
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+        AppendedTable(spark, str(tmp_path), fan_in=2).append(ones(spark, 1), batch_id)
+    rows = AppendedTable(spark, str(tmp_path)).read()
+    assert rows.count() == 5
+    assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 2
+
+
 def test_a_stop_before_the_commit_leaves_the_earlier_version(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), ["id"], add_up)
     table.replace(ones(spark, 1))
