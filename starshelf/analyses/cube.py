@@ -48,7 +48,7 @@ def _distinct_ids(facts: DataFrame, years: YearRange) -> DataFrame:
         facts.select(*SUMMED_OVER, ids.alias("kind", "id"))
         .where(F.col("id").isNotNull())
         .groupBy("kind", "id", "format", "verified")
-        .agg(F.bit_or(years.as_bit(F.col("year"))).alias("mask"))
+        .agg(years.union(years.as_mask(F.col("year"))).alias("mask"))
     )
     kept = [
         F.when(F.col("subtotal").bitwiseAND(SUMMED_OVER[name]) == 0, F.col(name)).alias(name)
@@ -58,7 +58,7 @@ def _distinct_ids(facts: DataFrame, years: YearRange) -> DataFrame:
         seen.repartition("id")
         .withColumn("subtotal", F.explode(F.lit(list(range(SUMMED_OVER["year"])))))
         .groupBy("kind", "id", "subtotal", *kept)
-        .agg(F.bit_or("mask").alias("mask"))
+        .agg(years.union(F.col("mask")).alias("mask"))
         .groupBy("kind", "subtotal", "format", "verified", "mask")
         .agg(F.count("*").alias("ids"))
     )

@@ -50,7 +50,8 @@ def reviewer_profiles(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> Da
 def reviewer_cohort_retention(reviews: DataFrame, years: YearRange = REPORT_YEARS) -> DataFrame:
     """Of the reviewers who started in each year, how many reviewed in each later year."""
     dated = with_year(reviews.where(F.col("reviewer_id").isNotNull()), years)
-    careers = dated.groupBy("reviewer_id").agg(F.bit_or(years.as_bit(F.col("year"))).alias("mask"))
+    mask = years.union(years.as_mask(F.col("year"))).alias("mask")
+    careers = dated.groupBy("reviewer_id").agg(mask)
     active_years = years.in_mask(F.col("mask"))
     cohorts = (
         careers.groupBy("mask")

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starshelf.functions.bits import MASK_BITS, single_bit
+from starshelf.functions.bits import MASK_BITS, block_of, own_bit
 
 SECONDS_PER_DAY = 86_400
 
@@ -35,16 +35,23 @@ class YearRange:
         end = datetime(self.last, 12, 31, 23, 59, 59, tzinfo=UTC)
         return unix_seconds.between(int(start.timestamp()), int(end.timestamp()))
 
-    def as_bit(self, year: Column) -> Column:
-        """A year as one bit of a number, so that `bit_or` gathers a set of years in fixed space."""
-        if self.last - self.first >= MASK_BITS:
-            raise ValueError(f"{self.first} to {self.last} is over {MASK_BITS} years")
-        return single_bit(year - self.first)
+    def as_mask(self, year: Column) -> Column:
+        """A year as one bit in a list of numbers, so that a set of years takes fixed space."""
+        place = year - self.first
+        return F.array(*(F.when(block_of(place) == n, own_bit(place)) for n in self._mask_parts))
+
+    def union(self, mask: Column) -> Column:
+        """The aggregate that gathers the years of many masks."""
+        return F.array(*(F.bit_or(mask[part]) for part in self._mask_parts))
 
     def in_mask(self, mask: Column) -> Column:
         """The years whose bits are set, in order."""
         years = F.sequence(F.lit(self.first), F.lit(self.last))
-        return F.filter(years, lambda year: F.getbit(mask, year - self.first) == 1)
+        return F.filter(years, lambda _, n: mask[block_of(n)].bitwiseAND(own_bit(n)) != 0)
+
+    @property
+    def _mask_parts(self) -> range:
+        return range((self.last - self.first) // MASK_BITS + 1)
 
 
 # The years that reports cover unless told otherwise.

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starshelf.operators.joins import sieved_join
 from starshelf.session import default_settings
 from starshelf.sources.json_lines import parse_lines
 from starshelf.sources.scratch import materialize_measured
@@ -44,13 +45,16 @@ def discover_schema(lines: DataFrame) -> DataFrame:
 
 def _shapes(lines: DataFrame) -> DataFrame:
     """One parsed `value` for each set of lines with the same keys and types, and their number."""
-    lines = lines.select(_shorten_numbers(F.col("raw_line")).alias("raw_line"))
+    lines = lines.select("line_id", "raw_line")
+    shortened = _shorten_numbers(F.col("raw_line"))
     # With a key after it, a line with anything behind its object fails or takes another shape.
-    enclosed = F.concat(F.lit('{"line":'), "raw_line", F.lit(',"end":true}'))
+    enclosed = F.concat(F.lit('{"line":'), shortened, F.lit(',"end":true}'))
     shape = F.xxhash64(F.schema_of_variant(F.try_parse_json(enclosed)))
-    examples = lines.groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("lines"), F.any_value("raw_line").alias("raw_line")
+    # A line's id in place of its text keeps this a hash aggregation, with no sort of the dump.
+    shapes = lines.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("line_id")
     )
+    examples = sieved_join(lines, shapes, "line_id").withColumn("raw_line", shortened)
     objects = parse_lines(examples, columns=()).where("is_object")
     return objects.select("shape", "lines", F.try_parse_json("raw_line").alias("value"))
 

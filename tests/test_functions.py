@@ -68,11 +68,10 @@ def test_an_arrival_keeps_its_instant_in_an_hour_that_the_session_zone_skips(spa
 
 
 def test_a_mask_holds_the_first_and_the_last_of_its_years(spark):
-    years = YearRange(1950, 2013)
-    mask = years.as_bit(F.lit(1950)).bitwiseOR(years.as_bit(F.lit(2013)))
-    assert spark.range(1).select(years.in_mask(mask)).first()[0] == [1950, 2013]
-    with pytest.raises(ValueError, match="over 64 years"):
-        YearRange(1950, 2014).as_bit(F.lit(1950))
+    years, chosen = YearRange(1900, 2028), [1900, 1963, 1964, 2028]
+    rows = spark.range(1).select(F.explode(F.lit(chosen * 2)).alias("year"))
+    masks = rows.agg(years.union(years.as_mask(F.col("year"))).alias("mask"))
+    assert masks.select(years.in_mask(F.col("mask"))).first()[0] == chosen
 
 
 @pytest.mark.parametrize(("first", "last"), [(2005, 2004), (96, 2018), (1996, 10_000)])
