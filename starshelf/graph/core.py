@@ -1,7 +1,7 @@
 """The dense core of the review graph, found by peeling off nodes with too few neighbours.
 
-A round tells only the neighbours of the nodes that just dropped out. A chain would lose one link
-per round, so every few rounds the dead edges are shed, and each connected set of fragile nodes is
+A pass tells only the neighbours of the nodes that just dropped out. A chain would lose one link
+per pass, so every few passes the dead edges are shed, and each connected set of fragile nodes is
 peeled inside a task as far as it goes.
 """
 
@@ -17,18 +17,18 @@ from starshelf.operators.components import connected_components
 from starshelf.operators.joins import enrich, lookup_join
 from starshelf.sources.scratch import materialize, materialize_measured
 
-ROUNDS_PER_LAYOUT = 6
+PASSES_PER_LAYOUT = 6
 
 _SIDES = ("reviewer_id", "asin")
 
 
 def dense_core(
-    edges: DataFrame, min_degree: int = 5, rounds_per_layout: int = ROUNDS_PER_LAYOUT
+    edges: DataFrame, min_degree: int = 5, passes_per_layout: int = PASSES_PER_LAYOUT
 ) -> DataFrame:
     """The largest set of nodes in which each has `min_degree` neighbours within the set."""
     live = edges
     while True:
-        *sides, settled = _peel_rounds(live, min_degree, rounds_per_layout)
+        *sides, settled = _peel_passes(live, min_degree, passes_per_layout)
         if settled:
             break
         live = materialize(_unravel(_shed(live, sides), min_degree))
@@ -40,10 +40,10 @@ def _degrees(edges: DataFrame, key: str, name: str = "core_degree") -> DataFrame
     return edges.groupBy(key).agg(F.count("*").alias(name))
 
 
-def _peel_rounds(
-    edges: DataFrame, min_degree: int, rounds: int
+def _peel_passes(
+    edges: DataFrame, min_degree: int, passes: int
 ) -> tuple[DataFrame, DataFrame, bool]:
-    """The reviewers and products left after some rounds, and whether none of them is weak."""
+    """The reviewers and products left after some passes, and whether none of them is weak."""
     is_weak = F.col("core_degree") < min_degree
 
     def weakened(side: DataFrame, key: str, cut_edges: GroupedData) -> DataFrame:
@@ -52,7 +52,7 @@ def _peel_rounds(
 
     reviewers, products = materialize(_degrees(edges, "reviewer_id")), _degrees(edges, "asin")
     with messaging(edges) as messages:
-        for _ in range(rounds):
+        for _ in range(passes):
             cut = messages.to_products(reviewers.where(is_weak))
             products = materialize(weakened(products, "asin", cut))
             cut = messages.to_reviewers(products.where(is_weak))

@@ -234,10 +234,10 @@ def test_books_are_one_from_three_shared_reviewers_on(run):
     assert_rows(run(graph.most_reviewed_books, *reviews), [(1, "a", 2, 4), (2, "c", 1, 3)])
 
 
-def test_bias_adjustment_runs_exactly_ten_rounds(run):
+def test_bias_adjustment_runs_exactly_ten_iterations(run):
     reviews = review("a", 5, by="u") * 45, review("b", 1, by="v") * 45
     found = run(models.bias_adjusted_ratings, *reviews)
-    # Each round gives effect = 0.9 * (2 - bias) and then bias = 0.9 * (2 - effect).
+    # Each iteration gives effect = 0.9 * (2 - bias) and then bias = 0.9 * (2 - effect).
     effect = 18 / 19 + (1.8 - 18 / 19) * 0.81**9
     assert_rows(found, [("a", 45, 5.0, 3 + effect), ("b", 45, 1.0, 3 - effect)])
 

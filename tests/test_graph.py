@@ -185,7 +185,7 @@ def test_a_long_chain_unravels_in_one_go_and_a_ring_like_it_stays(spark):
     ring = [(f"s{n}", f"q{(n + step) % 50}") for n in range(50) for step in range(5)]
     chain = [(f"r{n}", f"p{n + step}") for n in range(400) for step in range(5)]
     with mock.patch.object(core, "messaging", wraps=core.messaging) as layouts:
-        found = dense_core(edges_of(spark, [*ring, *chain, ("s0", "p200")]), rounds_per_layout=2)
+        found = dense_core(edges_of(spark, [*ring, *chain, ("s0", "p200")]), passes_per_layout=2)
     assert [call.args[0].count() for call in layouts.call_args_list] == [2_251, 250]
     nodes = {node for pair in ring for node in pair}
     assert_rows(found.drop("node_type"), [(node, 5 + (node == "s0"), 5) for node in nodes])
