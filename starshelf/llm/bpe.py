@@ -139,7 +139,7 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = LEAF_CHARS
     is_long = F.length("text") > leaf_chars
     single_leaves = texts.where(~is_long).select("doc_id", encode("text"), F.lit(1))
 
-    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}"), 0)
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}+"), 0)
     leaves = texts.where(is_long).withColumn("digest", sha256(F.col("text")))
     leaves = leaves.select("doc_id", "digest", F.posexplode(parts).alias("number", "leaf"))
     # This shuffle spreads a text's leaves over the tasks, and folds repeated rows into one.

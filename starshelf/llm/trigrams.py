@@ -26,7 +26,8 @@ MAX_CLASS_SIZE = 6
 # Nested classes, \v and the flags u and x mean something else to Java than to Python's parser.
 _DIALECT = re.compile(r"\[\]?(?:\\.|[^\]\\])*\[|&&|\\v|\(\?[a-z]*[ux]")
 # Stretches of 65,536 characters and two more, so that no trigram falls between two of them.
-_STRETCHES = r"(?s)(?=(.{1,65538})).{1,65536}"
+# Unless a bounded repeat is possessive, Java recurses at each emoji and overflows its stack.
+_STRETCHES = r"(?s)(?=(.{1,65538}+)).{1,65536}+"
 
 
 @dataclass(frozen=True)

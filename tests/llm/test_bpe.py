@@ -63,6 +63,11 @@ def test_round_trip_of_odd_rows(spark, bpe, library):
     assert_rows(decode_documents(encode_documents(corpus(spark, []), bpe), bpe), [])
 
 
+def test_full_leaves_of_mixed_scripts(spark, bpe, library):
+    text = "a 😀" * 25_000
+    assert_rows(encode_documents(corpus(spark, [(1, text)]), bpe), [(1, one_pass(library, text))])
+
+
 def test_any_ids_decode_as_in_the_library(spark, bpe, library):
     lists = [list(range(start, 50_300, 97)) for start in range(97)] + [[172, 253], []]
     cases = [(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists]

@@ -1,5 +1,6 @@
-from statistics import mean
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,17 +25,16 @@ def estimates(spark, pairs, scheme):
 
 
 @pytest.mark.parametrize("scheme", [Fingerprinter(), Fingerprinter(bins=1024, bits=1)])
-@pytest.mark.parametrize("length", [12, 100, 3_000])
-def test_likeness_estimates_jaccard_without_bias(spark, scheme, length):
-    pairs = []
-    for seed in range(40):
+def test_likeness_estimates_jaccard_without_bias(spark, scheme):
+    lengths, pairs = (12, 100, 3_000), []
+    for length, seed in product(lengths, range(40)):
         first, shared = prose(seed, length), length * (20 + seed // 2) // 40
         second = first[:shared] + prose(99 + seed, length - shared)
         pairs.append((" ".join(first), " ".join(second)))
     exact = [jaccard(shingles(first), shingles(second)) for first, second in pairs]
-    errors = [a - b for a, b in zip(estimates(spark, pairs, scheme), exact, strict=True)]
-    assert abs(mean(errors)) < 0.02
-    assert max(map(abs, errors)) < 0.13
+    errors = np.subtract(estimates(spark, pairs, scheme), exact).reshape(len(lengths), -1)
+    assert abs(errors.mean(axis=1)).max() < 0.02
+    assert abs(errors).max() < 0.13
 
 
 def test_unrelated_short_texts_never_look_alike(spark):
