@@ -22,7 +22,7 @@ from starshelf.llm.expressions import whole_text
 from starshelf.llm.minhash import MinHash
 from starshelf.llm.tiles import Tile, into_tiles
 from starshelf.operators.components import smallest_reachable
-from starshelf.operators.joins import Salting, id_join, lookup_join
+from starshelf.operators.joins import Salting, lookup_join, sieved_join
 from starshelf.sources.scratch import materialize, scratch_table
 
 # One side of a tile holds about this many shingles, and a document counts as at least 1,000.
@@ -44,28 +44,27 @@ def near_duplicates(
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sketches = scratch_table(_sketches(texts, minhash), "sketches")
+    sketches = scratch_table(_with_sketches(texts, minhash).drop("text"), "sketches")
     identified = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     copies = materialize(_copies(identified))
-    originals = id_join(identified, copies.select("doc_id"), ["doc_id"], "anti")
+    originals = sieved_join(identified.select("doc_id", "signature"), copies, "doc_id", "anti")
     members = _bucket_members(originals)
-    involved = id_join(identified, members.select("doc_id").distinct(), ["doc_id"], "semi")
-    involved = involved.select("doc_id", "signature").dropDuplicates(["doc_id"])
-    evidence = scratch_table(id_join(texts, involved, ["doc_id"]), "candidate_texts")
+    involved = sieved_join(texts, members.select("doc_id").distinct(), "doc_id", "semi")
+    evidence = scratch_table(_with_sketches(involved.distinct(), minhash), "candidates")
 
     def links(candidates: DataFrame) -> DataFrame:
+        sized = materialize(candidates.join(evidence.select("doc_id", "n_shingles"), "doc_id"))
         weight = F.greatest("n_shingles", F.lit(_DOCUMENT_WEIGHT))
-        tiles = into_tiles(materialize(candidates), _BUCKET, "doc_id", weight, tile_shingles)
+        tiles = into_tiles(sized, _BUCKET, "doc_id", weight, tile_shingles).drop("n_shingles")
         rows = evidence.join(tiles.hint("shuffle_hash"), "doc_id").groupBy(*_BUCKET, "tile")
         return rows.applyInArrow(lambda tile: _confirm(tile, minhash), "a long, b long")
 
-    sizes = identified.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    groups = materialize(smallest_reachable(links(_stars(members).join(sizes, "doc_id"))))
-    further = links(_unsettled(members, groups).join(sizes, "doc_id"))
+    groups = materialize(smallest_reachable(links(_stars(members))))
+    further = links(_unsettled(members, groups))
     components = smallest_reachable(copies.union(groups).union(further)).toDF("doc_id", "smallest")
 
-    rows = id_join(sketches.select("doc_id", "n_shingles"), components, ["doc_id"], "left")
+    rows = sieved_join(sketches.select("doc_id", "n_shingles"), components, "doc_id", "left")
     component = F.coalesce("smallest", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -74,10 +73,10 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns."""
     dropped = near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
-    return id_join(docs, dropped, ["doc_id"], "anti")
+    return sieved_join(docs, dropped, "doc_id", "anti")
 
 
-def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _with_sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     @F.arrow_udf("n_shingles long, digest binary, signature array<long>")
     def sketch(batch: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(batch)
@@ -88,7 +87,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-    return texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
+    return texts.withColumn("sketch", sketch("text")).select("doc_id", "text", "sketch.*")
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
