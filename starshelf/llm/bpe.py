@@ -137,7 +137,7 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = LEAF_CHARS
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     is_long = F.length("text") > leaf_chars
-    single_leaves = texts.where(~is_long).select("doc_id", encode("text"), F.lit(1))
+    single_leaves = texts.where(~is_long).select("doc_id", encode("text").alias("token_ids"))
 
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}+"), 0)
     leaves = texts.where(is_long).withColumn("digest", sha256(F.col("text")))
@@ -146,10 +146,8 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = LEAF_CHARS
     leaves = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("repeats"))
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"].alias("leaves")
     trees = leaves.withColumn("ids", encode("leaf")).groupBy("doc_id", "digest", "repeats")
-    joined = trees.agg(in_order).select("doc_id", concatenate("leaves").alias("ids"), "repeats")
-    # The generator also keeps Spark from encoding a text again for each use of its ids.
-    copies = F.explode(F.array_repeat("ids", F.col("repeats").cast("int")))
-    return joined.union(single_leaves).select("doc_id", copies.alias("token_ids"))
+    repeated = trees.agg(in_order).withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return single_leaves.union(repeated.select("doc_id", concatenate("leaves")))
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -161,15 +159,19 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     use_small_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(bpe.spells)
 
-    @F.arrow_udf("string")
+    # The ids are handed back, so that nothing else needs them. Spark then encodes and decodes in
+    # one Python worker, where it would otherwise encode in two.
+    @F.arrow_udf("ids array<int>, text string")
     def decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value)))
         data, offsets = flat_bytes(shared.value.take(known))
         texts = cut_bytes(data, offsets[list_offsets(lists)]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        texts = pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return pa.StructArray.from_arrays([lists, texts], ["ids", "text"])
 
-    return encoded.withColumn("text", decode("token_ids"))
+    decoded = decode(F.col("token_ids").cast("array<int>"))
+    return encoded.withColumns({"token_ids": decoded["ids"], "text": decoded["text"]})
 
 
 def token_count() -> Column:

@@ -59,7 +59,8 @@ def test_round_trip_of_odd_rows(spark, bpe, library):
     docs = with_clashes(corpus(spark, rows), "token_ids", "leaf", "digest")
     found = decode_documents(encode_documents(docs, bpe, leaf_chars=997), bpe)
     assert_rows(found, [(doc_id, one_pass(library, text), text or "") for doc_id, text in rows])
-    assert "decode(encode(" not in physical_plan(found)
+    # One worker each for single leaves, for the leaves of trees, and for their joins.
+    assert physical_plan(found).count("ArrowEvalPython") == 3
     assert_rows(decode_documents(encode_documents(corpus(spark, []), bpe), bpe), [])
 
 
