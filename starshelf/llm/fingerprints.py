@@ -53,7 +53,11 @@ class Fingerprinter:
         the estimate is corrected for that. It is null if either fingerprint is.
         """
         starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 4), F.lit(_WORD_DIGITS))
-        flipped = F.transform(starts, lambda at: _word(first, at).bitwiseXOR(_word(second, at)))
+
+        def xor(pair: Column) -> Column:
+            return F.transform(starts, lambda at: _word(pair[0], at).bitwiseXOR(_word(pair[1], at)))
+
+        flipped = bind(F.array(first, second), xor)
         unequal = F.aggregate(flipped, F.lit(0), lambda sum_, word: sum_ + self._nonzero(word))
         chance = 2.0**-self.bits
         corrected = (1 - unequal / self.bins - chance) / (1 - chance)

@@ -37,7 +37,7 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 def prose(seed: int, length: int) -> list[str]:
     """Random words, of which no five in a row recur."""
     rng = random.Random(seed)
-    sizes = rng.choices(range(2, 8), k=length)
+    sizes = (rng.randint(2, 7) for _ in range(length))
     return ["".join(rng.choices(string.ascii_lowercase, k=size)) for size in sizes]
 
 
