@@ -7,20 +7,26 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
-MEMO_BYTES = 16 << 20
+BATCH_BYTES = 1 << 20
+MEMO_BYTES = 4 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python workers a few megabytes at a time, unless the user has chosen a batch size.
+    """Hand Python workers a megabyte at a time, unless the user has chosen a batch size.
 
-    Working on a text takes many times its size. The setting stays, since Spark reads it only
-    when a query runs.
+    Working on a text takes many times its size, and a worker keeps the most it has ever needed.
+    The setting stays, since Spark reads it only when a query runs.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, since a worker lives on between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class WordMemo:
     """Results for the first words that a task meets, which are also the most frequent ones."""
 
@@ -33,6 +39,8 @@ class WordMemo:
     ) -> tuple[pa.Array, np.ndarray]:
         """A table of results and each word's row in it. `compute` sees each new word once."""
         known = sum(map(len, self._words))
+        if not known:
+            release_memory()
         encoded = pa.concat_arrays([*self._words, words]).dictionary_encode()
         results = pa.concat_arrays([*self._results, compute(encoded.dictionary[known:])])
         if encoded.dictionary.nbytes + results.nbytes <= MEMO_BYTES:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from starshelf.llm.batches import flat_bytes
 
 # A lattice holds about this many sums at most, one per byte and language.
-LATTICE_CELLS = 1_000_000
+LATTICE_CELLS = 250_000
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starshelf.llm.batches import as_matrix, use_small_batches
+from starshelf.llm.batches import as_matrix, release_memory, use_small_batches
 from starshelf.llm.expressions import whole_text
 from starshelf.llm.minhash import MinHash
 from starshelf.llm.tiles import Tile, into_tiles
@@ -29,6 +29,7 @@ from starshelf.sources.scratch import materialize, scratch_table
 TILE_SHINGLES = 1_000_000
 
 _DOCUMENT_WEIGHT = 1_000
+_LARGE_TILE_BYTES = 1 << 19
 _BUCKET = ["band", "bits"]
 
 
@@ -53,12 +54,18 @@ def near_duplicates(
     involved = sieved_join(texts, members.select("doc_id").distinct(), "doc_id", "semi")
     evidence = scratch_table(_with_sketches(involved.distinct(), minhash), "candidates")
 
+    def confirm(tile: pa.Table) -> pa.Table:
+        found = _confirm(tile, minhash)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
+        return found
+
     def links(candidates: DataFrame) -> DataFrame:
         sized = materialize(candidates.join(evidence.select("doc_id", "n_shingles"), "doc_id"))
         weight = F.greatest("n_shingles", F.lit(_DOCUMENT_WEIGHT))
         tiles = into_tiles(sized, _BUCKET, "doc_id", weight, tile_shingles).drop("n_shingles")
         rows = evidence.join(tiles.hint("shuffle_hash"), "doc_id").groupBy(*_BUCKET, "tile")
-        return rows.applyInArrow(lambda tile: _confirm(tile, minhash), "a long, b long")
+        return rows.applyInArrow(confirm, "a long, b long")
 
     groups = materialize(smallest_reachable(links(_stars(members))))
     further = links(_unsettled(members, groups))
