@@ -114,7 +114,8 @@ def stated_licenses(
     entry = "terms: array<string>, license: string, norm: double, template: map<string, double>"
     one_row = files.sparkSession.range(1, numPartitions=1)
     index = one_row.select(F.inline(_literal(postings, f"array<struct<{entry}>>")))
-    index = index.withColumn("term", F.explode("terms")).drop("terms")
+    index = index.select("*", F.posexplode("terms").alias("place", "term"))
+    index = index.withColumn("earlier", F.slice("terms", 1, F.col("place"))).drop("terms")
 
     passages = _passages(files, {term for posting in postings for term in posting["terms"]})
     # Behind a generator, the vector is not computed again for the filters that follow.
@@ -123,7 +124,8 @@ def stated_licenses(
     pairs = vectors.withColumn("term", F.explode("vector.term")).join(F.broadcast(index), "term")
     products = F.transform("vector", lambda each: each.weight * F.col("template")[each.term])
     cosine = F.aggregate(F.array_compact(products), F.lit(0.0), lambda sum_, each: sum_ + each)
-    # Only matches are shuffled.
+    # A passage and a template are compared at their first term, and only matches are shuffled.
+    cosine = F.when(~F.arrays_overlap("vector.term", "earlier"), cosine)
     matches = pairs.withColumn("similarity", F.round(cosine, 9)).where(f"similarity >= {threshold}")
     closest = F.max(F.struct("similarity", "license", "norm")).alias("closest")
     matches = matches.groupBy("file", "passage").agg(closest)
