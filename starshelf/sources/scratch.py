@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,6 +14,7 @@ from starshelf.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_short_lived: ContextVar[files.OwnFolders | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,16 +31,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for data that lasts until the application ends."""
-    parent = f"{shared_folder(spark).rstrip('/')}/starshelf"
-    return f"{files.temporary_folder(spark, parent)}/{label}"
+    """An unused path in the shared folder.
+
+    Its data lasts until the enclosing `short_lived_scratch` ends, or else the application.
+    """
+    parent, own = _scratch_parent(spark), _short_lived.get()
+    folder = f"{parent}/{own.new_name()}" if own else files.temporary_folder(spark, parent)
+    return f"{folder}/{label}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """A block that removes, when it ends, all rows that this thread materialized in it.
+
+    Only Spark's cleaner can free a checkpoint, so here `materialize` writes scratch tables instead.
+    """
+    own = files.OwnFolders(spark, _scratch_parent(spark))
+    outer = _short_lived.set(own)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        own.remove_all_but(set())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, for a result that several later steps read."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        rows = scratch_table(rows, "rows") if _short_lived.get() else rows.checkpoint()
         _materialized.add(rows)
     return rows
 
@@ -56,3 +79,7 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_parent(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/starshelf"

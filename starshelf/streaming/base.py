@@ -1,6 +1,8 @@
 """What all streaming jobs share: one folder for progress and output, a start and a result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starshelf.session import default_settings
+from starshelf.sources.scratch import short_lived_scratch
 from starshelf.sources.tables import FEED_SCHEMA
 
 # State grows with the products, reviewers or reviews seen, so it is kept off the heap. No job
@@ -24,6 +27,17 @@ STREAM_SETTINGS = {
 WATCH_OPTIONS = {"maxBytesPerTrigger": 16 * 2**30}
 
 
+def frees_scratch(handle_batch: Callable[..., None]) -> Callable[..., None]:
+    """Make a job's batch handler remove its intermediate results, so that it can run for ever."""
+
+    @wraps(handle_batch)
+    def handle_and_free(job: "StreamJob", batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(job.spark):
+            handle_batch(job, batch, batch_id)
+
+    return handle_and_free
+
+
 class StreamJob(ABC):
     """A job that resumes from its folder after a stop, with every row taking effect once."""
 

@@ -24,7 +24,7 @@ from starshelf.operators.periods import every_year, with_year
 from starshelf.operators.ranking import best_first, top_k
 from starshelf.sources.scratch import materialize
 from starshelf.sources.versioned import MergedTable, VersionedTable
-from starshelf.streaming.base import StreamJob
+from starshelf.streaming.base import StreamJob, frees_scratch
 
 
 class _PublishingJob(StreamJob):
@@ -102,6 +102,7 @@ class YearlyLeaderboards(_PublishingJob):
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._publish)
 
+    @frees_scratch
     def _publish(self, changed: DataFrame, _batch_id: int) -> None:
         self._promote(changed, self._k, "item_id", ["board", "year"])
 
@@ -130,6 +131,7 @@ class TrendingProducts(_PublishingJob):
         deliveries = stream.select(day, "asin", F.lit(1).alias("review_count")).dropna()
         return deliveries.writeStream.foreachBatch(self._publish)
 
+    @frees_scratch
     def _publish(self, deliveries: DataFrame, batch_id: int) -> None:
         self._daily.merge(_add_daily_counts(deliveries), batch_id)
         # A batch has a few days of the calendar, and only the counts around those are read.
@@ -170,6 +172,7 @@ class TopRatedProducts(_PublishingJob):
         totals = stream.groupBy("asin").agg(F.count("*"), F.sum("overall")).toDF(*self._TOTALS)
         return totals.writeStream.outputMode("update").foreachBatch(self._publish)
 
+    @frees_scratch
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         contenders = materialize(changed)
         if self._members.exists():

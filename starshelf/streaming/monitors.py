@@ -9,7 +9,7 @@ from starshelf.functions.dates import REPORT_YEARS, YearRange, utc_day
 from starshelf.operators.joins import lookup_join
 from starshelf.sources.tables import FEED_SCHEMA
 from starshelf.sources.versioned import AppendedTable, VersionedTable
-from starshelf.streaming.base import StreamJob
+from starshelf.streaming.base import StreamJob, frees_scratch
 
 
 class LateReviews(StreamJob):
@@ -101,6 +101,7 @@ class OutlierRatings(StreamJob):
             self._ratings.replace(ratings.where(F.col("archive_reviews") >= self._min_reviews))
         return rated_reviews(stream).select(*self.columns).writeStream.foreachBatch(self._flag)
 
+    @frees_scratch
     def _flag(self, deliveries: DataFrame, batch_id: int) -> None:
         # Narrowed to the batch's products first, the stored ratings are only scanned.
         ratings = self._ratings.read().join(deliveries.select("asin").distinct(), "asin", "semi")

@@ -14,7 +14,7 @@ from starshelf.functions.ratings import has_stars
 from starshelf.operators.joins import lookup_join
 from starshelf.sources.scratch import materialize_measured
 from starshelf.sources.versioned import AppendedTable, VersionedTable
-from starshelf.streaming.base import StreamJob
+from starshelf.streaming.base import StreamJob, frees_scratch
 
 _SESSION = ("reviewer_id", "started_at", "ended_at")
 
@@ -77,6 +77,7 @@ class ReviewerSessions(StreamJob):
         )
         return pieces.writeStream.foreachBatch(self._advance)
 
+    @frees_scratch
     def _advance(self, pieces: DataFrame, batch_id: int) -> None:
         if self._open.holds(batch_id):
             return

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starshelf.sources import files
-from starshelf.sources.scratch import scratch_path, shared_folder
+from starshelf.sources.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
 from starshelf.sources.versioned import AppendedTable, MergedTable, VersionedTable
 from tests.support import Stop, assert_rows, physical_plan, stopping
 
@@ -17,6 +17,17 @@ def ones(spark, ids):
     return spark.range(ids, numPartitions=1).withColumn("n", F.lit(1).cast("long"))
 
 
+def test_a_failing_block_removes_its_own_scratch_and_no_other(spark):
+    with short_lived_scratch(spark):
+        outer = materialize(ones(spark, 2))
+        with pytest.raises(Stop), short_lived_scratch(spark):
+            (inner_file,) = materialize(ones(spark, 3)).inputFiles()
+            assert files.exists(spark, inner_file)
+            raise Stop("stopped by the test")
+        assert not files.exists(spark, inner_file)
+        assert_rows(outer, [(0, 1), (1, 1)])
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     first, second = scratch_path(spark, "trial"), scratch_path(spark, "trial")
     assert first != second

@@ -1,6 +1,7 @@
 """The streaming jobs: what they publish along the way, and how they recover from a stop."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -77,6 +78,21 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(
     assert_matches_sql(restarted().result(), awkward_dir, FEED_JOBS[job_type])
 
 
+@pytest.mark.parametrize(
+    "job_type", [boards.TopRatedProducts, monitors.OutlierRatings, sessions.ReviewerSessions]
+)
+def test_a_batch_leaves_no_file_in_the_shared_folder(spark, awkward_dir, inbox, job_dir, job_type):
+    def shared_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    archive = [read_reviews(spark, awkward_dir)] if job_type is monitors.OutlierRatings else []
+    job, before = job_type(spark, job_dir, *archive), shared_files()
+    read_feed(spark, awkward_dir).write.parquet(inbox)
+    job.catch_up(inbox)
+    assert shared_files() <= before
+    assert_matches_sql(job.result(), awkward_dir, FEED_JOBS[job_type])
+
+
 def test_ingest_loads_only_the_new_files(spark, tmp_path, job_dir):
     dump = tmp_path / "dump"
     dump.mkdir()
