@@ -72,32 +72,43 @@ class Templates:
             rows.append({"terms": terms, "license": name, "norm": norm, "template": vector})
         return rows
 
-    def unit_vector(self, text: Column) -> Column:
-        """A text's vector as a list of `term` and `weight`, without the terms no template has."""
-        idf = _literal(self.idf, "map<string, double>")
+    def is_known(self, term: Column) -> Column:
+        """Whether any template has the term."""
+        return term.isin(list(self.idf))
+
+    def may_reach(self, terms: Column, threshold: float) -> Column:
+        """False only if too few of a text's terms are known for any cosine to reach the threshold.
 
-        def is_known(term: Column) -> Column:
-            return term.isin(list(self.idf))
+        In units of the largest weight, every different unknown term adds at least 1 to the vector's
+        squared length, and every occurrence of a known one at most 4 / e.
+        """
+        occurrences = F.size(F.filter(terms, self.is_known))
+        share = threshold**2 - _ROUNDING
+        allowance = 4 / math.e * (1 - share) + share
+        return occurrences * allowance >= F.size(F.array_distinct(terms)) * share
+
+    def unit_vector(self, terms: Column) -> Column:
+        """The vector of a text's terms as a list of `term` and `weight`, without unknown terms."""
+        idf = _literal(self.idf, "map<string, double>")
 
         def entry(term: Column, count: Column) -> Column:
-            rarity = F.when(is_known(term), idf[term]).otherwise(self.unseen_idf)
+            rarity = F.when(self.is_known(term), idf[term]).otherwise(self.unseen_idf)
             return F.struct(term.alias("term"), ((1 + F.log(count)) * rarity).alias("weight"))
 
-        def weighted(terms: Column) -> Column:
-            places = F.sequence(F.lit(0), F.size(terms))
-            edges = F.filter(places, lambda n: ~F.get(terms, n).eqNullSafe(F.get(terms, n - 1)))
-            return bind(edges, lambda at: _between(at, lambda a, b: entry(terms[a], b - a)))
+        def weighted(ordered: Column) -> Column:
+            places = F.sequence(F.lit(0), F.size(ordered))
+            edges = F.filter(places, lambda n: ~F.get(ordered, n).eqNullSafe(F.get(ordered, n - 1)))
+            return bind(edges, lambda at: _between(at, lambda a, b: entry(ordered[a], b - a)))
 
         def scaled(entries: Column, length: Column) -> Column:
-            known = F.filter(entries, lambda each: is_known(each.term))
+            known = F.filter(entries, lambda each: self.is_known(each.term))
             return F.transform(known, lambda each: each.withField("weight", each.weight / length))
 
         def normalized(entries: Column) -> Column:
             length = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda sum_, e: sum_ + e.weight**2))
             return bind(length, lambda bound: scaled(entries, bound))
 
-        ordered = F.sort_array(F.regexp_extract_all(text, F.lit(_TERM), 0))
-        return bind(bind(ordered, weighted), normalized)
+        return bind(bind(F.sort_array(terms), weighted), normalized)
 
 
 def stated_licenses(
@@ -118,8 +129,11 @@ def stated_licenses(
     index = index.withColumn("earlier", F.slice("terms", 1, F.col("place"))).drop("terms")
 
     passages = _passages(files, {term for posting in postings for term in posting["terms"]})
+    passages = passages.withColumn("terms", F.regexp_extract_all("passage", F.lit(_TERM), 0))
+    terms = F.col("terms")
     # Behind a generator, the vector is not computed again for the filters that follow.
-    vector = F.explode(F.array(templates.unit_vector(F.col("passage")))).alias("vector")
+    vector = F.when(templates.may_reach(terms, threshold), F.array(templates.unit_vector(terms)))
+    vector = F.explode(vector).alias("vector")
     vectors = passages.select("file", F.xxhash64("passage").alias("passage"), vector)
     pairs = vectors.withColumn("term", F.explode("vector.term")).join(F.broadcast(index), "term")
     products = F.transform("vector", lambda each: each.weight * F.col("template")[each.term])

@@ -68,6 +68,34 @@ def test_every_licence_is_told_from_its_relatives(spark):
     assert_rows(found, [(n, name) for n, (name, _) in enumerate(texts)])
 
 
+def closest(templates, text):
+    counts = Counter(re.findall(r"[a-z0-9]+(?:\.[0-9]+)?", text.lower()))
+    idf = {term: templates.idf.get(term, templates.unseen_idf) for term in counts}
+    weights = {term: (1 + math.log(n)) * idf[term] for term, n in counts.items()}
+    length = math.hypot(*weights.values())
+    return max(
+        (round(sum(w * vector.get(term, 0) for term, w in weights.items()) / length, 9), name)
+        for name, _, vector in templates.vectors
+    )
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
+def test_the_bound_on_unknown_terms_spares_every_match(spark, threshold):
+    templates, notice = Templates(), ["all", "rights", "reserved"]
+    texts = [
+        notice * repeats + [f"noise{n}" for n in range(noise)]
+        for repeats in (1, 2, 3, 10)
+        for noise in range(0, 600, 3)
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "number int, terms array<string>")
+    kept = rows.where(templates.may_reach(rows.terms, threshold)).select("number").collect()
+    kept = {row.number for row in kept}
+    cosines = [closest(templates, " ".join(terms))[0] for terms in texts]
+    matching = {number for number, cosine in enumerate(cosines) if cosine >= threshold}
+    assert matching and matching <= kept
+    assert len(kept) < len(texts) / 2
+
+
 def test_cosines_equal_a_comparison_with_every_template(spark):
     templates, rng = Templates(), random.Random(2)
     sources = [text.split() for variants in TEMPLATES.values() for text in variants] * 10
@@ -78,14 +106,7 @@ def test_cosines_equal_a_comparison_with_every_template(spark):
     ]
     expected = []
     for number, text in enumerate(texts):
-        counts = Counter(re.findall(r"[a-z0-9]+(?:\.[0-9]+)?", text.lower()))
-        idf = {term: templates.idf.get(term, templates.unseen_idf) for term in counts}
-        weights = {term: (1 + math.log(n)) * idf[term] for term, n in counts.items()}
-        length = math.hypot(*weights.values())
-        cosine, name = max(
-            (round(sum(w * vector.get(term, 0) for term, w in weights.items()) / length, 9), name)
-            for name, _, vector in templates.vectors
-        )
+        cosine, name = closest(templates, text)
         expected += [(number, name, cosine)] * (cosine >= 0.7)
     assert 50 < len(expected) < len(texts) - 50
     files = table(spark, [(number, "f", text) for number, text in enumerate(texts)], SCHEMA)
