@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starshelf.llm.call_order import topological_order
 from starshelf.llm.json_schema import violations
-from starshelf.operators.joins import lookup_join
+from starshelf.operators.joins import lookup_join, sieve
 from starshelf.operators.ranking import running_total
 from starshelf.sources.scratch import materialize, scratch_table
 
@@ -58,8 +58,12 @@ def format_chats(
     )
     problems = F.concat("problems", F.coalesce("link_problems", F.array())).alias("problems")
     ordered = messages.select("chat", order.alias("order"), "is_call", problems, "json")
-    parts = _later_parts(ordered.select("chat", "order"), messages_per_part)
-    ordered = lookup_join(ordered, parts, ["chat", "order"], "left")
+    # Only the messages of long chats are numbered, and shuffled to meet their numbers.
+    long_chats = messages.groupBy("chat").count().where(F.col("count") > messages_per_part)
+    long, short = sieve(ordered, materialize(long_chats), F.xxhash64("chat"))
+    parts = _later_parts(long.select("chat", "order"), messages_per_part)
+    long = lookup_join(long, parts, ["chat", "order"], "left")
+    ordered = long.unionByName(short, allowMissingColumns=True)
 
     in_order = F.sort_array(F.collect_set(F.struct("order", "is_call", "problems", "json")))
     chats = ordered.groupBy("chat", F.zeroifnull("part").alias("part")).agg(in_order.alias("all"))
@@ -164,8 +168,6 @@ def _links(messages: DataFrame) -> DataFrame:
 def _later_parts(places: DataFrame, messages_per_part: int) -> DataFrame:
     """The `part` of each message that does not fit into its chat's first."""
     places = materialize(places.distinct())
-    long_chats = places.groupBy("chat").count().where(F.col("count") > messages_per_part)
-    places = lookup_join(places, long_chats, ["chat"], "semi")
     numbered = running_total(places, "number", F.lit(1), [F.col("order")], ["chat"])
     part = F.floor((F.col("number") - 1) / messages_per_part).cast("int").alias("part")
     return numbered.select("chat", "order", part).where(F.col("part") > 0)
