@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.graph import tails
-from starshelf.operators.joins import lookup_join
+from starshelf.operators.joins import Salting, lookup_join
 from starshelf.operators.ranking import best_first, top_k
+from starshelf.session import ROW_BYTES, partitions_for
 from starshelf.sources.scratch import materialize
 
 MIN_SHARED_REVIEWERS = 2
@@ -20,9 +21,13 @@ def also_reviewed_products(
 ) -> DataFrame:
     """Each product's first `k` others by `shared_reviewers`, of which there must be two."""
     reach = edges.groupBy("reviewer_id").agg(F.count("*").alias("reach")).where("reach > 1")
-    members = materialize(lookup_join(edges, reach, ["reviewer_id"]))
+    # Every edge carries its product's whole tail, so reviewers go by short numbers from here on.
+    numbered = reach.withColumn("number", F.monotonically_increasing_id())
+    members = lookup_join(edges, numbered, ["reviewer_id"])
+    members = materialize(members.select(F.col("number").alias("reviewer_id"), "asin", "reach"))
     own_tails = tails.product_tails(members, ["reviewer_id"], prolific_products)
-    marked = materialize(tails.with_tails(members.drop("reach"), own_tails, ["reviewer_id"]))
+    marked = tails.with_tails(members.drop("reach"), own_tails, ["reviewer_id"])
+    marked = materialize(marked.withColumn("tail", F.col("tail.reviewer_id")))
     # A pair from the tails is undercounted only if it is counted in full elsewhere, or if enough
     # better pairs keep it out anyway.
     pairs = _counted_pairs(marked).union(_tail_pairs(own_tails, k)).groupBy("asin", "other_asin")
@@ -32,16 +37,36 @@ def also_reviewed_products(
 
 def _counted_pairs(marked: DataFrame) -> DataFrame:
     """The pairs that share a reviewer outside a tail, in both directions, with their full count."""
-    others = marked.withColumnsRenamed({"asin": "other_asin", "tail": "other_tail"})
-    pairs = tails.join_outside_tails(marked, others, "reviewer_id")
+    members = Salting.measure(marked, ["asin"]).mark(marked, "crowded")
+    as_other = {name: f"other_{name}" for name in ("asin", "tail", "crowded")}
+    pairs = tails.join_outside_tails(members, members.withColumnsRenamed(as_other), "reviewer_id")
     in_both_tails = F.zeroifnull(F.array_size(F.array_intersect("tail", "other_tail")))
-    per_pair = pairs.where(F.col("asin") < F.col("other_asin")).groupBy("asin", "other_asin")
-    counts = per_pair.agg((F.count("*") + F.max(in_both_tails)).alias("shared_reviewers"))
+    partitions = partitions_for(marked.sparkSession, _pair_rows(marked) * ROW_BYTES)
+    # Only two crowded products can make a crowded pair, which is counted in parts.
+    part = F.when(F.expr("crowded AND other_crowded"), F.hash("reviewer_id") % partitions)
+    keys = ["asin", "other_asin", "part"]
+    parts = (
+        pairs.where(F.col("asin") < F.col("other_asin"))
+        .select("asin", "other_asin", part.alias("part"), in_both_tails.alias("inside"))
+        .repartition(partitions, *keys)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("outside"), F.max("inside").alias("inside"))
+    )
+    is_enough = F.col("outside") + F.col("inside") >= MIN_SHARED_REVIEWERS
+    per_pair = parts.where(is_enough | F.col("part").isNotNull()).groupBy("asin", "other_asin")
+    counts = per_pair.agg((F.sum("outside") + F.max("inside")).alias("shared_reviewers"))
     both_ways = F.stack(F.lit(2), "asin", "other_asin", "other_asin", "asin")
     qualifying = counts.where(F.col("shared_reviewers") >= MIN_SHARED_REVIEWERS)
     return qualifying.select(both_ways.alias("asin", "other_asin"), "shared_reviewers")
 
 
+def _pair_rows(marked: DataFrame) -> float:
+    """About how many pairs the reviewers add outside the tails."""
+    pairs = (F.count("*") ** 2 - F.count_if("in_tail") ** 2) / 2
+    per_reviewer = marked.groupBy("reviewer_id").agg(pairs.alias("pairs"))
+    return per_reviewer.agg(F.sum("pairs")).first()[0] or 0
+
+
 def _tail_pairs(own_tails: DataFrame, k: int) -> DataFrame:
     """Every pair that could place through the tails alone.
 
