@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # A product's page is this address followed by the product's id.
 PRODUCT_URL_PREFIX = "https://books.example/dp/"
+# Cut into words to be counted or weighed, a text takes about this many times its bytes.
+WORD_EXPANSION = 8
 
 
 def product_url(prefix: str = PRODUCT_URL_PREFIX) -> Column:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import is_on_scale
-from starshelf.functions.text import words
+from starshelf.functions.text import WORD_EXPANSION, words
 from starshelf.models.fitting import cluster, feature_vector
-from starshelf.operators.joins import lookup_join, repeated_join
+from starshelf.operators.averaging import averaged_noise, block_count
+from starshelf.operators.joins import Salting, lookup_join
 from starshelf.operators.periods import with_year
 from starshelf.operators.ranking import best_first, top_k
+from starshelf.session import partitions_for, tasks_for
 from starshelf.sources.scratch import materialize, materialize_measured
 from starshelf.sources.tables import across_all_cores
 
@@ -30,7 +32,6 @@ NO_THEME = 0
 LABEL_WORDS = 8
 # Clusters whose centres have a greater cosine are parts of one theme.
 SAME_THEME = 0.9
-ITERATIONS_PER_CHECKPOINT = 2
 
 
 def learn_topics(reviews: DataFrame, topics: int = 16, iterations: int = 4) -> DataFrame:
@@ -40,19 +41,21 @@ def learn_topics(reviews: DataFrame, topics: int = 16, iterations: int = 4) -> D
     Words that all topics use alike have no row.
     """
     texts = reviews.select("asin", "review_text").dropna()
+    size = F.sum(F.octet_length("review_text")) * WORD_EXPANSION
     sizes, total = materialize_measured(
-        texts.groupBy("asin").agg(F.count("*").alias("reviews")), reviews=F.sum("reviews")
+        texts.groupBy("asin").agg(F.count("*").alias("reviews"), size.alias("size")),
+        reviews=F.sum("reviews"),
+        size=F.zeroifnull(F.sum("size")),
     )
-    used = across_all_cores(texts).select("asin", F.explode(_distinct_words()).alias("word"))
-    uses = materialize(used.groupBy("asin", "word").agg(F.count("*").alias("uses")))
-    all_reviews = F.lit(total["reviews"])
+    sizes, all_reviews = sizes.drop("size"), F.lit(total["reviews"])
+    pooled = _PooledTexts(texts, total["size"])
 
-    cells = _weighted_cells(lookup_join(uses, sizes, ["asin"]), all_reviews)
+    cells = _weighted_cells(pooled.product_uses(sizes), all_reviews)
     points = _product_directions(cells, topics, iterations).join(sizes, "asin")
     points = points.withColumn("direction", vector_to_array(F.col("features")))
     clusters = materialize(cluster(points, topics, weight=F.sqrt("reviews")))
     products = clusters.select("asin", "reviews", _merged_clusters(clusters).alias("topic"))
-    return _labelled(_favoured_words(uses, products, all_reviews), topics)
+    return _labelled(_favoured_words(pooled.topic_uses(products), products, all_reviews), topics)
 
 
 def yearly_topics(
@@ -69,27 +72,32 @@ def yearly_topics(
     used = texts.withColumn("text", F.xxhash64("review_text")).select(
         *review, F.posexplode_outer(_distinct_words()).alias("place", "word")
     )
-    per_word = topics.groupBy("word").agg(F.collect_list(F.struct("topic", "part")).alias("parts"))
-    # The first word of each text also counts the text itself, under topic 0.
-    whole = F.struct(F.lit(NO_THEME).alias("topic"), F.lit(1.0).alias("part"))
-    itself = F.when(F.zeroifnull("place") == 0, whole)
-    parts = F.array_append(F.coalesce("parts", F.array()), itself)
-    sums = lookup_join(used, per_word, ["word"], "left").select(*review, F.inline(parts))
-    sums = sums.dropna(subset="topic").groupBy(*review, "topic").agg(F.sum("part").alias("part"))
-
-    part, is_themed, same = F.col("part"), F.col("topic") != NO_THEME, Window.partitionBy(*review)
-    repeats = F.sum(F.when(~is_themed, part)).over(same)
-    themed = F.zeroifnull(F.sum(F.when(is_themed, part)).over(same))
-    weight = F.when(is_themed, part * repeats / F.greatest(themed, repeats))
-    divided = sums.withColumn("part", weight.otherwise(repeats - themed)).where(part > 0)
+    parts = F.map_from_entries(F.collect_list(F.struct("topic", "part"))).alias("parts")
+    labels = topics.select("topic", "top_words").distinct()
+    # Topics are few, so each gets a column and a text is shuffled as a single row.
+    names = {number: f"topic_{number}" for number, _ in sorted(labels.collect())}
+    known = lookup_join(used, topics.groupBy("word").agg(parts), ["word"], "left")
+    sums = known.groupBy(*review).agg(
+        # The first word of each text also counts the text itself.
+        F.count_if(F.zeroifnull("place") == 0).alias("repeats"),
+        *(F.sum(F.col("parts")[number]).alias(name) for number, name in names.items()),
+    )
+    sums = sums.withColumn("themed", sum(map(F.zeroifnull, names.values()), F.lit(0.0)))
+
+    part, repeats, themed = F.col("part"), F.col("repeats"), F.col("themed")
+    weights = {n: F.col(name) * repeats / F.greatest(themed, repeats) for n, name in names.items()}
+    shares = [
+        F.struct(F.lit(number).alias("topic"), weight.alias("part"))
+        for number, weight in {NO_THEME: repeats - themed, **weights}.items()
+    ]
+    divided = sums.select("year", "overall", F.inline(F.array(*shares))).where(part > 0)
     rated = F.when(is_on_scale(), part)
     totals = divided.groupBy("year", "topic").agg(
         F.sum(part).alias("reviews"),
         (F.sum(part) / F.sum(F.sum(part)).over(Window.partitionBy("year"))).alias("share"),
         F.try_divide(F.sum(rated * F.col("overall")), F.sum(rated)).alias("mean_rating"),
     )
-    labels = F.broadcast(topics.select("topic", "top_words").distinct())
-    labelled = totals.join(labels, "topic", "left").fillna("", ["top_words"])
+    labelled = totals.join(F.broadcast(labels), "topic", "left").fillna("", ["top_words"])
     return labelled.select("year", "topic", "top_words", "reviews", "share", "mean_rating")
 
 
@@ -97,6 +105,37 @@ def _distinct_words() -> Column:
     return F.array_distinct(words(F.col("review_text")))
 
 
+class _PooledTexts:
+    """Counts words where the texts of a product lie together, as texts are smaller than words."""
+
+    def __init__(self, texts: DataFrame, size: int) -> None:
+        spark = texts.sparkSession
+        self._texts = texts
+        self._is_small = tasks_for(spark, size) == 1
+        self._salting = Salting.measure(texts, ["asin"])
+        spread = self._salting.spread(texts)
+        self._pooled = spread.repartition(partitions_for(spark, size), *self._salting.columns)
+
+    def product_uses(self, sizes: DataFrame) -> DataFrame:
+        """Per product and word, its `uses` and the product's `reviews` from `sizes`."""
+        if self._is_small:
+            uses = materialize(_uses(across_all_cores(self._texts), "asin"))
+            return lookup_join(uses, sizes, ["asin"])
+        parts = self._salting.join(_uses(self._pooled, *self._salting.columns), sizes)
+        whole, crowded = self._salting.split(materialize(parts))
+        added = crowded.groupBy("asin", "word", "reviews").agg(F.sum("uses").alias("uses"))
+        return whole.unionByName(materialize(added))
+
+    def topic_uses(self, products: DataFrame) -> DataFrame:
+        """Per word and `topic` of the products, its `uses`."""
+        return _uses(self._salting.join(self._pooled, products.select("asin", "topic")), "topic")
+
+
+def _uses(texts: DataFrame, *by: str) -> DataFrame:
+    used = texts.select(*by, F.explode(_distinct_words()).alias("word"))
+    return used.groupBy(*by, "word").agg(F.count("*").alias("uses"))
+
+
 def _weighted_cells(uses: DataFrame, all_reviews: Column) -> DataFrame:
     """The `weight` with which a word ties a product to others.
 
@@ -121,26 +160,20 @@ def _product_directions(cells: DataFrame, dimensions: int, iterations: int) -> D
     axes = [f"axis_{number}" for number in range(dimensions)]
     mass = F.sum("weight")
     averages = [(F.sum(F.col(axis) * F.col("weight")) / mass).alias(axis) for axis in axes]
-    noise = [(F.xxhash64("word", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
-    products = cells.select("*", *noise).groupBy("asin").agg(*averages)
-    with repeated_join(cells, "asin") as by_product, repeated_join(cells, "word") as by_word:
-        for remaining in reversed(range(iterations)):
-            products = by_word(by_product(products).groupBy("word").agg(*averages))
-            products = products.groupBy("asin").agg(*averages)
-            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
-                products = materialize(products)
+    positions = averaged_noise(cells, "word", "asin", axes, iterations)
+    salting = Salting.measure(cells, ["word"])
+    by_word = salting.spread(cells).repartition(block_count(cells), *salting.columns)
+    products = materialize(salting.join(by_word, positions).groupBy("asin").agg(*averages))
     centre = products.agg(*(F.zeroifnull(F.avg(axis)).alias(axis) for axis in axes)).first()
     offsets = products.select("asin", feature_vector(*(F.col(a) - centre[a] for a in axes)))
     normalizer = Normalizer(inputCol="offset", outputCol="features")
     return normalizer.transform(offsets.toDF("asin", "offset")).drop("offset")
 
 
-def _favoured_words(product_uses: DataFrame, products: DataFrame, all_reviews: Column) -> DataFrame:
+def _favoured_words(counts: DataFrame, products: DataFrame, all_reviews: Column) -> DataFrame:
     """Per topic, the words that it uses more than the other topics' rate and chance explain."""
     # One row per topic, so small enough to broadcast.
     sizes = products.groupBy("topic").agg(F.sum("reviews").alias("reviews"))
-    counts = lookup_join(product_uses, products.drop("reviews"), ["asin"]).groupBy("topic", "word")
-    counts = counts.agg(F.sum("uses").alias("uses"))
     uses, reviews = F.col("uses"), F.col("reviews")
     everywhere = F.sum(uses).over(Window.partitionBy("word"))
     expected = F.try_divide(reviews, all_reviews - reviews) * (everywhere - uses)
