@@ -48,7 +48,8 @@ class _PublishingJob(StreamJob):
             contenders = board.unionByName(self._published.read()).repartition(*by)
             counts = contenders.groupBy(*by, item).agg(F.max("review_count").alias("review_count"))
             board = top_k(counts, k, order, by)
-        self._published.replace(board.coalesce(1))
+        # Unlike `coalesce`, this leaves the ranking to many tasks and gathers only its result.
+        self._published.replace(board.repartition(1))
 
 
 class YearlyReviewCounts(_PublishingJob):
