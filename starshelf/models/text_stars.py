@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import MIDDLE_STARS, clip_to_scale, is_on_scale
-from starshelf.functions.text import words
+from starshelf.functions.text import WORD_EXPANSION, words
 from starshelf.models.fitting import fit_and_predict
 from starshelf.sources.scratch import materialize
-from starshelf.sources.tables import across_all_cores
+from starshelf.sources.tables import in_bounded_tasks
 
 # Terms are hashed to this many weights, so the model's size is independent of the vocabulary.
 TERM_SLOTS = 2**18
@@ -35,8 +35,9 @@ def predict_stars_from_text(reviews: DataFrame, test_year: int = REPORT_YEARS.la
     is_asked = YearRange(test_year, test_year).covers(seconds) | F.col("overall").isNull()
     texts = reviews.where(F.col("review_text").isNotNull() & REPORT_YEARS.covers(seconds))
     rated = texts.where(is_earlier & is_on_scale()).select("overall", "review_text")
+    size = F.octet_length("review_text").cast("long") * WORD_EXPANSION
     # Fitting reads the examples several times, and turning texts into features is the costly part.
-    examples = materialize(with_text_features(across_all_cores(rated)).drop("review_text"))
+    examples = materialize(with_text_features(in_bounded_tasks(rated, size)).drop("review_text"))
     predicted = fit_and_predict(
         LinearRegression(labelCol="overall", regParam=0.001, standardization=False, maxIter=15),
         examples,
