@@ -20,8 +20,9 @@ from starshelf.functions.dates import REPORT_YEARS, YearRange
 from starshelf.functions.ratings import is_on_scale
 from starshelf.functions.text import WORD_EXPANSION, words
 from starshelf.models.fitting import cluster, feature_vector
-from starshelf.operators.averaging import averaged_noise, block_count
+from starshelf.operators.averaging import averaged_noise
 from starshelf.operators.joins import Salting, lookup_join
+from starshelf.operators.packing import block_count
 from starshelf.operators.periods import with_year
 from starshelf.operators.ranking import best_first, top_k
 from starshelf.session import partitions_for, tasks_for
