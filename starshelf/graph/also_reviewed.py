@@ -4,13 +4,13 @@ An ordinary reviewer adds one to each pair of their products. Prolific reviewers
 pairs, so products that share only such reviewers meet on the subsets of their tails.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.graph import tails
 from starshelf.operators.joins import Salting, lookup_join
-from starshelf.operators.ranking import best_first, top_k
-from starshelf.session import ROW_BYTES, partitions_for
+from starshelf.operators.ranking import best_first, rank_all, top_k
+from starshelf.session import ROW_BYTES, partitions_for, shuffle_partitions
 from starshelf.sources.scratch import materialize
 
 MIN_SHARED_REVIEWERS = 2
@@ -26,45 +26,76 @@ def also_reviewed_products(
     members = lookup_join(edges, numbered, ["reviewer_id"])
     members = materialize(members.select(F.col("number").alias("reviewer_id"), "asin", "reach"))
     own_tails = tails.product_tails(members, ["reviewer_id"], prolific_products)
-    marked = tails.with_tails(members.drop("reach"), own_tails, ["reviewer_id"])
+    products = _numbered_products(members, own_tails)
+    marked = _by_number(tails.with_tails(members, products, ["reviewer_id"]))
     marked = materialize(marked.withColumn("tail", F.col("tail.reviewer_id")))
+    order = best_first("shared_reviewers", "other_asin")
+    # These counts are final, so only a product's first k need to meet the pairs from the tails.
+    counted = materialize(top_k(_counted_pairs(marked, prolific_products), k, order, ["asin"]))
+    # A fixed number of tasks, because a tail grows into a row per subset.
+    tailed = _by_number(products.dropna(subset="tail"))
+    tailed = tailed.repartition(shuffle_partitions(edges.sparkSession), "asin")
     # A pair from the tails is undercounted only if it is counted in full elsewhere, or if enough
     # better pairs keep it out anyway.
-    pairs = _counted_pairs(marked).union(_tail_pairs(own_tails, k)).groupBy("asin", "other_asin")
+    pairs = counted.drop("rank").union(_tail_pairs(tailed, k)).groupBy("asin", "other_asin")
     counts = pairs.agg(F.max("shared_reviewers").alias("shared_reviewers"))
-    return top_k(counts, k, best_first("shared_reviewers", "other_asin"), ["asin"])
+    return _by_id(top_k(counts, k, order, ["asin"]), products)
 
 
-def _counted_pairs(marked: DataFrame) -> DataFrame:
+def _numbered_products(members: DataFrame, own_tails: DataFrame) -> DataFrame:
+    """The products with reviewers enough to share, each with its `tail`, if any, and a `number`.
+
+    Pairs of numbers are smaller than pairs of ids. The numbers sort as the ids do, to settle ties.
+    """
+    audiences = members.groupBy("asin").agg(F.count("*").alias("audience"))
+    eligible = audiences.where(F.col("audience") >= MIN_SHARED_REVIEWERS).select("asin")
+    ranked = rank_all(materialize(eligible.join(own_tails, "asin", "left")), [F.asc("asin")])
+    return materialize(ranked.withColumnRenamed("rank", "number"))
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """The rows of numbered products, with the `number` as their `asin`."""
+    return rows.dropna(subset="number").withColumn("asin", F.col("number")).drop("number")
+
+
+def _by_id(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs, of which each `asin` has only a few, with both numbers turned back into ids."""
+    ids = products.select("number", "asin")
+    numbered = pairs.withColumnsRenamed({"asin": "number", "other_asin": "other_number"})
+    half_named = materialize(numbered.join(ids, "number").drop("number"))
+    named = lookup_join(half_named, ids.toDF("other_number", "other_asin"), ["other_number"])
+    return named.select(*pairs.columns)
+
+
+def _counted_pairs(marked: DataFrame, prolific_products: int) -> DataFrame:
     """The pairs that share a reviewer outside a tail, in both directions, with their full count."""
-    members = Salting.measure(marked, ["asin"]).mark(marked, "crowded")
+    salting = Salting.measure(marked, ["asin"], _pair_rows())
+    members = salting.mark(marked, "crowded")
     as_other = {name: f"other_{name}" for name in ("asin", "tail", "crowded")}
-    pairs = tails.join_outside_tails(members, members.withColumnsRenamed(as_other), "reviewer_id")
+    others = members.withColumnsRenamed(as_other)
+    pairs = tails.join_outside_tails(members, others, "reviewer_id", prolific_products)
     in_both_tails = F.zeroifnull(F.array_size(F.array_intersect("tail", "other_tail")))
-    partitions = partitions_for(marked.sparkSession, _pair_rows(marked) * ROW_BYTES)
-    # Only two crowded products can make a crowded pair, which is counted in parts.
-    part = F.when(F.expr("crowded AND other_crowded"), F.hash("reviewer_id") % partitions)
-    keys = ["asin", "other_asin", "part"]
-    parts = (
-        pairs.where(F.col("asin") < F.col("other_asin"))
-        .select("asin", "other_asin", part.alias("part"), in_both_tails.alias("inside"))
-        .repartition(partitions, *keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("outside"), F.max("inside").alias("inside"))
-    )
-    is_enough = F.col("outside") + F.col("inside") >= MIN_SHARED_REVIEWERS
-    per_pair = parts.where(is_enough | F.col("part").isNotNull()).groupBy("asin", "other_asin")
-    counts = per_pair.agg((F.sum("outside") + F.max("inside")).alias("shared_reviewers"))
+    pairs = pairs.withColumn("inside", in_both_tails)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        shared = F.count("*") + F.max("inside")
+        return rows.groupBy("asin", "other_asin").agg(shared.alias("shared_reviewers"))
+
+    # A pair is counted in the task of one of its products, never a crowded one. Crowded products
+    # are few, so the pairs among them are added up before they are shuffled.
+    crowded, other_crowded = F.col("crowded"), F.col("other_crowded")
+    in_order = F.col("asin") < F.col("other_asin")
+    partitions = partitions_for(marked.sparkSession, salting.load * ROW_BYTES)
+    ordinary = pairs.where(~crowded & (other_crowded | in_order)).repartition(partitions, "asin")
+    counts = counted(ordinary).union(counted(pairs.where(crowded & other_crowded & in_order)))
     both_ways = F.stack(F.lit(2), "asin", "other_asin", "other_asin", "asin")
     qualifying = counts.where(F.col("shared_reviewers") >= MIN_SHARED_REVIEWERS)
     return qualifying.select(both_ways.alias("asin", "other_asin"), "shared_reviewers")
 
 
-def _pair_rows(marked: DataFrame) -> float:
-    """About how many pairs the reviewers add outside the tails."""
-    pairs = (F.count("*") ** 2 - F.count_if("in_tail") ** 2) / 2
-    per_reviewer = marked.groupBy("reviewer_id").agg(pairs.alias("pairs"))
-    return per_reviewer.agg(F.sum("pairs")).first()[0] or 0
+def _pair_rows() -> Column:
+    """The aggregate of how many pairs, at most, the members outside the tails add."""
+    return F.sum(F.when(F.col("in_tail"), 0).otherwise(F.col("reach") - 1))
 
 
 def _tail_pairs(own_tails: DataFrame, k: int) -> DataFrame:

@@ -45,11 +45,21 @@ def with_tails(members: DataFrame, tails: DataFrame, element: Sequence[str]) ->
     return lookup_join(members, tails, ["asin"], "left").withColumn("in_tail", in_tail)
 
 
-def join_outside_tails(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join members on a key, but for the pairs in which both are `in_tail`."""
-    in_tail = F.col("in_tail")
-    meets = F.explode(F.when(in_tail, F.lit([False])).otherwise(F.lit([False, True])))
-    return many_to_many_join(left, right.withColumn("in_tail", meets), [key, "in_tail"])
+def join_outside_tails(
+    left: DataFrame, right: DataFrame, key: str, prolific_products: int | None = None
+) -> DataFrame:
+    """Join members on a key, but for the pairs in which both are `in_tail`.
+
+    If both sides hold all members with their `reach`, give the `prolific_products` of the tails.
+    Then only prolific members are repeated to meet the tails, and only the left side is counted.
+    """
+    in_tail, reach, on_left = F.col("in_tail"), F.col("reach"), F.count("*")
+    meets_no_tail, load = in_tail, None
+    if prolific_products is not None:
+        meets_no_tail = in_tail | (reach < prolific_products)
+        load = on_left * 1.0 * (F.max(reach) - F.count_if(in_tail))
+    meets = F.explode(F.when(meets_no_tail, F.lit([False])).otherwise(F.lit([False, True])))
+    return many_to_many_join(left, right.withColumn("in_tail", meets), [key, "in_tail"], load)
 
 
 def tail_subsets(tails: DataFrame, fits: Column) -> DataFrame:

@@ -149,16 +149,22 @@ def sieved_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner")
     return joined.union(unmatched.join(facts.limit(0), key, how))
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], load: Column | None = None
+) -> DataFrame:
     """An inner join with several rows per key on both sides; larger keys are split over tasks.
 
     A key's load is its output, the product of its sides. Splitting evens that work out; keeping
-    it small is up to the caller.
+    it small is up to the caller. If an aggregate over `left` alone tells the `load`, give it, and
+    `right` is not counted.
     """
-    on_left = F.col("on_left")
-    sides = left.select(*keys, F.lit(True).alias("on_left"))
-    sides = sides.union(right.select(*keys, F.lit(False)))
-    salting = Salting.measure(sides, keys, F.count_if(on_left) * 1.0 * F.count_if(~on_left))
+    if load is None:
+        on_left = F.col("on_left")
+        sides = left.select(*keys, F.lit(True).alias("on_left"))
+        sides = sides.union(right.select(*keys, F.lit(False)))
+        salting = Salting.measure(sides, keys, F.count_if(on_left) * 1.0 * F.count_if(~on_left))
+    else:
+        salting = Salting.measure(left, keys, load)
     spark = left.sparkSession
     partitions = max(shuffle_partitions(spark), tasks_for(spark, salting.load * ROW_BYTES))
     # A fixed number, because adaptive execution would size the tasks by their input alone.
